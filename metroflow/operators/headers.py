@@ -91,10 +91,17 @@ def header_slot_map(lines: DataFrame) -> DataFrame:
 
 
 def file_layouts(slot_map: DataFrame) -> DataFrame:
-    """One row per file: the field position of every fact column (NULL if absent) and the dropped headers."""
+    """One row per file: field positions of date, code, name and direction, the 20 slot positions
+    (``slot_pos``, NULL where absent) and the dropped headers."""
     pos = {t: F.min(F.when(F.col("target") == t, F.col("position"))).alias(f"{t}_pos") for t in LAYOUT_TARGETS}
     dropped = F.transform(
         F.array_sort(F.collect_list(F.when(F.col("target").isNull(), F.struct("position", "raw_header")))),
         lambda s: s["raw_header"],
     )
-    return slot_map.groupBy("source_file").agg(*pos.values(), dropped.alias("dropped_columns"))
+    layouts = slot_map.groupBy("source_file").agg(*pos.values(), dropped.alias("dropped_columns"))
+    # The 20 slot positions travel as one array, so that a line's cells are
+    # parsed by a single higher-order expression.
+    return layouts.select(
+        "source_file", "service_date_pos", "station_id_pos", "station_name_pos", "direction_pos",
+        F.array(*[F.col(f"{s}_pos") for s in SLOTS]).alias("slot_pos"), "dropped_columns",
+    )

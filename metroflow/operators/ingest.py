@@ -9,7 +9,6 @@ skipped and reported.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,19 +27,9 @@ def _field(pos_col: str) -> Column:
     return F.try_element_at(F.col("fields"), F.col(pos_col))
 
 
-def _cell(slot: str) -> tuple[Column, Column]:
-    """(value, is_bad) of one hour cell: absent column 0, empty NULL, otherwise a checked int."""
-    raw = _field(f"{slot}_pos")
-    empty = raw.isNull() | (trim_text(raw) == "")
-    parsed = parse_count(raw)
-    value = F.when(F.col(f"{slot}_pos").isNull(), F.lit(0)).when(empty, F.lit(None).cast("int")).otherwise(parsed)
-    bad = F.col(f"{slot}_pos").isNotNull() & ~empty & parsed.isNull()
-    return value, bad
-
-
-def _text(pos_col: str) -> Column:
-    """Trimmed text of a field; NULL when empty or when the file has no such column."""
-    return F.when(F.col(pos_col).isNotNull(), empty_to_null(trim_text(_field(pos_col))))
+def _text(raw: Column) -> Column:
+    """Trimmed text of a field; NULL when empty or missing."""
+    return empty_to_null(trim_text(raw))
 
 
 def readable_layouts(lines: DataFrame) -> DataFrame:
@@ -61,33 +50,65 @@ def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFr
     # small and shuffles otherwise (AQE splits a file holding many lines).
     joined = data.join(layouts.drop("dropped_columns"), "source_file").withColumn("fields", split_csv_line("line"))
 
-    date_text = trim_text(_field("service_date_pos"))
-    service_date = parse_service_date(_field("service_date_pos"))
-    cells = {s: _cell(s) for s in SLOTS}
-    any_bad_count = reduce(lambda a, b: a | b, [bad for _, bad in cells.values()])
-
-    parsed = joined.select(
-        "source_file",
-        "line_no",
-        "line",
-        service_date.alias("service_date"),
-        weekday_of(service_date).alias("weekday"),
-        _text("station_id_pos").alias("station_id"),
-        _text("station_name_pos").alias("station_name"),
-        canonical_direction(trim_text(_field("direction_pos"))).alias("direction"),
-        *[v.alias(s) for s, (v, _) in cells.items()],
-        F.year(service_date).alias("year"),
-        F.when(date_text.eqNullSafe(F.lit(HEADER_DATE)), F.lit("header"))
-        .when(service_date.isNull(), F.lit("bad_date"))
-        .when(any_bad_count, F.lit("bad_count"))
-        .alias("reason"),
+    # Stage 1: pick the raw fields by their positions in this file; parse
+    # the 20 hour cells with one higher-order expression (absent column,
+    # empty cell, parsed number).
+    cells = F.transform(
+        F.col("slot_pos"),
+        lambda p: F.struct(
+            p.isNull().alias("absent"),
+            F.try_element_at(F.col("fields"), p).alias("raw"),
+        ),
+    )
+    picked = joined.select(
+        "source_file", "line_no", "line",
+        _field("service_date_pos").alias("raw_date"),
+        F.when(F.col("station_id_pos").isNotNull(), _field("station_id_pos")).alias("raw_id"),
+        F.when(F.col("station_name_pos").isNotNull(), _field("station_name_pos")).alias("raw_name"),
+        _field("direction_pos").alias("raw_direction"),
+        F.transform(
+            cells,
+            lambda c: F.struct(
+                c["absent"].alias("absent"),
+                (c["raw"].isNull() | (trim_text(c["raw"]) == "")).alias("empty"),
+                parse_count(c["raw"]).alias("num"),
+            ),
+        ).alias("cells"),
+    )
+    # Stage 2: absent slot columns are 0, empty cells NULL; a non-empty cell
+    # that is not an int rejects the line.
+    parsed = picked.select(
+        "source_file", "line_no", "line",
+        trim_text("raw_date").alias("date_text"),
+        parse_service_date("raw_date").alias("service_date"),
+        _text(F.col("raw_id")).alias("station_id"),
+        _text(F.col("raw_name")).alias("station_name"),
+        canonical_direction(trim_text("raw_direction")).alias("direction"),
+        F.transform(
+            "cells",
+            lambda c: F.when(c["absent"], F.lit(0)).when(c["empty"], F.lit(None).cast("int")).otherwise(c["num"]),
+        ).alias("values"),
+        F.exists("cells", lambda c: ~c["absent"] & ~c["empty"] & c["num"].isNull()).alias("bad_count"),
+    )
+    reason = (
+        F.when(F.col("date_text").eqNullSafe(F.lit(HEADER_DATE)), F.lit("header"))
+        .when(F.col("service_date").isNull(), F.lit("bad_date"))
+        .when(F.col("bad_count"), F.lit("bad_count"))
+    )
+    classified = parsed.select(
+        "source_file", "line_no", "line", "service_date",
+        weekday_of("service_date").alias("weekday"),
+        "station_id", "station_name", "direction",
+        *[F.col("values")[i].alias(s) for i, s in enumerate(SLOTS)],
+        F.year("service_date").alias("year"),
+        reason.alias("reason"),
     )
     status = (
         F.when(F.col("reason") == "header", F.lit("header"))
         .when(F.col("reason").isNotNull(), F.lit("rejected"))
         .otherwise(F.lit("loaded"))
     )
-    return parsed.withColumn("status", status).withColumn(
+    return classified.withColumn("status", status).withColumn(
         "reason", F.when(F.col("status") == "rejected", F.col("reason"))
     )
 
