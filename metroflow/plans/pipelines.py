@@ -37,6 +37,8 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str) ->
     try:
         counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
+        if loaded == 0:
+            raise ValueError("the batch has no loadable rows; stored data is left as it is")
 
         def write(path: str) -> None:
             accepted_rows(classified).write.mode("errorifexists").partitionBy("year").parquet(path)
