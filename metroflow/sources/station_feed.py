@@ -8,7 +8,7 @@ error page, or a body that does not parse.  Pages after it are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.functions.dates import utc_date
@@ -32,15 +32,21 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Pages of every run that come before its first rowless page (and within ``max_rows`` if given).
+def _with_first_stop(p: DataFrame) -> DataFrame:
+    """Add ``first_stop``: fetch time of the run's first rowless page (NULL if none).
 
-    Runs hold a handful of pages, so the per-run window is small.
+    Computed as a per-run aggregate joined back, so even a run of very many
+    pages is never gathered into one task.
     """
+    stops = p.groupBy("feed", "run_date").agg(
+        F.min(F.when(F.col("rows").isNull(), F.col("fetched_at"))).alias("first_stop"))
+    return p.join(stops, ["feed", "run_date"])
+
+
+def kept_pages(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """Pages of every run that come before its first rowless page (and within ``max_rows`` if given)."""
     p = parsed_pages(pages)
-    run = Window.partitionBy("feed", "run_date")
-    first_stop = F.min(F.when(F.col("rows").isNull(), F.col("fetched_at"))).over(run)
-    kept = p.withColumn("first_stop", first_stop).where(
+    kept = _with_first_stop(p).where(
         F.col("first_stop").isNull() | (F.col("fetched_at") < F.col("first_stop"))
     )
     if max_rows is not None:
@@ -74,9 +80,7 @@ def run_report(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
     code ``ERROR-...``), ``unparseable`` (a body that is not JSON), ``cap``
     (``max_rows`` reached) or ``no_end_page`` (pages ran out first).
     """
-    p = parsed_pages(pages)
-    run = Window.partitionBy("feed", "run_date")
-    p = p.withColumn("first_stop", F.min(F.when(F.col("rows").isNull(), F.col("fetched_at"))).over(run))
+    p = _with_first_stop(parsed_pages(pages))
     before_stop = F.col("first_stop").isNull() | (F.col("fetched_at") < F.col("first_stop"))
     within_cap = F.lit(True) if max_rows is None else F.col("start_index") <= max_rows
     is_stop = F.col("fetched_at") == F.col("first_stop")
