@@ -388,6 +388,25 @@ def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ridership_forecast(tables.fact(spark, data_dir))
 
 
+# --- further views ----------------------------------------------------------------------------
+
+
+def feed_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station-feed fetch run: pages landed and kept, rows, and why the run ended."""
+    return station_feed.run_report(tables.station_pages(spark, data_dir))
+
+
+def daily_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key and date: boardings, alightings and traffic over every stored row."""
+    return analytics.daily_station_traffic(tables.fact(spark, data_dir)).select(
+        "station_id", "service_date", "boardings", "alightings", "traffic")
+
+
+def station_hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station key: the 20 boarding then 20 alighting hour shares the clustering uses."""
+    return models.hourly_profiles(tables.fact(spark, data_dir))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "DataFrame", "SparkSession", "F", "annotations", "dedupe", "headers", "ingest", "lookups", "search",
     "stations", "analytics", "estimates", "models", "pipelines", "quality", "reports", "FACT_COLUMNS",
