@@ -117,7 +117,9 @@ def daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily AM/PM/all-day totals of every station and date, partitioned by year."""
     path = fresh_dir(spark, "daily_totals")
     daily = reports.daily_totals_all_dates(tables.fact(spark, data_dir)).withColumn("year", F.year("service_date"))
-    pipelines.publish_table(daily, path, ["year"])
+    # Range-partition by date first, so each writer task covers a narrow date
+    # span and the year partitions get few, large files.
+    pipelines.publish_table(daily.repartitionByRange("service_date", "station_id"), path, ["year"])
     return spark.read.parquet(path).drop("year")
 
 

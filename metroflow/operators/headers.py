@@ -90,18 +90,27 @@ def header_slot_map(lines: DataFrame) -> DataFrame:
     return fields.select("source_file", "position", "raw_header", target.alias("target"))
 
 
-def file_layouts(slot_map: DataFrame) -> DataFrame:
+def file_layouts(lines: DataFrame) -> DataFrame:
     """One row per file: field positions of date, code, name and direction, the 20 slot positions
-    (``slot_pos``, NULL where absent) and the dropped headers."""
-    pos = {t: F.min(F.when(F.col("target") == t, F.col("position"))).alias(f"{t}_pos") for t in LAYOUT_TARGETS}
+    (``slot_pos``, NULL where absent) and the headers that feed nothing (``dropped_columns``).
+
+    The same rules as ``header_slot_map``, computed with one aggregation per
+    file: the first field of each column wins, the last ``구분`` field is the
+    direction.
+    """
+    fields = header_fields(lines).withColumn("candidate", header_candidate(F.col("raw_header")))
+    first = {t: F.min(F.when(F.col("candidate") == t, F.col("position"))).alias(f"{t}_pos")
+             for t in LAYOUT_TARGETS if t != "direction"}
+    last_direction = F.max(F.when(F.col("candidate") == "direction", F.col("position"))).alias("direction_pos")
+    everything = F.array_sort(F.collect_list(F.struct("position", "raw_header"))).alias("fields")
+    layouts = fields.groupBy("source_file").agg(*first.values(), last_direction, everything)
+    used = F.array_compact(F.array(*[F.col(f"{t}_pos") for t in LAYOUT_TARGETS]))
     dropped = F.transform(
-        F.array_sort(F.collect_list(F.when(F.col("target").isNull(), F.struct("position", "raw_header")))),
-        lambda s: s["raw_header"],
+        F.filter("fields", lambda f: ~F.array_contains(used, f["position"])), lambda f: f["raw_header"]
     )
-    layouts = slot_map.groupBy("source_file").agg(*pos.values(), dropped.alias("dropped_columns"))
     # The 20 slot positions travel as one array, so that a line's cells are
     # parsed by a single higher-order expression.
     return layouts.select(
         "source_file", "service_date_pos", "station_id_pos", "station_name_pos", "direction_pos",
-        F.array(*[F.col(f"{s}_pos") for s in SLOTS]).alias("slot_pos"), "dropped_columns",
+        F.array(*[F.col(f"{s}_pos") for s in SLOTS]).alias("slot_pos"), dropped.alias("dropped_columns"),
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from metroflow.functions.counts import parse_count
 from metroflow.functions.dates import parse_service_date, weekday_of
 from metroflow.functions.text import canonical_direction, empty_to_null, trim_text
-from metroflow.operators.headers import file_layouts, header_slot_map
+from metroflow.operators.headers import file_layouts
 from metroflow.schema import FACT_COLUMNS, HEADER_DATE, SLOTS
 from metroflow.sources.tables import spread
 from metroflow.sources.raw_csv import is_clean_output, is_csv_file, split_csv_line
@@ -35,7 +35,7 @@ def _text(raw: Column) -> Column:
 
 def readable_layouts(lines: DataFrame) -> DataFrame:
     """File layouts of the files an ingest can read (those with a date and a direction column)."""
-    layouts = file_layouts(header_slot_map(lines))
+    layouts = file_layouts(lines)
     return layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
 
 
@@ -131,8 +131,7 @@ def clean_rows(lines: DataFrame) -> DataFrame:
 
 def load_report(lines: DataFrame) -> DataFrame:
     """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error."""
-    slot_map = header_slot_map(lines)
-    layouts = file_layouts(slot_map)
+    layouts = file_layouts(lines)
     readable = layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
     counts = (
         classify_lines(lines, readable)

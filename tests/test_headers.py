@@ -44,9 +44,23 @@ def test_layouts_record_positions_and_dropped_headers(spark):
         "/in/notes.txt": ["not a csv"],
         "/in/old_clean.csv": ["날짜,구분"],
     })
-    layouts = {r["source_file"]: r for r in file_layouts(header_slot_map(lines)).collect()}
+    layouts = {r["source_file"]: r for r in file_layouts(lines).collect()}
     assert set(layouts) == {"/in/c.csv"}
     c = layouts["/in/c.csv"]
     assert (c["service_date_pos"], c["station_id_pos"], c["station_name_pos"], c["direction_pos"]) == (1, 4, 3, 5)
     assert c["slot_pos"][0] == 6 and c["slot_pos"][1] == 7 and c["slot_pos"][18] == 8 and c["slot_pos"][19] is None
     assert c["dropped_columns"] == ["호선"]
+
+
+def test_layouts_agree_with_the_per_field_map(spark, data_root):
+    from pyspark.sql import functions as F
+
+    lines = spark.read.parquet(str(data_root / "sf0.1" / "metro_raw_lines.parquet"))
+    per_field = {}
+    for r in header_slot_map(lines).where(F.col("target").isNotNull()).collect():
+        per_field.setdefault(r["source_file"], {})[r["target"]] = r["position"]
+    for r in file_layouts(lines).collect():
+        want = per_field.get(r["source_file"], {})
+        got = {t: r[f"{t}_pos"] for t in ("service_date", "station_id", "station_name", "direction") if r[f"{t}_pos"]}
+        got.update({f"h{h:02d}": p for h, p in zip(range(5, 25), r["slot_pos"]) if p is not None})
+        assert got == want, r["source_file"]
