@@ -177,6 +177,10 @@ def ingest_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipelines.read_ingested(spark, result.fact_path)
 
 
+def boarding_preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    return ingest.boarding_preview(tables.raw_lines(spark, data_dir), n)
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.load_report(tables.raw_lines(spark, data_dir))
 

@@ -85,6 +85,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFr
         _text(F.col("raw_id")).alias("station_id"),
         _text(F.col("raw_name")).alias("station_name"),
         canonical_direction(trim_text("raw_direction")).alias("direction"),
+        trim_text("raw_direction").alias("direction_text"),
         F.transform(
             "cells",
             lambda c: F.when(c["absent"], F.lit(0)).when(c["empty"], F.lit(None).cast("int")).otherwise(c["num"]),
@@ -99,7 +100,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFr
     classified = parsed.select(
         "source_file", "line_no", "line", "service_date",
         weekday_of("service_date").alias("weekday"),
-        "station_id", "station_name", "direction",
+        "station_id", "station_name", "direction", "direction_text",
         *[F.col("values")[i].alias(s) for i, s in enumerate(SLOTS)],
         F.year("service_date").alias("year"),
         reason.alias("reason"),
@@ -124,6 +125,19 @@ def rejected_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("status") == "rejected").select("source_file", "line_no", "reason", "line")
 
 
+def boarding_preview(lines: DataFrame, n: int = 50) -> DataFrame:
+    """A look at the first ``n`` boarding lines of a raw batch, without writing anything.
+
+    Lines whose direction field reads exactly ``승차`` (after trimming),
+    repeated header lines left out, in file and line order; each with its
+    parsed values and whether the ingest would load or reject it.  Spark
+    keeps only the ``n`` first lines of each partition before merging.
+    """
+    preview = classify_lines(lines).where((F.col("status") != "header") & (F.col("direction_text") == "승차"))
+    return preview.orderBy("source_file", "line_no").limit(n).select(
+        "source_file", "line_no", *FACT_COLUMNS, "status", "reason")
+
+
 def clean_rows(lines: DataFrame) -> DataFrame:
     """The clean fact rows of a raw batch (rejected and header lines left out)."""
     return accepted_rows(classify_lines(lines))

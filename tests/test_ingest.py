@@ -204,3 +204,10 @@ def test_ingest_matches_row_by_row_parse_on_shared_tables(spark, data_root, fold
                          strip(get(mapping.get("station_name"))), direction, *cells, name))
     ok, why = same_multiset(got, want)
     assert ok, why
+
+
+def test_boarding_preview(batch):
+    from metroflow.operators.ingest import boarding_preview
+
+    got = [(r["source_file"], r["line_no"], r["status"]) for r in boarding_preview(batch, 3).collect()]
+    assert got == [("/in/a_2010.csv", 2, "loaded"), ("/in/a_2010.csv", 5, "rejected"), ("/in/a_2010.csv", 6, "rejected")]
