@@ -1,74 +1,89 @@
 """Period-total lookups: a batch of (date, code, name, direction, period) requests against the fact.
 
 Text compares under the lookup collation (case, accents and trailing spaces
-ignored).  Because that equality is an equivalence, all fact rows equal
-under it answer the same requests; the fact is therefore reduced to the
-first row per collated key (a partial-aggregating ``min``), and the batch
-is answered with one equi-join on collation keys.  A request without a
-match gets NULL; a matched row whose cells are all NULL gives 0.
+ignored).  Computing collation keys is costly, so it is done on the small
+dictionary of distinct (code, name, direction) spellings, never per fact
+row: each spelling is mapped to one representative spelling of its
+collation class, the fact is joined to that map on plain strings, and the
+first row per (date, class) is found with a partial-aggregating ``min``.
+Requests find their class the same way.  A request without a match gets
+NULL; a matched row whose cells are all NULL gives 0.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metroflow.functions.dates import parse_request_date
 from metroflow.functions.text import LOOKUP_COLLATION, collated
 from metroflow.operators.dedupe import _cells_sum, first_row_order
+from metroflow.plans.common import broadcast_if_small
 from metroflow.schema import AM_SLOTS, PM_SLOTS, SLOTS
 
-_LOOKUP_KEY = ["service_date", "station_id", "station_name", "direction"]
+_TEXT = ["station_id", "station_name", "direction"]
+_COLLATED = [f"c_{c}" for c in _TEXT]
+_REP = [f"rep_{c}" for c in _TEXT]
 
 
-def keyed_totals(fact: DataFrame) -> DataFrame:
-    """First row per collated key with its AM, PM and all-day totals.
+def text_classes(fact: DataFrame) -> DataFrame:
+    """Map every distinct non-NULL (code, name, direction) spelling of the fact to its collation class.
 
-    Columns: service_date, station_id, station_name, direction (collated
-    strings), am, pm, all_day.
+    Columns: the plain spelling, its collated form (``c_*``) and the class
+    representative (``rep_*``, the smallest spelling of the class).  The
+    table is as small as the set of distinct station spellings.
     """
-    keyed = fact.where(
-        F.col("service_date").isNotNull() & F.col("station_id").isNotNull()
-        & F.col("station_name").isNotNull() & F.col("direction").isNotNull()
-    ).select(
-        "service_date",
-        collated("station_id").alias("station_id"),
-        collated("station_name").alias("station_name"),
-        collated("direction").alias("direction"),
-        *SLOTS, "source_file",
-    )
-    first = keyed.groupBy(*_LOOKUP_KEY).agg(F.min(first_row_order()).alias("first"))
+    texts = fact.select(*_TEXT).where(
+        F.col("station_id").isNotNull() & F.col("station_name").isNotNull() & F.col("direction").isNotNull()
+    ).distinct()
+    keyed = texts.select(*_TEXT, *[collated(c).alias(k) for c, k in zip(_TEXT, _COLLATED)])
+    # The representative is taken with a window over the distinct spellings
+    # (one partition per class, a handful of rows each); an aggregate here
+    # would let the optimizer fold the distinct away and collate every fact row.
+    rep = F.min(F.struct(*[F.col(c).alias(r) for c, r in zip(_TEXT, _REP)])).over(Window.partitionBy(*_COLLATED))
+    return keyed.withColumn("rep", rep).select(*_TEXT, *_COLLATED, "rep.*")
+
+
+def keyed_totals(fact: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+    """First row per (service_date, collation class) with its AM, PM and all-day totals.
+
+    Columns: service_date, rep_station_id, rep_station_name, rep_direction, am, pm, all_day.
+    """
+    classes = text_classes(fact) if classes is None else classes
+    mapping = broadcast_if_small(classes.select(*_TEXT, *_REP))
+    return _first_row_totals(fact.where(F.col("service_date").isNotNull()).join(mapping, _TEXT))
+
+
+def _first_row_totals(mapped: DataFrame) -> DataFrame:
+    """Totals of the first row per (service_date, class) of fact rows carrying their class (``rep_*``)."""
+    first = mapped.groupBy("service_date", *_REP).agg(F.min(first_row_order()).alias("first"))
     am, pm = _cells_sum(F.col("first"), AM_SLOTS), _cells_sum(F.col("first"), PM_SLOTS)
-    return first.select(*_LOOKUP_KEY, am.alias("am"), pm.alias("pm"), (am + pm).alias("all_day"))
+    return first.select("service_date", *_REP, am.alias("am"), pm.alias("pm"), (am + pm).alias("all_day"))
 
 
 def prepared_requests(requests: DataFrame) -> DataFrame:
-    """Requests with parsed date and collated text."""
+    """Requests with parsed date, collated text (``c_*``) and upper-case period."""
     return requests.select(
         "request_id",
         parse_request_date("service_date").alias("service_date"),
-        collated("station_id").alias("station_id"),
-        collated("station_name").alias("station_name"),
-        collated("direction").alias("direction"),
+        *[collated(c).alias(k) for c, k in zip(_TEXT, _COLLATED)],
         F.upper(F.col("period")).alias("period"),
     )
 
 
 def lookup_period_total(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per request: the AM, PM or all-day total of the first matching fact row, or NULL."""
-    req = prepared_requests(requests)
-    # Only keys some request asks for are reduced; the rest of the fact is
-    # filtered out before the aggregation's shuffle.
-    wanted = req.select(*_LOOKUP_KEY).where(F.col("service_date").isNotNull()).distinct()
-    candidates = fact.withColumn("_sid", collated("station_id")).withColumn("_snm", collated("station_name")) \
-        .withColumn("_dir", collated("direction"))
-    candidates = candidates.join(
-        wanted.select("service_date", F.col("station_id").alias("_sid"), F.col("station_name").alias("_snm"),
-                      F.col("direction").alias("_dir")),
-        ["service_date", "_sid", "_snm", "_dir"], "left_semi",
-    ).drop("_sid", "_snm", "_dir")
-    totals = keyed_totals(candidates)
-    joined = req.join(totals, _LOOKUP_KEY, "left")
+    classes = text_classes(fact)
+    class_reps = classes.select(*_COLLATED, *_REP).distinct()
+    req = prepared_requests(requests).join(class_reps, _COLLATED, "left")
+    # Only (date, class) pairs some request asks for are reduced; the rest of
+    # the fact is filtered out before the aggregation's shuffle.
+    wanted = req.where(F.col("service_date").isNotNull() & F.col(_REP[0]).isNotNull()) \
+        .select("service_date", *_REP).distinct()
+    mapping = broadcast_if_small(classes.select(*_TEXT, *_REP))
+    candidates = fact.join(mapping, _TEXT).join(wanted, ["service_date", *_REP], "left_semi")
+    totals = _first_row_totals(candidates)
+    joined = req.join(totals, ["service_date", *_REP], "left")
     total = (
         F.when(F.col("period") == "AM", F.col("am"))
         .when(F.col("period") == "PM", F.col("pm"))
@@ -91,7 +106,8 @@ def register_period_total(spark: SparkSession, fact: DataFrame, view: str = "met
     """
     totals = keyed_totals(fact)
     stacked = totals.select(
-        *_LOOKUP_KEY,
+        "service_date",
+        *[collated(r).alias(c) for r, c in zip(_REP, _TEXT)],
         F.inline(F.array(
             F.struct(F.lit("AM").alias("period"), F.col("am").alias("total")),
             F.struct(F.lit("PM").alias("period"), F.col("pm").alias("total")),
