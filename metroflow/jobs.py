@@ -20,7 +20,7 @@ from metroflow.session import fresh_dir
 from metroflow.sinks import writes
 from metroflow.sources import raw_csv, station_feed, tables
 
-# --- the reference reports -------------------------------------------------------------------
+# --- standard reports ------------------------------------------------------------------------
 
 
 def daily_station_totals(spark: SparkSession, data_dir: str, date: str = "2008-01-01") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports of the original SQL layer: averages, projections, filters, daily totals, calendar."""
+"""Standard reports: averages, projections, filters, daily totals, calendar attributes."""
 
 from __future__ import annotations
 

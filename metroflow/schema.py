@@ -31,8 +31,8 @@ WEEKDAY_NAMES: list[tuple[int, str]] = [
 # Seasons by calendar month: spring 3-5, summer 6-8, autumn 9-11, winter otherwise.
 SPRING, SUMMER, AUTUMN, WINTER = "봄", "여름", "가을", "겨울"
 
-# Column names of the cleaned CSV export, in order (Korean headers of the
-# original files): date, weekday, station code, station name, direction,
+# Column names of the cleaned CSV export, in order (Korean headers as the
+# raw files use them): date, weekday, station code, station name, direction,
 # then the 20 hour slots.
 CLEAN_CSV_HEADERS: list[str] = [
     "날짜", "요일", "역번호", "역명", "구분",

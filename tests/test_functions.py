@@ -92,7 +92,7 @@ def test_line_number_key(spark):
 
 
 def test_utc_date_ignores_session_time_zone(spark):
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Seoul")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
     try:
         df = spark.createDataFrame([(dt.datetime(2020, 1, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
         assert df.select(utc_date("t")).first()[0] == dt.date(2020, 1, 1)
