@@ -24,6 +24,7 @@ def counts(values):
 
 
 ONES = [1] * 20
+# Made-up raw files for the test; the odd lines (bad dates, bad counts, blanks) are deliberate.
 BATCH = {
     "/in/a_2010.csv": [
         A_HEADER,

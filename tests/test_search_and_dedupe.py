@@ -55,6 +55,7 @@ T1, T2 = dt.datetime(2020, 6, 1), dt.datetime(2020, 9, 1)
 
 
 def r(sid, name, direction, cells, source="f.csv", loaded=T1, date=D):
+    """A made-up fact row for the tests."""
     return (date, 0, sid, name, direction, *cells, source, loaded)
 
 

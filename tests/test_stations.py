@@ -33,6 +33,7 @@ def ts(day, sec):
 
 
 R1, R2, R3 = (2019, 6, 3), (2021, 2, 15), (2022, 1, 10)
+# Made-up feed pages for the test; the error page and the truncated body are deliberate.
 PAGES = [
     # feed a, first run: data, error page, data that must be ignored, truncated body
     ("a", ts(R1, 1), 1, 2, page([st("0427", "중앙광장", "1호선", ""), st("0500", "벌강", "1호선", "K1"),

@@ -41,6 +41,7 @@ def test_incremental_ingest_resumes_and_loads_each_file_once(spark, tmp_dir):
 
 
 def test_daily_traffic_stream_applies_resends_and_late_rows(spark, tmp_dir):
+    # Made-up deliveries for the test: a repeated row, a resend and a late file.
     t = [dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1), dt.datetime(2022, 1, 1)]
     deliveries = [
         [r("0500", "A", "승차", [1] * 20, source="may.csv", loaded=t[0]),
