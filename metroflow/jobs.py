@@ -24,82 +24,102 @@ from metroflow.sources import raw_csv, station_feed, tables
 
 
 def daily_station_totals(spark: SparkSession, data_dir: str, date: str = "2008-01-01") -> DataFrame:
+    """For one service date, each station's AM, PM and all-day boardings and alightings (first row per key)."""
     return reports.daily_station_totals(tables.fact(spark, data_dir), date)
 
 
 def avg_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders in the 08:00 slot over every stored row (NULL cells skipped), with the count averaged."""
     return reports.avg_overall(tables.fact(spark, data_dir))
 
 
 def avg_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders in the 08:00 slot over boarding rows."""
     return reports.avg_filtered(tables.fact(spark, data_dir))
 
 
 def avg_grouped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders in the 08:00 slot per station key."""
     return reports.avg_grouped(tables.fact(spark, data_dir))
 
 
 def avg_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders in the 08:00 slot, rounded half away from zero to two decimals."""
     return reports.avg_rounded(tables.fact(spark, data_dir))
 
 
 def avg_null_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders in the 08:00 slot with NULL cells counted as zero."""
     return reports.avg_null_as_zero(tables.fact(spark, data_dir))
 
 
 def key_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row projected onto its lookup key (date, code, name, direction)."""
     return reports.key_projection(tables.fact(spark, data_dir))
 
 
 def morning_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boarding rows with their key and the seven morning slots 05:00-12:00."""
     return reports.morning_slice(tables.fact(spark, data_dir))
 
 
 def filter_service_date(spark: SparkSession, data_dir: str, date: str = "2008-01-01") -> DataFrame:
+    """The stored rows of one service date."""
     return reports.filter_service_date(tables.fact(spark, data_dir), date)
 
 
 def filter_year_range(spark: SparkSession, data_dir: str, first: int = 2008, last: int = 2021) -> DataFrame:
+    """The stored rows whose service year lies in a range."""
     return reports.filter_year_range(tables.fact(spark, data_dir), first, last)
 
 
 def key_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of one date, code, name and direction, text compared ignoring case, accents and trailing spaces."""
     return reports.key_lookup(tables.fact(spark, data_dir))
 
 
 def preview_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 50 stored rows under a total order of all columns."""
     return reports.preview_limit(tables.fact(spark, data_dir))
 
 
 def nameless_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact without station names."""
     return reports.nameless_fact(tables.fact(spark, data_dir))
 
 
 def distinct_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (date, code, name) of the fact."""
     return reports.distinct_station_days(tables.fact(spark, data_dir))
 
 
 def period_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row's AM, PM and all-day totals."""
     return reports.period_totals(tables.fact(spark, data_dir))
 
 
 def calendar_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service date with quarter, Korean year-quarter label, season and weekday."""
     return reports.calendar_attributes(tables.fact(spark, data_dir))
 
 
 def join_weekday_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row with its Korean weekday name."""
     return reports.with_weekday_names(tables.fact(spark, data_dir))
 
 
 def first_row_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One deterministic row per (date, code, name, direction); repeats are not summed."""
     return dedupe.first_row_per_key(tables.fact(spark, data_dir))
 
 
 def lookup_period_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer a batch of period-total requests (AM, PM or all day of the first matching row)."""
     return lookups.lookup_period_total(tables.total_requests(spark, data_dir), tables.fact(spark, data_dir))
 
 
 def sql_period_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same answers through a SQL function period_total(date, code, name, direction, period)."""
     return lookups.sql_period_total(spark, tables.total_requests(spark, data_dir), tables.fact(spark, data_dir))
 
 
@@ -124,6 +144,7 @@ def daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the fact partitioned by year, files clustered by station and date; return it."""
     path = fresh_dir(spark, "fact_clustered")
     writes.clustered_rewrite(tables.fact(spark, data_dir), path)
     return spark.read.parquet(path).select(*STORED_FACT_COLUMNS, "year")
@@ -152,14 +173,17 @@ def report_export(spark: SparkSession, data_dir: str, first: int = 2008, last: i
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field of every landed CSV line, quotes honoured."""
     return raw_csv.csv_fields(tables.raw_lines(spark, data_dir))
 
 
 def csv_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed files an ingest reads, with line count, header and arrival time."""
     return raw_csv.landed_files(tables.raw_lines(spark, data_dir))
 
 
 def header_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every landed CSV file, the fact column each raw header feeds (NULL: dropped)."""
     return headers.header_slot_map(tables.raw_lines(spark, data_dir))
 
 
@@ -178,14 +202,17 @@ def ingest_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boarding_preview(spark: SparkSession, data_dir: str, n: int = 50) -> DataFrame:
+    """The first ``n`` raw boarding lines of the landed batch, parsed, without writing anything."""
     return ingest.boarding_preview(tables.raw_lines(spark, data_dir), n)
 
 
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error."""
     return ingest.load_report(tables.raw_lines(spark, data_dir))
 
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per readable file: data lines and boarding lines left after dropping repeated headers."""
     return ingest.boarding_line_counts(tables.raw_lines(spark, data_dir))
 
 
@@ -213,6 +240,7 @@ def reload_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files whose whole content equals another file's."""
     return quality.resent_file_groups(tables.raw_lines(spark, data_dir))
 
 
@@ -220,6 +248,7 @@ def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flattened station rows of the landed feed pages, each run stopped at its first rowless page."""
     rows = station_feed.feed_rows(tables.station_pages(spark, data_dir))
     return rows.select("feed", "run_date", "page_id", "pos", "STATION_CD", "STATION_NM", "LINE_NUM", "FR_CODE")
 
@@ -233,14 +262,17 @@ def sync_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station rows the (code, line) key would refuse: NULL parts or repeats."""
     return stations.station_key_violations(tables.station_pages(spark, data_dir))
 
 
 def station_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations added, removed or changed between each feed's two latest runs."""
     return stations.station_feed_changes(tables.station_pages(spark, data_dir))
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated versions of the station table across all fetch runs."""
     return stations.station_history(tables.station_pages(spark, data_dir))
 
 
@@ -249,26 +281,32 @@ def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_station_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with the sorted lines serving its station."""
     return stations.with_station_lines(tables.fact(spark, data_dir), _stations(spark, data_dir))
 
 
 def filter_by_line(spark: SparkSession, data_dir: str, line: str = "1호선") -> DataFrame:
+    """Fact rows of stations on one line (or all rows)."""
     return stations.filter_by_line(tables.fact(spark, data_dir), _stations(spark, data_dir), line)
 
 
 def line_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily traffic per line, each station counted toward every line it serves."""
     return stations.line_daily_traffic(tables.fact(spark, data_dir), _stations(spark, data_dir))
 
 
 def transfer_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of stations served by two or more lines."""
     return stations.transfer_station_traffic(tables.fact(spark, data_dir), _stations(spark, data_dir))
 
 
 def unmatched_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station codes only in the fact or only in the station table."""
     return stations.unmatched_stations(tables.fact(spark, data_dir), _stations(spark, data_dir))
 
 
 def station_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each typed search term, the stations whose name or code contains it."""
     return search.station_search(tables.search_terms(spark, data_dir), tables.fact(spark, data_dir))
 
 
@@ -276,86 +314,107 @@ def station_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact unpivoted to one row per hour slot, NULL cells kept."""
     return analytics.hourly_long(tables.fact(spark, data_dir))
 
 
 def yearly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly boardings, alightings and traffic."""
     return analytics.yearly_trend(tables.fact(spark, data_dir))
 
 
 def top_stations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n busiest stations over all years, with their latest name."""
     return analytics.top_stations(tables.fact(spark, data_dir), n)
 
 
 def top_stations_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten busiest stations of each year."""
     return analytics.top_stations_per_year(tables.fact(spark, data_dir))
 
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders per hour slot for boardings and for alightings."""
     return analytics.hourly_pattern(tables.fact(spark, data_dir))
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders per weekday and hour slot."""
     return analytics.weekday_hour_heatmap(tables.fact(spark, data_dir))
 
 
 def season_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean riders per season, direction and hour slot."""
     return analytics.season_hour_profile(tables.fact(spark, data_dir))
 
 
 def weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders per weekday and direction, with days and riders per day."""
     return analytics.weekday_profile(tables.fact(spark, data_dir))
 
 
 def peak_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic per day of each season of each year, with peak and off-peak flags."""
     return analytics.peak_seasons(tables.fact(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-row summary: traffic, mean row totals per direction, busiest slot."""
     return analytics.kpi_summary(tables.fact(spark, data_dir))
 
 
 def kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year percent change of traffic, boardings and alightings."""
     return analytics.kpi_change(tables.fact(spark, data_dir))
 
 
 def station_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly boardings and alightings per station."""
     return analytics.station_monthly_totals(tables.fact(spark, data_dir))
 
 
 def station_peak_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's busiest hour slot per direction."""
     return analytics.station_peak_hour(tables.fact(spark, data_dir))
 
 
 def net_flow_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and slot, boardings minus alightings."""
     return analytics.net_flow_by_hour(tables.fact(spark, data_dir))
 
 
 def station_growth_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year, traffic and percent change from the year before."""
     return analytics.station_growth_yoy(tables.fact(spark, data_dir))
 
 
 def station_share_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's share of its year's traffic."""
     return analytics.station_share_of_year(tables.fact(spark, data_dir))
 
 
 def rolling_7day_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, daily traffic and its trailing seven-day sum."""
     return analytics.rolling_7day_traffic(tables.fact(spark, data_dir))
 
 
 def weekend_weekday_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, mean weekend daily traffic over mean weekday daily traffic."""
     return analytics.weekend_weekday_ratio(tables.fact(spark, data_dir))
 
 
 def missing_direction_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days with rows for only one direction."""
     return analytics.missing_direction_days(tables.fact(spark, data_dir))
 
 
 def am_pm_split_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year and direction, morning and afternoon sums and the morning share."""
     return analytics.am_pm_split_by_year(tables.fact(spark, data_dir))
 
 
 def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every name each station carried, with first and last dates."""
     return analytics.station_name_history(tables.fact(spark, data_dir))
 
 
@@ -363,34 +422,42 @@ def station_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys stored more than once, with row, version and file counts."""
     return quality.duplicate_key_report(tables.fact(spark, data_dir))
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery of each monthly file: rows, data month, days late, resend flag."""
     return quality.late_delivery_report(tables.fact(spark, data_dir))
 
 
 def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, a HyperLogLog estimate of distinct station-days."""
     return estimates.approx_distinct_station_days(tables.fact(spark, data_dir))
 
 
 def approx_traffic_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, approximate median, 90th and 99th percentile of daily station traffic."""
     return estimates.approx_traffic_quantiles(tables.fact(spark, data_dir))
 
 
 def approx_top_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations carrying at least one percent of all traffic."""
     return estimates.approx_top_stations(tables.fact(spark, data_dir))
 
 
 def anomalous_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days far (over 5 MADs) from the station's weekday median."""
     return models.anomalous_station_days(tables.fact(spark, data_dir))
 
 
 def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by the shape of their hourly profiles (k-means)."""
     return models.station_profile_clusters(tables.fact(spark, data_dir))
 
 
 def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily boardings and alightings forecast per station for the next week."""
     return models.ridership_forecast(tables.fact(spark, data_dir))
 
 
