@@ -197,7 +197,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed batch into a fresh year-partitioned fact and return it."""
     result = pipelines.ingest_ridership(tables.raw_lines(spark, data_dir), fresh_dir(spark, "fact"),
-                                       fresh_dir(spark, "quarantine"))
+                                       fresh_dir(spark, "quarantine"), fresh_dir(spark, "load_report"))
     return pipelines.read_ingested(spark, result.fact_path)
 
 

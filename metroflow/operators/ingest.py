@@ -143,12 +143,19 @@ def clean_rows(lines: DataFrame) -> DataFrame:
     return accepted_rows(classify_lines(lines))
 
 
-def load_report(lines: DataFrame) -> DataFrame:
-    """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error."""
+def load_report(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+    """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error.
+
+    ``classified`` may pass the already parsed lines of the same batch
+    (``classify_lines(lines)``) so that an ingest run reports without
+    parsing twice.
+    """
     layouts = file_layouts(lines)
     readable = layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
+    if classified is None:
+        classified = classify_lines(lines, readable)
     counts = (
-        classify_lines(lines, readable)
+        classified
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("lines_read"),

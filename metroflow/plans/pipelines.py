@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, rejected_rows
+from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, rejected_rows
 from metroflow.sinks.writes import export_clean_csv, replace_validated
 
 
@@ -18,17 +18,20 @@ class IngestResult:
 
     fact_path: str
     quarantine_path: str
+    report_path: str | None
     lines_read: int
     loaded: int
     rejected: int
     header_lines: int
 
 
-def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str) -> IngestResult:
+def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
+                     report_path: str | None = None) -> IngestResult:
     """Clean a landed raw batch into a year-partitioned fact and a quarantine of rejected lines.
 
     The parsed lines are persisted once (memory, spilling to disk) and feed
-    both writes.  The fact is written to a staging copy, checked against
+    both writes and, with ``report_path``, the per-file load report (skipped
+    files and why, dropped columns, counts).  The fact is written to a staging copy, checked against
     the counts of the parse (and must not be empty), and only then moved to
     ``fact_path``; an earlier table there is moved aside, not deleted.
     """
@@ -55,9 +58,17 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str) ->
             quarantine_path,
             lambda path: None,
         )
+        if report_path is not None:
+            replace_validated(
+                spark,
+                lambda path: load_report(lines, classified).write.mode("errorifexists").parquet(path),
+                report_path,
+                lambda path: None,
+            )
     finally:
         classified.unpersist()
-    return IngestResult(fact_path, quarantine_path, loaded + rejected + headers, loaded, rejected, headers)
+    return IngestResult(fact_path, quarantine_path, report_path, loaded + rejected + headers, loaded, rejected,
+                        headers)
 
 
 def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:

@@ -101,8 +101,10 @@ def test_boarding_line_counts(batch):
 
 
 def test_ingest_pipeline_writes_validated_year_partitions(spark, batch, tmp_dir):
-    fact, quarantine = f"{tmp_dir}/fact", f"{tmp_dir}/quarantine"
-    result = ingest_ridership(batch, fact, quarantine)
+    fact, quarantine, report = f"{tmp_dir}/fact", f"{tmp_dir}/quarantine", f"{tmp_dir}/report"
+    result = ingest_ridership(batch, fact, quarantine, report)
+    written_report = {r["source_file"]: r["file_error"] for r in spark.read.parquet(report).collect()}
+    assert written_report["/in/notes.txt"] == "not_csv" and written_report["/in/a_2010.csv"] is None
     assert (result.loaded, result.rejected, result.header_lines) == (7, 2, 1)
     written = read_ingested(spark, fact)
     assert written.count() == 7
