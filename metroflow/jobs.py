@@ -254,11 +254,10 @@ def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sync_stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the station table (replacing the stored one only when it has rows) and return it."""
-    table = stations.sync_stations(tables.station_pages(spark, data_dir))
-    path = fresh_dir(spark, "stations")
-    pipelines.publish_table(table, path)
-    return spark.read.parquet(path)
+    """Rebuild the station table (replacing the stored one only when it has rows), with run and key reports."""
+    result = pipelines.sync_stations(tables.station_pages(spark, data_dir), fresh_dir(spark, "stations"),
+                                     fresh_dir(spark, "feed_runs"), fresh_dir(spark, "station_key_violations"))
+    return spark.read.parquet(result.table_path)
 
 
 def station_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,8 +271,10 @@ def station_feed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dated versions of the station table across all fetch runs."""
-    return stations.station_history(tables.station_pages(spark, data_dir))
+    """Dated versions of the station table across all fetch runs, the latest run merged into the history."""
+    path = fresh_dir(spark, "station_history")
+    pipelines.build_station_history(tables.station_pages(spark, data_dir), path)
+    return spark.read.parquet(path).select(*stations.HISTORY_COLUMNS)
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,3 +105,55 @@ def publish_clean_csv(rows: DataFrame, path: str) -> None:
         spark.read.option("header", True).csv(staging).limit(1).count()
 
     replace_validated(spark, lambda staging: export_clean_csv(rows, staging), path, validate)
+
+
+@dataclass
+class StationSyncResult:
+    """Where a station-table rebuild wrote, and how many stations it holds."""
+
+    table_path: str
+    runs_path: str | None
+    violations_path: str | None
+    stations: int
+
+
+def sync_stations(pages: DataFrame, table_path: str, runs_path: str | None = None,
+                  violations_path: str | None = None) -> StationSyncResult:
+    """Rebuild the station table from landed feed pages and publish it with its reports.
+
+    Each feed contributes its latest run that yielded rows, so a failed
+    fetch keeps the feed's previous stations; the table replaces the stored
+    one only when it has rows.  ``runs_path`` receives why each fetch run
+    ended, ``violations_path`` the rows the (station_id, line) key would refuse.
+    """
+    from metroflow.operators.stations import station_key_violations
+    from metroflow.operators.stations import sync_stations as station_table
+    from metroflow.sources.station_feed import run_report
+
+    spark = pages.sparkSession
+    publish_table(station_table(pages), table_path)
+    if runs_path is not None:
+        publish_table(run_report(pages), runs_path, require_rows=False)
+    if violations_path is not None:
+        replace_validated(
+            spark,
+            lambda path: station_key_violations(pages).write.mode("errorifexists").parquet(path),
+            violations_path,
+            lambda path: None,
+        )
+    return StationSyncResult(table_path, runs_path, violations_path, spark.read.parquet(table_path).count())
+
+
+def build_station_history(pages: DataFrame, history_path: str) -> None:
+    """Write the station history: all earlier runs at once, then each feed's latest run merged in.
+
+    The merge is the same step that keeps the history current when a new
+    fetch run lands.
+    """
+    from metroflow.operators.stations import history_from_runs, merge_station_run, run_stations
+
+    per_run = run_stations(pages)
+    latest = per_run.groupBy("feed").agg(F.max("run_date").alias("run_date"))
+    earlier = per_run.join(latest, ["feed", "run_date"], "left_anti")
+    newest = per_run.join(latest, ["feed", "run_date"], "left_semi")
+    publish_table(merge_station_run(history_from_runs(earlier), newest), history_path)

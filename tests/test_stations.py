@@ -168,3 +168,28 @@ def test_transfer_and_unmatched(pages, fact):
     assert [tuple(r) for r in stations.transfer_station_traffic(fact, table).collect()] == [("427", 2, 10)]
     got = {tuple(r) for r in stations.unmatched_stations(fact, table).collect()}
     assert got == {("0012", "fact_only"), ("777", "fact_only"), ("501", "stations_only"), ("502", "stations_only")}
+
+
+def test_merging_runs_one_by_one_equals_the_whole_history(spark, pages):
+    from metroflow.operators.stations import HISTORY_COLUMNS, merge_station_run, run_stations
+
+    per_run = run_stations(pages)
+    history = spark.createDataFrame([], "feed string, station_id string, line string, station_name string, "
+                                        "external_code string, valid_from date, valid_to date")
+    for day in sorted({r["run_date"] for r in per_run.select("run_date").distinct().collect()}):
+        history = merge_station_run(history, per_run.where(F.col("run_date") == day))
+    got = {tuple(r) for r in history.select(*HISTORY_COLUMNS).collect()}
+    want = {tuple(r) for r in stations.station_history(pages).select(*HISTORY_COLUMNS).collect()}
+    assert got == want
+
+
+def test_sync_pipeline_keeps_the_table_when_a_fetch_fails(spark, pages, tmp_dir):
+    from metroflow.plans.pipelines import sync_stations
+
+    result = sync_stations(pages, f"{tmp_dir}/stations", f"{tmp_dir}/runs", f"{tmp_dir}/violations")
+    assert result.stations == 5
+    assert spark.read.parquet(f"{tmp_dir}/runs").count() == 4
+    only_failed = pages.where(F.col("feed") == "b")
+    with pytest.raises(ValueError):
+        sync_stations(only_failed, f"{tmp_dir}/stations")
+    assert spark.read.parquet(f"{tmp_dir}/stations").count() == 5
