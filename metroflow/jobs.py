@@ -296,6 +296,11 @@ def line_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.line_daily_traffic(tables.fact(spark, data_dir), _stations(spark, data_dir))
 
 
+def station_hourly_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line, hour slot and station: riders and share of the line's riders in that slot."""
+    return stations.station_hourly_share(tables.fact(spark, data_dir), _stations(spark, data_dir))
+
+
 def transfer_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic of stations served by two or more lines."""
     return stations.transfer_station_traffic(tables.fact(spark, data_dir), _stations(spark, data_dir))
