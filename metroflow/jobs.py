@@ -432,6 +432,11 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_key_report(tables.fact(spark, data_dir))
 
 
+def delivery_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells a resend revised: per resent file, latest vs previous delivery, one row per changed cell."""
+    return quality.delivery_revision_diff(tables.fact(spark, data_dir))
+
+
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery of each monthly file: rows, data month, days late, resend flag."""
     return quality.late_delivery_report(tables.fact(spark, data_dir))

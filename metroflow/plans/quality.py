@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metroflow.functions.dates import utc_date
@@ -31,6 +31,40 @@ def late_delivery_report(fact: DataFrame) -> DataFrame:
     )
 
 
+def delivery_revision_diff(fact: DataFrame) -> DataFrame:
+    """Cells a resend revised: for each file delivered more than once, latest vs previous delivery.
+
+    Per key present in both deliveries (first row per key within each
+    delivery), one row per hour slot whose value differs (NULL-safe), with
+    the previous and the latest value.
+    """
+    from metroflow.operators.dedupe import first_row_order
+    from metroflow.schema import KEY, SLOT_HOURS, SLOTS
+
+    deliveries = fact.select("source_file", "loaded_at").distinct()
+    order = Window.partitionBy("source_file").orderBy(F.desc("loaded_at"))
+    last_two = deliveries.withColumn("age", F.row_number().over(order)).where(F.col("age") <= 2)
+    resent = last_two.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == 2)
+    picked = last_two.join(resent.select("source_file"), "source_file")
+    rows = fact.join(picked, ["source_file", "loaded_at"])
+    first = rows.groupBy("source_file", "loaded_at", "age", *KEY).agg(F.min(first_row_order()).alias("f"))
+    new = first.where(F.col("age") == 1).select(
+        "source_file", *KEY, F.col("loaded_at").alias("latest_loaded_at"),
+        *[F.col(f"f.{s}.v").alias(f"n_{s}") for s in SLOTS])
+    old = first.where(F.col("age") == 2).select(
+        F.col("source_file").alias("o_file"), *[F.col(k).alias(f"o_{k}") for k in KEY],
+        F.col("loaded_at").alias("previous_loaded_at"), *[F.col(f"f.{s}.v").alias(f"o_{s}") for s in SLOTS])
+    cond = (F.col("source_file") == F.col("o_file")) & F.col("service_date").eqNullSafe(F.col("o_service_date"))
+    for k in KEY[1:]:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"o_{k}"))
+    both = new.join(old, cond)
+    cells = F.inline(F.array(*[
+        F.struct(F.lit(h).alias("slot"), F.col(f"o_{s}").alias("old_riders"), F.col(f"n_{s}").alias("new_riders"))
+        for h, s in zip(SLOT_HOURS, SLOTS)]))
+    return both.select("source_file", "previous_loaded_at", "latest_loaded_at", *KEY, cells).where(
+        ~F.col("old_riders").eqNullSafe(F.col("new_riders")))
+
+
 def resent_file_groups(lines: DataFrame) -> DataFrame:
     """Files whose whole content equals another file's: group representative, size, first arrival.
 
