@@ -20,6 +20,7 @@ from metroflow.functions.text import LOOKUP_COLLATION, collated
 from metroflow.operators.dedupe import _cells_sum, first_row_order
 from metroflow.plans.common import broadcast_if_small
 from metroflow.schema import AM_SLOTS, PM_SLOTS, SLOTS
+from metroflow.session import checkpoint_root
 
 _TEXT = ["station_id", "station_name", "direction"]
 _COLLATED = [f"c_{c}" for c in _TEXT]
@@ -61,6 +62,15 @@ def _first_row_totals(mapped: DataFrame) -> DataFrame:
     return first.select("service_date", *_REP, am.alias("am"), pm.alias("pm"), (am + pm).alias("all_day"))
 
 
+def _materialized(small: DataFrame) -> DataFrame:
+    """Checkpoint a small dictionary used several times, so the fact is scanned for it once.
+
+    The copy goes to the session's shared checkpoint folder.
+    """
+    checkpoint_root(small.sparkSession)
+    return small.checkpoint(eager=True)
+
+
 def prepared_requests(requests: DataFrame) -> DataFrame:
     """Requests with parsed date, collated text (``c_*``) and upper-case period."""
     return requests.select(
@@ -73,7 +83,7 @@ def prepared_requests(requests: DataFrame) -> DataFrame:
 
 def lookup_period_total(requests: DataFrame, fact: DataFrame) -> DataFrame:
     """One row per request: the AM, PM or all-day total of the first matching fact row, or NULL."""
-    classes = text_classes(fact)
+    classes = _materialized(text_classes(fact))
     class_reps = classes.select(*_COLLATED, *_REP).distinct()
     req = prepared_requests(requests).join(class_reps, _COLLATED, "left")
     # Only (date, class) pairs some request asks for are reduced; the rest of
@@ -104,7 +114,7 @@ def register_period_total(spark: SparkSession, fact: DataFrame, view: str = "met
     period; Spark decorrelates calls into a join, so a whole batch of calls
     costs one join rather than one lookup per row.
     """
-    totals = keyed_totals(fact)
+    totals = keyed_totals(fact, _materialized(text_classes(fact)))
     stacked = totals.select(
         "service_date",
         *[collated(r).alias(c) for r, c in zip(_REP, _TEXT)],
