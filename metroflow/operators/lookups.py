@@ -19,7 +19,7 @@ from metroflow.functions.dates import parse_request_date
 from metroflow.functions.text import LOOKUP_COLLATION, collated
 from metroflow.operators.dedupe import _cells_sum, first_row_order
 from metroflow.plans.common import broadcast_if_small
-from metroflow.schema import AM_SLOTS, PM_SLOTS, SLOTS
+from metroflow.schema import AM_SLOTS, PM_SLOTS
 from metroflow.session import checkpoint_root
 
 _TEXT = ["station_id", "station_name", "direction"]
