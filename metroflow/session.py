@@ -38,3 +38,26 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def configure_for_scale(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
+    """Size shuffles and scans for an input of ``input_bytes`` and let AQE refine at run time.
+
+    Sets the shuffle partition count to about one partition per
+    ``partition_bytes`` of input (never fewer than the cluster's cores), the
+    same target for scan splits and AQE's advisory size, and turns on AQE's
+    partition coalescing and skew-join splitting, so a key holding a large
+    share of the rows is split across tasks.  Returns the settings applied.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(max(cores, -(-input_bytes // partition_bytes))),
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    return settings

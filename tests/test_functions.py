@@ -120,3 +120,18 @@ def test_split_csv_line(spark):
         ['"unclosed', "field"],
         ["a", "qtail", "b"],
     ]
+
+
+def test_configure_for_scale_sizes_shuffles(spark):
+    from metroflow.session import configure_for_scale
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        got = configure_for_scale(spark, 100 * 1024**4)
+        assert int(got["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        small = configure_for_scale(spark, 10)
+        assert int(small["spark.sql.shuffle.partitions"]) == spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(128 * 1024 * 1024))
