@@ -103,44 +103,66 @@ def lookup_period_total(requests: DataFrame, fact: DataFrame) -> DataFrame:
 
 
 PERIOD_TOTAL_FUNCTION = "period_total"
+_KEY_SEPARATOR = "\u0001"
 
 
-def register_period_total(spark: SparkSession, fact: DataFrame, view: str = "metro_period_totals",
-                          function: str = PERIOD_TOTAL_FUNCTION) -> str:
+def register_period_total(spark: SparkSession, fact: DataFrame, function: str = PERIOD_TOTAL_FUNCTION) -> str:
     """Register ``period_total(date, code, name, direction, period)`` as a SQL function.
 
-    It returns the same total as ``lookup_period_total``.  The function is
-    a SQL scalar subquery over a view holding one row per collated key and
-    period; Spark decorrelates calls into a join, so a whole batch of calls
-    costs one join rather than one lookup per row.
+    It returns the same total as ``lookup_period_total``.  Three SQL
+    functions over two views do the work: ``<function>_station_class`` finds
+    the collation class of (code, name, direction) in the small view of
+    distinct spellings (the only place text is collated), and
+    ``<function>_by_class`` reads the total of (date, class, period) from the
+    view of first-row totals, keyed by plain strings.  Spark decorrelates
+    the calls into joins, so a whole batch of calls costs two joins rather
+    than one lookup per row.
     """
-    totals = keyed_totals(fact, _materialized(text_classes(fact)))
-    stacked = totals.select(
+    classes = _materialized(text_classes(fact))
+    rep_key = F.concat_ws(_KEY_SEPARATOR, *_REP)
+    classes_view, totals_view = f"{function}_classes", f"{function}_totals"
+    classes.select(*_COLLATED, rep_key.alias("rep_key")).distinct().createOrReplaceTempView(classes_view)
+    keyed_totals(fact, classes).select(
         "service_date",
-        *[collated(r).alias(c) for r, c in zip(_REP, _TEXT)],
+        rep_key.alias("rep_key"),
         F.inline(F.array(
             F.struct(F.lit("AM").alias("period"), F.col("am").alias("total")),
             F.struct(F.lit("PM").alias("period"), F.col("pm").alias("total")),
             F.struct(F.lit("ALL").alias("period"), F.col("all_day").alias("total")),
         )),
+    ).createOrReplaceTempView(totals_view)
+    c = LOOKUP_COLLATION
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {function}_station_class(i STRING, n STRING, r STRING)
+        RETURNS STRING
+        RETURN (
+            SELECT min(k.rep_key) FROM {classes_view} k
+            WHERE k.c_station_id = collate(i, '{c}') AND k.c_station_name = collate(n, '{c}')
+              AND k.c_direction = collate(r, '{c}')
+        )
+        """
     )
-    stacked.createOrReplaceTempView(view)
     spark.sql(
         f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {function}(
-            d STRING, i STRING, n STRING, r STRING, p STRING)
+        CREATE OR REPLACE TEMPORARY FUNCTION {function}_by_class(d STRING, k STRING, p STRING)
         RETURNS BIGINT
         RETURN (
-            SELECT max(t.total) FROM {view} t
+            SELECT max(t.total) FROM {totals_view} t
             WHERE t.service_date = CASE WHEN d RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?$'
                                         THEN try_to_date(substring(d, 1, 10), 'yyyy-MM-dd') END
-              AND t.station_id = collate(i, '{LOOKUP_COLLATION}')
-              AND t.station_name = collate(n, '{LOOKUP_COLLATION}')
-              AND t.direction = collate(r, '{LOOKUP_COLLATION}')
+              AND t.rep_key = k
               AND t.period = CASE WHEN upper(p) IN ('AM', 'PM') THEN upper(p) ELSE 'ALL' END
         )
         """
     )
+    spark.sql(
+        f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {function}(d STRING, i STRING, n STRING, r STRING, p STRING)
+        RETURNS BIGINT
+        RETURN {function}_by_class(d, {function}_station_class(i, n, r), p)
+        """
+    )
     return function
 
 
