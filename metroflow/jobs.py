@@ -248,8 +248,14 @@ def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def paged_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flattened station rows of the landed feed pages, each run stopped at its first rowless page."""
-    rows = station_feed.feed_rows(tables.station_pages(spark, data_dir))
+    """Flattened station rows of the landed feed pages, each run stopped at its first rowless page.
+
+    Why each run ended (end page, error page, unparseable body, cap) is
+    written beside it as the feed run report.
+    """
+    pages = tables.station_pages(spark, data_dir)
+    pipelines.publish_table(station_feed.run_report(pages), fresh_dir(spark, "feed_runs"), require_rows=False)
+    rows = station_feed.feed_rows(pages)
     return rows.select("feed", "run_date", "page_id", "pos", "STATION_CD", "STATION_NM", "LINE_NUM", "FR_CODE")
 
 
