@@ -18,6 +18,8 @@ FACT_JOBS = [
     "row_counts", "load_report", "header_slot_map", "csv_scan", "paged_json_scan", "station_key_violations",
     "station_feed_changes", "station_history", "late_delivery_report", "resent_file_groups",
     "approx_distinct_station_days", "approx_traffic_quantiles", "anomalous_station_days", "ridership_forecast",
+    "station_hourly_share", "delivery_revision_diff", "daily_station_traffic", "station_hourly_profiles",
+    "boarding_preview", "feed_run_report", "approx_top_stations",
 ]
 
 
