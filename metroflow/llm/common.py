@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metroflow.session import fresh_dir
 
+SPACE = re.compile(rb"[ \t-\r]")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -38,3 +42,20 @@ def document_key() -> list[Column]:
     operator decides for one of them holds for the other.
     """
     return [F.col("doc_id"), F.xxhash64(text_or_empty(), F.col("text").isNull()).alias("text_hash")]
+
+
+def word_blocks(data: bytes, overlap: int, size: int = 16 << 20) -> Iterator[tuple[int, list[bytes]]]:
+    """The white-space separated words of a text in blocks, so a very long text never becomes one list.
+
+    Yields the index of each block's first word and its words; a block repeats
+    the last ``overlap`` words of the one before, so no short run of words is
+    lost at a border.
+    """
+    first, at, carried = 0, 0, []
+    while at < len(data) or not at:
+        border = SPACE.search(data, at + size) if len(data) - at > size else None
+        end = border.start() if border else len(data)
+        words = carried + data[at:end].split()
+        yield first, words
+        carried = words[-overlap:]
+        first, at = first + len(words) - len(carried), end + 1
