@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from metroflow.llm.common import ascii_lower, staged, text_or_empty
 from metroflow.session import fresh_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # one store per partition: reserve no disk ahead
+}
 
 
 def sha256_digest(text: Column) -> Column:
@@ -39,8 +41,9 @@ def update_state(spark: SparkSession, path: str, state_path: str, digest=sha256_
         source = source.option("maxFilesPerTrigger", files_per_batch)
     # As a pattern, the path may name a single file as well as a folder of files.
     arrived = _located(source.parquet(f"{path[:-1]}[{path[-1]}]"), digest).drop("text")
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         (
             arrived.groupBy("digest")
@@ -53,7 +56,8 @@ def update_state(spark: SparkSession, path: str, state_path: str, digest=sha256_
             .awaitTermination()
         )
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
@@ -75,8 +79,11 @@ def mark_duplicates(spark: SparkSession, path: str, state_path: str | None = Non
     state_path = state_path or fresh_dir(spark, "exact-dedup-state")
     update_state(spark, path, state_path, digest, files_per_batch)
     rows = _located(spark.read.parquet(path), digest)
-    seen = rows.join(read_state(spark, state_path).hint("shuffle_hash"), "digest")
     alone = F.col("copies") == 1
+    seen = staged(
+        rows.join(read_state(spark, state_path).hint("shuffle_hash"), "digest").withColumn("text", F.when(~alone, F.col("text"))),
+        "exact-dedup-seen",
+    )
     stays = F.col("place") == F.col("kept")
     hits = seen.where(~alone & ~stays)
     stored = seen.where(~alone & stays).select(F.col("kept").alias("at"), F.col("text").alias("stored_text"))
