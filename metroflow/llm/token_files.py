@@ -78,7 +78,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
     ordered = (
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
         .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+        .sortWithinPartitions("doc_id", "text")
     )
     types = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
     ordered.mapInArrow(encode, types).write.options(**LAYOUT).parquet(path)

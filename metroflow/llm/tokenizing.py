@@ -10,15 +10,18 @@ from __future__ import annotations
 
 import os
 import re
+import string
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
-import numpy as np
 from tokenizers import Tokenizer
 
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
-UNEVEN_SPACES = re.compile(r"\s\s|^\s|\s\Z|\0")
+AS_WRITTEN = "\0"  # begins the keys of strings that have no space before them
+OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
+UNEVEN = ["  ", " \n", "\n ", AS_WRITTEN, *OTHER_SPACES]
 SLICE = 1 << 20  # characters of a very long text handled at a time
 
 
@@ -27,11 +30,25 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-def words(text: str) -> list[str]:
-    """Cut before every single space that stands between two other characters."""
-    if UNEVEN_SPACES.search(text):
-        return WORD_START.split(text)
-    return text.replace(" ", "\0 ").split("\0")
+def word_keys(text: str) -> list[str]:
+    """Cut a text before every single space between two other characters.
+
+    A word that had such a space is its own key; everything else is kept as
+    written, after a mark.
+    """
+    if text[:1] == " " or text[-1:] == " " or any(space in text for space in UNEVEN):
+        parts = WORD_START.split(text)
+        spaced = [part[:1] == " " and not part[1:2].isspace() and part[1:2] not in ("", AS_WRITTEN) for part in parts]
+        return [part[1:] if after else AS_WRITTEN + part for part, after in zip(parts, spaced)]
+    keys = text.split(" ")
+    keys[0] = AS_WRITTEN + keys[0]
+    return keys
+
+
+def stem_and_marks(key: str) -> tuple[str, ...]:
+    """A word and the marks that end it, which the vocabularies encode apart from letters and digits."""
+    stem = key.rstrip(string.punctuation)
+    return (stem, AS_WRITTEN + key[len(stem) :]) if stem != key and stem[-1:].isalnum() else (key,)
 
 
 def slices(text: str) -> Iterator[str]:
@@ -43,9 +60,9 @@ def slices(text: str) -> Iterator[str]:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering at most ``remember`` words."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remember`` words."""
 
-    def __init__(self, definition: str, remember: int = 500_000):
+    def __init__(self, definition: str, remember: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
@@ -56,16 +73,24 @@ class WordEncoder:
         return b"".join([self._encode(part) for part in slices(text)])
 
     def _encode(self, text: str) -> bytes:
-        found = list(map(self.known.get, parts := words(text)))
+        keys = word_keys(text)
+        found = list(map(self.known.get, keys))
         if None in found:
-            new = list({part for part, ids in zip(parts, found) if ids is None})
-            coded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            learned = {part: np.array(code.ids, dtype="<u4").tobytes() for part, code in zip(new, coded)}
-            found = [learned[part] if ids is None else ids for part, ids in zip(parts, found)]
+            learned = self._learn({key for key, ids in zip(keys, found) if ids is None})
+            found = [learned[key] if ids is None else ids for key, ids in zip(keys, found)]
             if len(self.known) < self.remember:
                 self.known.update(learned)
         return b"".join(found)
 
+    def _learn(self, keys: set[str]) -> dict[str, bytes]:
+        parts = {key: stem_and_marks(key) for key in keys}
+        new = [part for part in {p for each in parts.values() for p in each} if part not in self.known]
+        written = [part[1:] if part[:1] == AS_WRITTEN else f" {part}" for part in new]
+        coded = self.tokenizer.encode_batch_fast(written, add_special_tokens=False)
+        ids = {part: array("I", code.ids).tobytes() for part, code in zip(new, coded)}
+        whole = {key: b"".join([ids.get(p) or self.known.get(p, b"") for p in each]) for key, each in parts.items()}
+        return ids | whole
+
 
 @lru_cache(maxsize=2)
 def word_encoder(definition: str) -> WordEncoder:
