@@ -98,10 +98,10 @@ def _covered(ranges: Column) -> Column:
     return F.aggregate(F.array_sort(ranges), begin, step, lambda seen: seen["words"])
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Add ``contamination`` to every row of ``docs``: the benchmark passages its text holds.
+def find_contamination(docs: DataFrame, benchmark: DataFrame, name: str = "contamination") -> DataFrame:
+    """Add or replace column ``name`` in every row of ``docs``: the benchmark passages its text holds.
 
-    The struct has ``n_words``, ``n_hit`` (words inside a window of 13 words
+    This struct has ``n_words``, ``n_hit`` (words inside a window of 13 words
     that some item has too; an item with fewer words is one window),
     ``ranges`` of hit words (start, end exclusive), the ``items`` found and
     ``contaminated``: a twentieth of the words or more are hit.  A benchmark of
@@ -128,12 +128,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.array_sort(F.array_distinct(both("items"))).alias("items"),
         ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"),
     )
-    return scanned.withColumn("contamination", result).drop(*names)
+    return scanned.withColumn(name, result).drop(*names)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Only the documents that are not contaminated, with their own columns."""
-    return find_contamination(docs, benchmark).where(~F.col("contamination.contaminated")).select(*docs.columns)
+    return find_contamination(docs, benchmark, "_found").where(~F.col("_found.contaminated")).select(*docs.columns)
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -143,9 +143,9 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([_without(text, spans) for text, spans in zip(texts, ranges)], dtype=object)
 
-    found = find_contamination(docs, benchmark)
-    hit = F.col("contamination.n_hit") > 0
-    shorter = cut(F.when(hit, F.col("text")), F.when(hit, F.to_json("contamination.ranges")))
+    found = find_contamination(docs, benchmark, "_found")
+    hit = F.col("_found.n_hit") > 0
+    shorter = cut(F.when(hit, F.col("text")), F.when(hit, F.to_json("_found.ranges")))
     return found.withColumn("text", F.when(hit, shorter).otherwise(F.col("text"))).select(*docs.columns)
 
 

@@ -80,8 +80,8 @@ def ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
     task sees all suffixes, nor all of those that share a rank.
     """
     repeated = suffixes.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    order = staged(repeated.orderBy(*by).withColumn("rank", F.monotonically_increasing_id()), "suffix-ranks")
-    return staged(suffixes.join(order, by).select("doc", "line", "rank", "passages"), "ranked-suffixes")
+    order = staged(repeated.orderBy(*by).withColumn("place", F.monotonically_increasing_id()), "suffix-ranks")
+    return staged(suffixes.join(order, by).select("doc", "line", F.col("place").alias("rank"), "passages"), "ranked-suffixes")
 
 
 def later_copies(suffixes: DataFrame, size: int) -> DataFrame:

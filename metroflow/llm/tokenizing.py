@@ -62,7 +62,7 @@ def slices(text: str) -> Iterator[str]:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remember`` words."""
 
-    def __init__(self, definition: str, remember: int = 600_000):
+    def __init__(self, definition: str, remember: int = 750_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
