@@ -18,7 +18,6 @@ from metroflow.functions.dates import parse_service_date, weekday_of
 from metroflow.functions.text import canonical_direction, empty_to_null, trim_text
 from metroflow.operators.headers import file_layouts
 from metroflow.schema import FACT_COLUMNS, HEADER_DATE, SLOTS
-from metroflow.sources.tables import spread
 from metroflow.sources.raw_csv import is_clean_output, is_csv_file, split_csv_line
 
 INGEST_COLUMNS: list[str] = [*FACT_COLUMNS, "source_file", "year"]
@@ -46,7 +45,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFr
     """
     if layouts is None:
         layouts = readable_layouts(lines)
-    data = spread(lines.where(F.col("line_no") > 1).select("source_file", "line_no", "line"))
+    data = lines.where(F.col("line_no") > 1).select("source_file", "line_no", "line")
     # The layout table has one row per file; Spark broadcasts it when it is
     # small and shuffles otherwise (AQE splits a file holding many lines).
     joined = data.join(layouts.drop("dropped_columns"), "source_file").withColumn("fields", split_csv_line("line"))
@@ -71,7 +70,7 @@ def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFr
             cells,
             lambda c: F.struct(
                 c["absent"].alias("absent"),
-                (c["raw"].isNull() | (trim_text(c["raw"]) == "")).alias("empty"),
+                (c["raw"].isNull() | (F.replace(trim_text(c["raw"]), F.lit(","), F.lit("")) == "")).alias("empty"),
                 parse_count(c["raw"]).alias("num"),
             ),
         ).alias("cells"),

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from metroflow.functions.dates import parse_request_date
 from metroflow.functions.text import LOOKUP_COLLATION, collated
 from metroflow.operators.dedupe import _cells_sum, first_row_order
-from metroflow.plans.common import broadcast_if_small
 from metroflow.schema import AM_SLOTS, PM_SLOTS
 from metroflow.session import checkpoint_root
 
@@ -51,7 +50,7 @@ def keyed_totals(fact: DataFrame, classes: DataFrame | None = None) -> DataFrame
     Columns: service_date, rep_station_id, rep_station_name, rep_direction, am, pm, all_day.
     """
     classes = text_classes(fact) if classes is None else classes
-    mapping = broadcast_if_small(classes.select(*_TEXT, *_REP))
+    mapping = classes.select(*_TEXT, *_REP)
     return _first_row_totals(fact.where(F.col("service_date").isNotNull()).join(mapping, _TEXT))
 
 
@@ -90,7 +89,7 @@ def lookup_period_total(requests: DataFrame, fact: DataFrame) -> DataFrame:
     # the fact is filtered out before the aggregation's shuffle.
     wanted = req.where(F.col("service_date").isNotNull() & F.col(_REP[0]).isNotNull()) \
         .select("service_date", *_REP).distinct()
-    mapping = broadcast_if_small(classes.select(*_TEXT, *_REP))
+    mapping = classes.select(*_TEXT, *_REP)
     candidates = fact.join(mapping, _TEXT).join(wanted, ["service_date", *_REP], "left_semi")
     totals = _first_row_totals(candidates)
     joined = req.join(totals, ["service_date", *_REP], "left")

@@ -9,9 +9,6 @@ from metroflow.functions.counts import slot_sum
 from metroflow.functions.text import station_key
 from metroflow.schema import BOARDING, DIRECTIONS, SLOT_HOURS, SLOTS, WEEKDAY_NAMES
 
-# Largest dimension table the plans broadcast without a shuffle.
-BROADCAST_ROW_LIMIT = 200_000
-
 
 def total() -> Column:
     """A row's riders: sum of its non-NULL h05..h24 as bigint (negative corrections count)."""
@@ -61,9 +58,3 @@ def slot_rows(*value_prefixes: str) -> Column:
 def weekday_dimension(spark: SparkSession) -> DataFrame:
     """The 7 weekdays: code 0 (Monday) .. 6 (Sunday) and Korean name."""
     return spark.createDataFrame(WEEKDAY_NAMES, "weekday int, weekday_name string")
-
-
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``limit`` rows; otherwise leave the join to shuffle."""
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df

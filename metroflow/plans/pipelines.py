@@ -33,16 +33,14 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
     both writes and, with ``report_path``, the per-file load report (skipped
     files and why, dropped columns, counts).  The fact is written to a staging copy, checked against
     the counts of the parse (and must not be empty), and only then moved to
-    ``fact_path``; an earlier table there is moved aside, not deleted.
+    ``fact_path``; an earlier table there is moved aside, not deleted.  A batch
+    without loadable rows leaves its quarantine and report, but not the fact, changed.
     """
     spark = lines.sparkSession
     classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
         loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
-        if loaded == 0:
-            raise ValueError("the batch has no loadable rows; stored data is left as it is")
-
         def write(path: str) -> None:
             accepted_rows(classified).write.mode("errorifexists").partitionBy("year").parquet(path)
 
@@ -51,7 +49,6 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
             if written != loaded or written == 0:
                 raise ValueError(f"staged fact has {written} rows, expected {loaded} (> 0)")
 
-        replace_validated(spark, write, fact_path, validate)
         replace_validated(
             spark,
             lambda path: rejected_rows(classified).write.mode("errorifexists").parquet(path),
@@ -65,6 +62,9 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
                 report_path,
                 lambda path: None,
             )
+        if loaded == 0:
+            raise ValueError("the batch has no loadable rows; stored data is left as it is")
+        replace_validated(spark, write, fact_path, validate)
     finally:
         classified.unpersist()
     return IngestResult(fact_path, quarantine_path, report_path, loaded + rejected + headers, loaded, rejected,

@@ -56,9 +56,9 @@ def avg_rounded(fact: DataFrame, column: str = "h08", digits: int = 2) -> DataFr
 
 
 def avg_null_as_zero(fact: DataFrame, column: str = "h08") -> DataFrame:
-    """Sum of ``column`` over the number of all rows: NULL cells count as zero."""
+    """Sum of ``column`` over the number of all rows: NULL cells count as zero; NULL for an empty table."""
     return fact.agg(
-        (F.coalesce(F.sum(F.col(column).cast("double")), F.lit(0.0)) / F.count(F.lit(1))).alias(f"avg_{column}"),
+        F.try_divide(F.coalesce(F.sum(F.col(column).cast("double")), F.lit(0.0)), F.count(F.lit(1))).alias(f"avg_{column}"),
         F.count(F.lit(1)).alias("n"),
     )
 

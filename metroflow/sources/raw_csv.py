@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 # either a quoted run with doubled quotes inside, plus anything up to the next
 # comma, or a plain run up to the next comma.
 _FIELD = r', *("(?:[^"]++|"")*+"[^,]*|[^,]*)'
+_LINE_START = "\x01"
 _QUOTED = r'(?s)^"((?:[^"]++|"")*+)"(.*)$'
 
 
@@ -49,7 +50,9 @@ def split_csv_line(line: Column | str) -> Column:
     is the empty string.
     """
     c = F.col(line) if isinstance(line, str) else line
-    raw = F.regexp_extract_all(F.concat(F.lit(","), c), F.lit(_FIELD), 1)
+    # Spaces that begin the line follow no comma: a mark keeps them and is taken off below.
+    kept = F.when(c.startswith(" "), F.lit(_LINE_START)).otherwise("")
+    raw = F.regexp_extract_all(F.concat(F.lit(","), kept, c), F.lit(_FIELD), 1)
     return F.transform(
         raw,
         lambda f: F.when(
@@ -58,7 +61,7 @@ def split_csv_line(line: Column | str) -> Column:
                 F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), '""', '"'),
                 F.regexp_extract(f, _QUOTED, 2),
             ),
-        ).otherwise(f),
+        ).otherwise(F.ltrim(f, F.lit(_LINE_START))),
     )
 
 

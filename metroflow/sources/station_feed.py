@@ -43,14 +43,12 @@ def _with_first_stop(p: DataFrame) -> DataFrame:
     return p.join(stops, ["feed", "run_date"])
 
 
-def kept_pages(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Pages of every run that come before its first rowless page (and within ``max_rows`` if given)."""
+def kept_pages(pages: DataFrame) -> DataFrame:
+    """Pages of every run that come before its first rowless page."""
     p = parsed_pages(pages)
     kept = _with_first_stop(p).where(
         F.col("first_stop").isNull() | (F.col("fetched_at") < F.col("first_stop"))
     )
-    if max_rows is not None:
-        kept = kept.where(F.col("start_index") <= max_rows)
     return kept.drop("first_stop")
 
 
@@ -68,9 +66,9 @@ def flatten_rows(pages: DataFrame) -> DataFrame:
     )
 
 
-def feed_rows(pages: DataFrame, max_rows: int | None = None) -> DataFrame:
+def feed_rows(pages: DataFrame) -> DataFrame:
     """All station rows of all runs, as the feed delivered them."""
-    return flatten_rows(kept_pages(pages, max_rows))
+    return flatten_rows(kept_pages(pages))
 
 
 def run_report(pages: DataFrame, max_rows: int | None = None) -> DataFrame:

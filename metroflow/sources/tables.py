@@ -32,16 +32,3 @@ def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_terms")
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give CPU-heavy row work at least one partition per core.
-
-    A small input stored as one Parquet row group is scanned by a single
-    task; parsing it there would use one core.  Such an input is spread
-    round-robin over ``min_partitions`` (default: the cluster's default
-    parallelism).  Large inputs already have many splits and are returned
-    unchanged, so no shuffle is added where the data is big.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -1,7 +1,9 @@
 """Incremental ingest: newly landed raw files flow into the year-partitioned fact, each exactly once.
 
 The landing folder holds raw lines as Parquet files (one row per text line,
-``metro_raw_lines`` layout), every landed file holding whole raw files.
+``metro_raw_lines`` layout).  A raw file may be spread over any number of
+landed files: headers are remembered, and lines that arrive before their
+file's header wait, stored beside the checkpoint, until it comes.
 Spark's file source remembers in the checkpoint which landed files were
 processed; each micro-batch is cleaned with exactly the batch ingest's
 rules.  Writes are idempotent per micro-batch: rows go to partitions
@@ -14,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructField, StructType
 
-from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, rejected_rows
+from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, readable_layouts, rejected_rows
 from metroflow.schema import RAW_LINES_SCHEMA
 
 
@@ -28,6 +31,20 @@ def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
     )
 
 
+def _memory_paths(checkpoint_dir: str) -> tuple[str, str]:
+    return f"{checkpoint_dir}-headers", f"{checkpoint_dir}-waiting"
+
+
+def _read_memory(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(StructType([*RAW_LINES_SCHEMA.fields, StructField("ingest_batch", LongType())])).parquet(path)
+
+
+def lines_without_header(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Landed lines still waiting for the header of their file."""
+    headers, waiting = (_read_memory(spark, path) for path in _memory_paths(checkpoint_dir))
+    return waiting.join(headers, "source_file", "left_anti").drop("ingest_batch")
+
+
 def start_incremental_ingest(
     spark: SparkSession,
     landing_dir: str,
@@ -44,8 +61,21 @@ def start_incremental_ingest(
         .parquet(landing_dir)
     )
 
+    headers_path, waiting_path = _memory_paths(checkpoint_dir)
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).withColumn("ingest_batch", F.lit(batch_id))
+        arrived = batch.withColumn("ingest_batch", F.lit(batch_id))
+        _write_batch(arrived.where("line_no = 1"), headers_path, ["ingest_batch"])
+        headers = _read_memory(spark, headers_path).where(F.col("ingest_batch") <= batch_id)
+        known = headers.groupBy("source_file").agg(F.min("ingest_batch").alias("header_batch"))
+        _write_batch(arrived.join(known, "source_file", "left_anti"), waiting_path, ["ingest_batch"])
+        released = (
+            _read_memory(spark, waiting_path)
+            .where(F.col("ingest_batch") < batch_id)
+            .join(known.where(F.col("header_batch") == batch_id), "source_file", "left_semi")
+        )
+        lines = batch.join(known, "source_file", "left_semi").select(*batch.columns).unionByName(released.select(*batch.columns))
+        classified = classify_lines(lines, readable_layouts(headers.drop("ingest_batch"))).withColumn("ingest_batch", F.lit(batch_id))
         classified.persist()
         try:
             _write_batch(accepted_rows(classified).withColumn("ingest_batch", F.lit(batch_id)), fact_path,

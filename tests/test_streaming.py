@@ -10,7 +10,7 @@ from metroflow.operators.dedupe import latest_delivery
 from metroflow.operators.ingest import clean_rows
 from metroflow.plans.analytics import daily_station_traffic
 from metroflow.streaming.daily_traffic_stream import read_daily_traffic, run_daily_traffic_stream
-from metroflow.streaming.ingest_stream import read_streamed_fact, run_incremental_ingest
+from metroflow.streaming.ingest_stream import lines_without_header, read_streamed_fact, run_incremental_ingest
 from tests.support import same_multiset
 from tests.test_ingest import BATCH
 from tests.test_headers import lines_df
@@ -40,6 +40,26 @@ def test_incremental_ingest_resumes_and_loads_each_file_once(spark, tmp_dir):
     assert spark.read.parquet(quarantine).count() == 2
 
 
+def test_incremental_ingest_of_files_split_over_landings(spark, tmp_dir):
+    """Lines that land before their header wait for it; those that never get one are reported."""
+    lines = lines_df(spark, BATCH)
+    orphan = sorted(BATCH)[0]
+    landing, fact, quarantine, ckpt = (f"{tmp_dir}/{n}" for n in ("landing", "fact", "quarantine", "ckpt"))
+    header = F.col("line_no") == 1
+    land(lines.where(~header & (F.col("line_no") % 2 == 0)), landing)
+    run_incremental_ingest(spark, landing, fact, quarantine, ckpt)
+    land(lines.where(header & (F.col("source_file") != orphan)), landing)
+    land(lines.where(~header & (F.col("line_no") % 2 == 1)), landing)
+    run_incremental_ingest(spark, landing, fact, quarantine, ckpt)
+    late = lines_without_header(spark, ckpt).select("source_file", "line_no").collect()
+    assert sorted(map(tuple, late)) == [(orphan, n) for n in range(2, len(BATCH[orphan]) + 1)]
+    land(lines.where(header & (F.col("source_file") == orphan)), landing)
+    run_incremental_ingest(spark, landing, fact, quarantine, ckpt)
+    ok, why = same_multiset([tuple(x) for x in read_streamed_fact(spark, fact).collect()], [tuple(x) for x in clean_rows(lines).collect()])
+    assert ok, why
+    assert lines_without_header(spark, ckpt).count() == 0
+
+
 def test_daily_traffic_stream_applies_resends_and_late_rows(spark, tmp_dir):
     # Made-up deliveries for the test: a repeated row, a resend and a late file.
     t = [dt.datetime(2020, 6, 1), dt.datetime(2020, 7, 1), dt.datetime(2022, 1, 1)]
