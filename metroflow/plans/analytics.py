@@ -67,7 +67,11 @@ def top_stations(fact: DataFrame, n: int = 10) -> DataFrame:
     rows are numbered at the end.
     """
     rows = counted_rows(fact, need_date=False)
-    per_station = rows.groupBy(F.col("station_key").alias("station_id")).agg(
+    # Sums and dates per name aggregate by hash; only that small result is searched for the latest name.
+    names = rows.groupBy("station_key", trim_text("station_name").alias("station_name")).agg(
+        F.sum("total").alias("total"), F.max("service_date").alias("service_date")
+    )
+    per_station = names.groupBy(F.col("station_key").alias("station_id")).agg(
         F.sum("total").alias("traffic"), _latest_name().alias("station_name")
     )
     top = per_station.orderBy(F.desc("traffic"), F.asc("station_id")).limit(n)
