@@ -82,7 +82,10 @@ def top_stations(fact: DataFrame, n: int = 10) -> DataFrame:
 def top_stations_per_year(fact: DataFrame, n: int = 10) -> DataFrame:
     """For each year, the ``n`` busiest stations (ranks 1..n, no shared ranks)."""
     rows = counted_rows(fact)
-    per = rows.groupBy(F.year("service_date").alias("year"), F.col("station_key").alias("station_id")).agg(
+    names = rows.groupBy(
+        F.year("service_date").alias("year"), "station_key", trim_text("station_name").alias("station_name")
+    ).agg(F.sum("total").alias("total"), F.max("service_date").alias("service_date"))
+    per = names.groupBy("year", F.col("station_key").alias("station_id")).agg(
         F.sum("total").alias("traffic"), _latest_name().alias("station_name")
     )
     rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("traffic"), F.asc("station_id")))
