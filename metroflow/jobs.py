@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.operators import dedupe, headers, ingest, lookups, search, stations
-from metroflow.plans import analytics, estimates, models, pipelines, quality, reports
+from metroflow.plans import analytics, cards, estimates, models, pipelines, quality, reports, station_health
 from metroflow.schema import FACT_COLUMNS, SLOTS, STORED_FACT_COLUMNS
-from metroflow.session import fresh_dir
+from metroflow.session import fresh_dir, staged
 from metroflow.sinks import writes
 from metroflow.sources import raw_csv, station_feed, tables
 
@@ -136,10 +136,8 @@ def seasonal_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write daily AM/PM/all-day totals of every station and date, partitioned by year."""
     path = fresh_dir(spark, "daily_totals")
-    daily = reports.daily_totals_all_dates(tables.fact(spark, data_dir)).withColumn("year", F.year("service_date"))
-    # Range-partition by date first, so each writer task covers a narrow date
-    # span and the year partitions get few, large files.
-    pipelines.publish_table(daily.repartitionByRange("service_date", "station_id"), path, ["year"])
+    daily = reports.daily_totals_all_dates(tables.fact(spark, data_dir))
+    pipelines.publish_table(writes.gathered_by_year(daily), path, ["year"])
     return spark.read.parquet(path).drop("year")
 
 
@@ -239,6 +237,19 @@ def reload_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*FACT_COLUMNS, "source_file")
 
 
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of the years in the landed batch: what a reload would replace, lose or add."""
+    return quality.reload_impact(tables.fact(spark, data_dir), ingest.clean_rows(tables.raw_lines(spark, data_dir)))
+
+
+def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add landed files and station pages to a fresh warehouse of the stored fact; return its refreshed daily totals."""
+    warehouse = fresh_dir(spark, "warehouse")
+    writes.write_fact(tables.fact(spark, data_dir).select(*FACT_COLUMNS, "source_file"), f"{warehouse}/fact")
+    path = pipelines.monthly_refresh(tables.raw_lines(spark, data_dir), tables.station_pages(spark, data_dir), warehouse)
+    return spark.read.parquet(path).drop("year")
+
+
 def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files whose whole content equals another file's."""
     return quality.resent_file_groups(tables.raw_lines(spark, data_dir))
@@ -283,6 +294,21 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path).select(*stations.HISTORY_COLUMNS)
 
 
+def repair_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact with missing station codes taken from unambiguous station names; return it."""
+    return staged(station_health.repair_station_codes(tables.fact(spark, data_dir), _stations(spark, data_dir)), "fact_repaired")
+
+
+def station_data_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of days for which a station has no data."""
+    return station_health.station_data_gaps(tables.fact(spark, data_dir))
+
+
+def station_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month in which each station's traffic moved to another level, and both levels."""
+    return station_health.station_level_shifts(tables.fact(spark, data_dir))
+
+
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.sync_stations(tables.station_pages(spark, data_dir))
 
@@ -375,6 +401,11 @@ def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.kpi_summary(tables.fact(spark, data_dir))
 
 
+def dashboard_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the summary cards of every year and line choice and return them."""
+    return staged(cards.dashboard_cards(tables.fact(spark, data_dir), _stations(spark, data_dir)), "dashboard_cards")
+
+
 def kpi_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year percent change of traffic, boardings and alightings."""
     return analytics.kpi_change(tables.fact(spark, data_dir))
@@ -478,6 +509,11 @@ def ridership_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.ridership_forecast(tables.fact(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+    """The forecast for the last days of the fact, made without them, beside their riders and a same-weekday guess."""
+    return models.forecast_backtest(tables.fact(spark, data_dir), horizon)
+
+
 # --- further views ----------------------------------------------------------------------------
 
 
@@ -495,9 +531,3 @@ def daily_station_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station key: the 20 boarding then 20 alighting hour shares the clustering uses."""
     return models.hourly_profiles(tables.fact(spark, data_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "annotations", "dedupe", "headers", "ingest", "lookups", "search",
-    "stations", "analytics", "estimates", "models", "pipelines", "quality", "reports", "FACT_COLUMNS",
-    "SLOTS", "STORED_FACT_COLUMNS", "fresh_dir", "writes", "raw_csv", "station_feed", "tables"}]

@@ -10,7 +10,7 @@ of all rows costs no more than any other.
 from __future__ import annotations
 
 from functools import reduce
-from operator import add
+from operator import add, and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,15 +87,16 @@ def latest_delivery(fact: DataFrame) -> DataFrame:
 
 
 def duplicate_keys(fact: DataFrame) -> DataFrame:
-    """Keys stored more than once: row count, distinct count versions, distinct files."""
-    return (
-        fact.groupBy(*KEY)
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*SLOTS)).alias("versions"),
-            F.count_distinct("source_file").alias("files"),
-        )
-        .where(F.col("rows") > 1)
+    """Keys stored more than once: row count, distinct count versions, distinct files.
+
+    Distinct counts multiply rows, so only the rows of repeated keys reach them.
+    """
+    repeated = fact.groupBy(*KEY).agg(F.count("*").alias("n")).where("n > 1").select(*[F.col(k).alias(f"_{k}") for k in KEY])
+    same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in KEY])
+    return fact.join(repeated, same_key, "left_semi").groupBy(*KEY).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(F.struct(*SLOTS)).alias("versions"),
+        F.count_distinct("source_file").alias("files"),
     )
 
 

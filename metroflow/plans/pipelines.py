@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -9,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, rejected_rows
-from metroflow.sinks.writes import export_clean_csv, replace_validated
+from metroflow.plans.reports import daily_totals_all_dates, seasonal_rows
+from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, replace_validated
+
+
+class NothingLoaded(ValueError):
+    """A raw batch has no loadable rows."""
 
 
 @dataclass
@@ -63,7 +69,7 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
                 lambda path: None,
             )
         if loaded == 0:
-            raise ValueError("the batch has no loadable rows; stored data is left as it is")
+            raise NothingLoaded("the batch has no loadable rows; stored data is left as it is")
         replace_validated(spark, write, fact_path, validate)
     finally:
         classified.unpersist()
@@ -157,3 +163,32 @@ def build_station_history(pages: DataFrame, history_path: str) -> None:
     earlier = per_run.join(latest, ["feed", "run_date"], "left_anti")
     newest = per_run.join(latest, ["feed", "run_date"], "left_semi")
     publish_table(merge_station_run(history_from_runs(earlier), newest), history_path)
+
+
+def monthly_refresh(lines: DataFrame, pages: DataFrame, warehouse: str) -> str:
+    """Take in newly landed files and station pages, then rewrite every derived table of a warehouse folder.
+
+    ``<warehouse>/fact`` holds the year-partitioned fact and gets the accepted
+    rows appended; each run leaves its rejected lines and its report on files in
+    a folder of its own under ``runs``.  ``stations``, ``seasonal`` and
+    ``daily_totals`` (each row with the lines serving its station) are replaced
+    whole.  A batch without loadable rows, or a feed without stations, leaves
+    what is stored.  Taking in the same files again changes no daily total,
+    since repeated rows are not summed.  Returns the path of the daily totals.
+    """
+    from metroflow.operators.stations import sync_stations as station_table
+    from metroflow.operators.stations import with_station_lines
+
+    spark, run = lines.sparkSession, f"{warehouse}/runs/{uuid.uuid4().hex[:12]}"
+    try:
+        ingest_ridership(lines, f"{run}/accepted", f"{run}/quarantine", f"{run}/load_report")
+        append_fact(read_ingested(spark, f"{run}/accepted"), f"{warehouse}/fact")
+    except NothingLoaded:
+        pass  # the run's quarantine and report say why
+    if not station_table(pages).isEmpty():
+        sync_stations(pages, f"{warehouse}/stations", f"{run}/feed_runs", f"{run}/station_key_violations")
+    fact, stations = spark.read.parquet(f"{warehouse}/fact"), spark.read.parquet(f"{warehouse}/stations")
+    publish_table(seasonal_rows(fact), f"{warehouse}/seasonal")
+    totals = with_station_lines(daily_totals_all_dates(fact), stations)
+    publish_table(gathered_by_year(totals), f"{warehouse}/daily_totals", ["year"])
+    return f"{warehouse}/daily_totals"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metroflow.functions.dates import utc_date
 from metroflow.operators.dedupe import duplicate_keys
+from metroflow.plans.common import total
 
 
 def duplicate_key_report(fact: DataFrame) -> DataFrame:
@@ -86,7 +87,9 @@ def resent_file_groups(lines: DataFrame) -> DataFrame:
     members = sig.join(groups.where(F.col("size") >= 2), sig_key).select(
         "source_file", "group_first", "n_lines", "arrived_at")
     # Exact confirmation: every line equals the same-numbered line of the group's first file.
-    rep_lines = lines.select(F.col("source_file").alias("group_first"), "line_no", F.col("line").alias("rep_line"))
+    leaders = members.select("group_first").distinct()
+    rep_lines = lines.select(F.col("source_file").alias("group_first"), "line_no", F.col("line").alias("rep_line")).join(
+        leaders, "group_first", "left_semi")
     member_lines = lines.join(members.select("source_file", "group_first"), "source_file")
     mismatched = (
         member_lines.join(rep_lines, ["group_first", "line_no"], "left")
@@ -100,3 +103,20 @@ def resent_file_groups(lines: DataFrame) -> DataFrame:
     return confirmed.join(stats, "group_first").where(F.col("group_size") >= 2).select(
         "source_file", "group_first", "group_size", "first_arrival"
     )
+
+
+def reload_impact(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """What reloading the batch's years would do to each of their months: ``replaced``, ``lost`` or ``new``.
+
+    Rows and riders of both sides are counted per month, whatever the
+    direction.  Nothing is written.
+    """
+    def monthly(rows: DataFrame, side: str) -> DataFrame:
+        return rows.where("service_date is not null").groupBy(F.trunc("service_date", "month").alias("month")).agg(
+            F.count("*").alias(f"{side}_rows"), F.sum(total()).alias(f"{side}_riders"))
+
+    counts = ["stored_rows", "batch_rows", "stored_riders", "batch_riders"]
+    months = monthly(fact, "stored").join(monthly(batch, "batch"), "month", "full_outer").fillna(0, counts)
+    reloaded = F.sum("batch_rows").over(Window.partitionBy(F.year("month"))) > 0
+    effect = F.when(F.col("batch_rows") == 0, "lost").when(F.col("stored_rows") == 0, "new").otherwise("replaced")
+    return months.withColumn("reloaded", reloaded).where("reloaded").select("month", *counts, effect.alias("effect"))

@@ -1,22 +1,22 @@
 """Live daily traffic per station while fact deliveries stream in.
 
 Deliveries (all rows of one source_file loaded at one time) land as Parquet
-files, each landed file holding whole deliveries, in load order.  A later
+files, a delivery in one or several of them.  A later
 delivery of the same source_file withdraws the earlier ones, and a late
 delivery may change days long past, so the output is maintained, not
 appended:
 
 * state ``deliveries``: (source_file, loaded_at, month) of every delivery;
-* state ``contributions``: per delivery, station key and day, boardings and
-  alightings of its distinct rows, partitioned by month;
+* state ``rows``: the rows of every delivery, partitioned by month;
 * output: per station key and day, the sums over each file's latest
   delivery, partitioned by month.
 
-Each micro-batch records its deliveries and contributions, then recomputes
-only the months touched by the batch's files (old and new deliveries),
-replacing those month partitions.  All writes use dynamic partition
-overwrite keyed by the batch id or month, so re-running a batch after a
-failure leaves the same result.
+Each micro-batch records its deliveries and rows, then recomputes only the
+months touched by the batch's files (old and new deliveries), replacing those
+month partitions.  Rows equal in every column count once, also when they
+arrive in different batches, so repeats are removed when a month is
+recomputed.  All writes use dynamic partition overwrite keyed by the batch id
+or month, so re-running a batch after a failure leaves the same result.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from metroflow.plans.common import by_direction_sums, counted_rows
 from metroflow.schema import STORED_FACT_SCHEMA
@@ -41,32 +42,25 @@ def start_daily_traffic_stream(
     state_dir: str,
     output_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     deliveries_path = f"{state_dir}/deliveries"
-    contributions_path = f"{state_dir}/contributions"
-    stream = spark.readStream.schema(STORED_FACT_SCHEMA).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(landing_dir)
+    rows_path = f"{state_dir}/rows"
+    stream = spark.readStream.schema(STORED_FACT_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    stored_rows = spark.read.schema(StructType([*STORED_FACT_SCHEMA.fields]).add("month", "date").add("ingest_batch", "long"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.distinct().persist()
-        try:
-            deliveries = rows.select(
-                "source_file", "loaded_at", F.trunc("service_date", "month").alias("month")
-            ).distinct().withColumn("ingest_batch", F.lit(batch_id))
-            b, a = by_direction_sums(F.col("total"))
-            contributions = (
-                counted_rows(rows)
-                .groupBy("source_file", "loaded_at", F.col("station_key").alias("station_id"), "service_date")
-                .agg(b.alias("boardings"), a.alias("alightings"))
-                .withColumn("month", F.trunc("service_date", "month"))
-                .withColumn("ingest_batch", F.lit(batch_id))
-            )
-            _overwrite_partitions(deliveries, deliveries_path, ["ingest_batch"])
-            _overwrite_partitions(contributions, contributions_path, ["month", "ingest_batch"])
-        finally:
-            rows.unpersist()
+        arrived = batch.withColumns({"month": F.trunc("service_date", "month"), "ingest_batch": F.lit(batch_id)})
+        _overwrite_partitions(arrived, rows_path, ["month", "ingest_batch"])
+        deliveries = (
+            stored_rows.parquet(rows_path)
+            .where(F.col("ingest_batch") == batch_id)
+            .select("source_file", "loaded_at", "month", "ingest_batch").distinct()
+        )
+        _overwrite_partitions(deliveries, deliveries_path, ["ingest_batch"])
 
         all_deliveries = spark.read.parquet(deliveries_path)
         files = all_deliveries.where(F.col("ingest_batch") == batch_id).select("source_file").distinct()
@@ -79,12 +73,17 @@ def start_daily_traffic_stream(
         if not months:
             return
         latest = all_deliveries.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-        recomputed = (
-            spark.read.parquet(contributions_path)
+        current = (
+            stored_rows.parquet(rows_path)
             .where(F.col("month").isin(months))
             .join(latest, ["source_file", "loaded_at"], "left_semi")
-            .groupBy("month", "station_id", "service_date")
-            .agg(F.sum("boardings").alias("boardings"), F.sum("alightings").alias("alightings"))
+            .drop("ingest_batch").distinct()
+        )
+        boardings, alightings = by_direction_sums(F.col("total"))
+        recomputed = (
+            counted_rows(current)
+            .groupBy("month", F.col("station_key").alias("station_id"), "service_date")
+            .agg(boardings.alias("boardings"), alightings.alias("alightings"))
             .withColumn("traffic", F.col("boardings") + F.col("alightings"))
         )
         recomputed = recomputed.persist()
@@ -99,13 +98,13 @@ def start_daily_traffic_stream(
         finally:
             recomputed.unpersist()
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = stream.parquet(landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_daily_traffic_stream(spark: SparkSession, landing_dir: str, state_dir: str, output_path: str,
-                             checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                             checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """Process all landed deliveries and return; rerun to continue from the checkpoint."""
     start_daily_traffic_stream(spark, landing_dir, state_dir, output_path, checkpoint_dir, files_per_batch) \
         .awaitTermination()

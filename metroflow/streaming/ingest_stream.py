@@ -51,15 +51,13 @@ def start_incremental_ingest(
     fact_path: str,
     quarantine_path: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream; with ``available_now`` it processes what has landed and stops."""
-    stream = (
-        spark.readStream.schema(RAW_LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+    stream = spark.readStream.schema(RAW_LINES_SCHEMA)
+    if files_per_batch:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
 
     headers_path, waiting_path = _memory_paths(checkpoint_dir)
 
@@ -85,13 +83,13 @@ def start_incremental_ingest(
         finally:
             classified.unpersist()
 
-    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = stream.parquet(landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, fact_path: str, quarantine_path: str,
-                           checkpoint_dir: str, files_per_batch: int = 1) -> None:
+                           checkpoint_dir: str, files_per_batch: int | None = None) -> None:
     """Process everything landed so far and return (resumable: rerun after more files land)."""
     q = start_incremental_ingest(spark, landing_dir, fact_path, quarantine_path, checkpoint_dir, files_per_batch)
     q.awaitTermination()

@@ -84,3 +84,12 @@ def test_daily_traffic_stream_applies_resends_and_late_rows(spark, tmp_dir):
     ref = daily_station_traffic(latest_delivery(fact_df(spark, all_rows)))
     want = {(x["station_id"], x["service_date"]): (x["boardings"], x["alightings"], x["traffic"]) for x in ref.collect()}
     assert got == want
+
+
+def test_repeated_rows_of_a_delivery_split_over_batches_count_once(spark, tmp_dir):
+    row = r("500", "A", "승차", [1] * 20)
+    landing, state, out, ckpt = (f"{tmp_dir}/{n}" for n in ("landing", "state", "out", "ckpt"))
+    for rows in ([row], [row, r("500", "A", "하차", [2] * 20)]):
+        land(fact_df(spark, rows), landing)
+        run_daily_traffic_stream(spark, landing, state, out, ckpt)
+    assert [tuple(x)[2:] for x in read_daily_traffic(spark, out).collect()] == [(20, 40, 60)]

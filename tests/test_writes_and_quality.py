@@ -57,7 +57,7 @@ def test_reload_refuses_empty_or_undated_batches(spark, tmp_dir):
 
 def test_clustered_rewrite_keeps_rows_and_prunes_years(spark, tmp_dir, shared_fact):
     path = f"{tmp_dir}/clustered"
-    writes.clustered_rewrite(shared_fact, path, partitions=4)
+    writes.clustered_rewrite(shared_fact, path, rows_per_task=1000)
     back = spark.read.parquet(path)
     ok, why = same_multiset([tuple(x) for x in back.drop("year").collect()],
                             [tuple(x) for x in shared_fact.collect()])
