@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, rejected_rows
 from metroflow.plans.reports import daily_totals_all_dates, seasonal_rows
-from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, replace_validated
+from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, read_clean_csv, replace_validated
 
 
 class NothingLoaded(ValueError):
@@ -108,7 +108,7 @@ def publish_clean_csv(rows: DataFrame, path: str) -> None:
     spark = rows.sparkSession
 
     def validate(staging: str) -> None:
-        spark.read.option("header", True).csv(staging).limit(1).count()
+        read_clean_csv(spark, staging).limit(1).count()
 
     replace_validated(spark, lambda staging: export_clean_csv(rows, staging), path, validate)
 

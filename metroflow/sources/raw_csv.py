@@ -8,7 +8,7 @@ header (see ``metroflow.operators.headers``).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One CSV field after a separating comma (spaces after the comma skipped):
@@ -90,45 +90,31 @@ def landed_files(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_csv_inferred(spark, paths: list[str] | str, encoding: str = "UTF-8") -> DataFrame:
-    """Read CSV files with header and types guessed from the data.
+def read_csv_inferred(spark: SparkSession, folder: str, header: str) -> DataFrame:
+    """Read a folder of CSV lines that share one ``header``, with types guessed from all of them.
 
-    Type inference reads the data an extra time and differs between files,
-    so the ingest never uses it; it serves quick looks at single files.
+    Inference reads the data an extra time and one odd cell turns its column
+    into text, so the ingest never uses it; it serves looks at unknown files.
+    A name that occurs again gets its position appended.
     """
-    return (
-        spark.read.option("header", True)
-        .option("inferSchema", True)
-        .option("encoding", encoding)
-        .option("ignoreLeadingWhiteSpace", True)
-        .option("escape", '"')
-        .csv(paths)
-    )
+    read = spark.read.options(inferSchema=True, ignoreLeadingWhiteSpace=True, escape='"').csv(folder)
+    names = spark.range(1).select(split_csv_line(F.lit(header))).first()[0][: len(read.columns)]
+    unique = [name if name and name not in names[:i] else f"{name}_{i + 1}" for i, name in enumerate(names)]
+    return read.toDF(*unique, *read.columns[len(unique):])
 
 
-def layout_types(spark, files: DataFrame) -> DataFrame:
-    """Inferred column types of every header layout among CSV files.
+def typed_records(spark: SparkSession, layouts: DataFrame) -> DataFrame:
+    """Every line of CSV folders with different headers as a record of typed values.
 
-    ``files`` has one row per file: ``path`` (where the file can be read) and
-    ``header`` (its first line, as ``landed_files`` reports it).  Files are
-    grouped by header and each layout is read as a whole with
-    ``inferSchema``; different layouts are never read together, since CSV
-    columns are matched by position.  Columns: header, files, position,
-    column, inferred_type.
+    ``layouts`` has one row per distinct header: ``header`` and the ``folder``
+    that holds the lines under it.  Columns are matched by position, so each
+    header is read apart.  Returns ``header``, ``types`` (the inferred columns)
+    and ``record`` (JSON, numbers and dates as such, empty cells left out).
     """
-    from pyspark.sql import types as T
-
-    layouts = files.groupBy("header").agg(F.sort_array(F.collect_list("path")).alias("paths")).collect()
-    out = []
-    for row in layouts:
-        schema = read_csv_inferred(spark, list(row["paths"])).schema
-        for i, field in enumerate(schema.fields, start=1):
-            out.append((row["header"], len(row["paths"]), i, field.name, field.dataType.simpleString()))
-    return spark.createDataFrame(
-        out,
-        T.StructType([
-            T.StructField("header", T.StringType()), T.StructField("files", T.IntegerType()),
-            T.StructField("position", T.IntegerType()), T.StructField("column", T.StringType()),
-            T.StructField("inferred_type", T.StringType()),
-        ]),
-    )
+    found = spark.createDataFrame([], "header string, types string, record string")
+    for header, folder in layouts.select("header", "folder").collect():
+        rows = read_csv_inferred(spark, folder, header)
+        types = ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
+        found = found.unionByName(rows.select(
+            F.lit(header).alias("header"), F.lit(types).alias("types"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in rows.columns])).alias("record")))
+    return found

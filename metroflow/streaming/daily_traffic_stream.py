@@ -54,7 +54,7 @@ def start_daily_traffic_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumns({"month": F.trunc("service_date", "month"), "ingest_batch": F.lit(batch_id)})
-        _overwrite_partitions(arrived, rows_path, ["month", "ingest_batch"])
+        _overwrite_partitions(arrived.hint("rebalance", "month"), rows_path, ["month", "ingest_batch"])
         deliveries = (
             stored_rows.parquet(rows_path)
             .where(F.col("ingest_batch") == batch_id)

@@ -9,7 +9,7 @@ from metroflow.operators.stations import with_station_lines
 from metroflow.plans.pipelines import ingest_ridership
 from metroflow.plans.reports import avg_null_as_zero
 from metroflow.sinks import writes
-from metroflow.sources.raw_csv import split_csv_line
+from metroflow.sources.raw_csv import split_csv_line, typed_records
 from tests.test_headers import lines_df
 from tests.test_search_and_dedupe import fact_df, r
 
@@ -53,3 +53,15 @@ def test_failed_replacement_puts_the_old_table_back(spark, tmp_dir):
     with pytest.raises(Exception):
         writes.replace_validated(spark, lambda path: None, target, lambda path: None)
     assert spark.read.parquet(target).count() == 3
+
+
+def test_inferred_types_are_found_per_header(spark, tmp_dir):
+    # Made-up lines under two headers; the second repeats a name and has a cell that is no number.
+    texts = {"날짜,수,수": ['2020-01-01, 5,"1,5"', "2020-01-02,,2"], "수,날짜": ["x,2020-01-01", "7,"]}
+    for i, lines in enumerate(texts.values()):
+        spark.createDataFrame([(line,) for line in lines], "value string").write.text(f"{tmp_dir}/{i}")
+    layouts = spark.createDataFrame([(header, f"{tmp_dir}/{i}") for i, header in enumerate(texts)], "header string, folder string")
+    rows = typed_records(spark, layouts).collect()
+    assert {x["header"]: x["types"] for x in rows} == {"날짜,수,수": "날짜 date, 수 int, 수_3 string", "수,날짜": "수 string, 날짜 date"}
+    assert sorted(x["record"] for x in rows) == sorted([
+        '{"날짜":"2020-01-01","수":5,"수_3":"1,5"}', '{"날짜":"2020-01-02","수_3":"2"}', '{"수":"x","날짜":"2020-01-01"}', '{"수":"7"}'])

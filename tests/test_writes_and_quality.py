@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +79,8 @@ def test_clean_csv_round_trip_and_replacement(spark, tmp_dir, shared_fact):
     ok, why = same_multiset([tuple(x) for x in writes.read_clean_csv(spark, path).collect()],
                             [tuple(x) for x in rows.collect()])
     assert ok, why
-    header = spark.read.text(path).where(F.col("value").startswith("날짜")).first()["value"]
+    assert sorted(f.name for f in Path(path).glob("[!._]*"))[0] == "header.csv"
+    (header,) = [x["value"] for x in spark.read.text(path).where(F.col("value").startswith("날짜")).collect()]
     assert header.startswith("날짜,요일,역번호,역명,구분,05~06") and header.endswith("23~24,24~")
 
 
