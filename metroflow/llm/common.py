@@ -5,26 +5,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from metroflow.session import fresh_dir
-
 SPACE = re.compile(rb"[ \t-\r]")
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and return the stored table.
-
-    Later steps read files that every executor reaches, so a lost executor
-    costs no recomputation and sampled or numbered rows never change.
-    """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(column), F.lit(""))
@@ -57,5 +44,5 @@ def word_blocks(data: bytes, overlap: int, size: int = 16 << 20) -> Iterator[tup
         end = border.start() if border else len(data)
         words = carried + data[at:end].split()
         yield first, words
-        carried = words[-overlap:]
+        carried = words[max(0, len(words) - overlap) :]
         first, at = first + len(words) - len(carried), end + 1

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm.common import ascii_lower, staged, text_or_empty
-from metroflow.session import fresh_dir
+from metroflow.llm.common import ascii_lower, text_or_empty
+from metroflow.session import fresh_dir, staged
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from metroflow.llm.common import document_key, staged
+from metroflow.llm.common import document_key
+from metroflow.session import staged
 
 BATCH_LINES = 100_000
 LINES = pa.schema(

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.llm import exact_dedup, line_dedup, simhash
+from metroflow.llm.common import word_blocks
 from metroflow.llm.components import connected_components
 from tests.llm import support
 
@@ -125,3 +126,14 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch):
             break
         label = least
     assert {int(p): found.get(int(p), int(p)) for p in ordered} == {int(p): int(ordered[r]) for p, r in zip(ordered, label)}
+
+
+@pytest.mark.parametrize("overlap", [0, 1, 4])
+def test_word_blocks_repeat_only_the_overlap(overlap):
+    words = [b"w%d" % i for i in range(50)]
+    seen = {}
+    for first, block in word_blocks(b" ".join(words), overlap, size=20):
+        assert words[first : first + len(block)] == block
+        assert not seen or first == max(seen) + 1 - min(overlap, len(seen))
+        seen |= dict.fromkeys(range(first, first + len(block)))
+    assert len(seen) == len(words)
