@@ -233,7 +233,8 @@ def reload_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the fact year-partitioned, then replace the years present in the cleaned landed batch."""
     path = fresh_dir(spark, "fact_reloaded")
     writes.write_fact(tables.fact(spark, data_dir).select(*FACT_COLUMNS, "source_file"), path)
-    writes.reload_years(ingest.clean_rows(tables.raw_lines(spark, data_dir)), path)
+    # Stored first, so that checking the batch and writing it parse the raw lines once.
+    writes.reload_years(staged(ingest.clean_rows(tables.raw_lines(spark, data_dir)), "batch"), path)
     return spark.read.parquet(path).select(*FACT_COLUMNS, "source_file")
 
 
