@@ -18,6 +18,7 @@ from metroflow.functions.dates import parse_service_date, weekday_of
 from metroflow.functions.text import canonical_direction, empty_to_null, trim_text
 from metroflow.operators.headers import file_layouts
 from metroflow.schema import FACT_COLUMNS, HEADER_DATE, SLOTS
+from metroflow.session import staged
 from metroflow.sources.raw_csv import is_clean_output, is_csv_file, split_csv_line
 
 INGEST_COLUMNS: list[str] = [*FACT_COLUMNS, "source_file", "year"]
@@ -32,12 +33,15 @@ def _text(raw: Column) -> Column:
     return empty_to_null(trim_text(raw))
 
 
-def readable_layouts(lines: DataFrame) -> DataFrame:
-    """File layouts of the files an ingest can read (those with a date and a direction column)."""
-    layouts = file_layouts(lines)
+def readable(layouts: DataFrame) -> DataFrame:
+    """Layouts of the files an ingest can read (those with a date and a direction column)."""
     return layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
 
 
+def readable_layouts(lines: DataFrame) -> DataFrame:
+    return readable(file_layouts(lines))
+
+
 def classify_lines(lines: DataFrame, layouts: DataFrame | None = None) -> DataFrame:
     """Every data line of a readable file, parsed, with ``status`` header/rejected/loaded and ``reason``.
 
@@ -142,17 +146,17 @@ def clean_rows(lines: DataFrame) -> DataFrame:
     return accepted_rows(classify_lines(lines))
 
 
-def load_report(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
+def load_report(lines: DataFrame, classified: DataFrame | None = None, layouts: DataFrame | None = None) -> DataFrame:
     """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error.
 
-    ``classified`` may pass the already parsed lines of the same batch
-    (``classify_lines(lines)``) so that an ingest run reports without
-    parsing twice.
+    ``classified`` and ``layouts`` may pass the already parsed lines and file
+    layouts of the same batch, so that an ingest run reports without parsing
+    twice.
     """
-    layouts = file_layouts(lines)
-    readable = layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
+    if layouts is None:
+        layouts = staged(file_layouts(lines), "file-layouts")
     if classified is None:
-        classified = classify_lines(lines, readable)
+        classified = classify_lines(lines, readable(layouts))
     counts = (
         classified
         .groupBy("source_file")

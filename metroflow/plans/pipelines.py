@@ -5,13 +5,14 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, rejected_rows
+from metroflow.operators.headers import file_layouts
+from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, readable, rejected_rows
 from metroflow.plans.reports import daily_totals_all_dates, seasonal_rows
-from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, read_clean_csv, replace_validated
+from metroflow.session import staged
+from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, read_clean_csv, replace_validated, write_fact
 
 
 class NothingLoaded(ValueError):
@@ -35,44 +36,34 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
                      report_path: str | None = None) -> IngestResult:
     """Clean a landed raw batch into a year-partitioned fact and a quarantine of rejected lines.
 
-    The parsed lines are persisted once (memory, spilling to disk) and feed
-    both writes and, with ``report_path``, the per-file load report (skipped
-    files and why, dropped columns, counts).  The fact is written to a staging copy, checked against
+    The lines are parsed once into a staging table that feeds both writes and,
+    with ``report_path``, the per-file load report (skipped files and why,
+    dropped columns, counts).  The fact is written to a copy, checked against
     the counts of the parse (and must not be empty), and only then moved to
     ``fact_path``; an earlier table there is moved aside, not deleted.  A batch
     without loadable rows leaves its quarantine and report, but not the fact, changed.
     """
     spark = lines.sparkSession
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-        loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
-        def write(path: str) -> None:
-            accepted_rows(classified).write.mode("errorifexists").partitionBy("year").parquet(path)
-
-        def validate(path: str) -> None:
-            written = spark.read.parquet(path).count()
-            if written != loaded or written == 0:
-                raise ValueError(f"staged fact has {written} rows, expected {loaded} (> 0)")
-
-        replace_validated(
-            spark,
-            lambda path: rejected_rows(classified).write.mode("errorifexists").parquet(path),
-            quarantine_path,
-            lambda path: None,
-        )
-        if report_path is not None:
-            replace_validated(
-                spark,
-                lambda path: load_report(lines, classified).write.mode("errorifexists").parquet(path),
-                report_path,
-                lambda path: None,
-            )
-        if loaded == 0:
-            raise NothingLoaded("the batch has no loadable rows; stored data is left as it is")
-        replace_validated(spark, write, fact_path, validate)
-    finally:
-        classified.unpersist()
+    layouts = staged(file_layouts(lines), "file-layouts")
+    parsed = classify_lines(lines, readable(layouts))
+    classified = staged(parsed.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))), "parsed-lines")
+    counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
+
+    def replace(rows: DataFrame, path: str) -> None:
+        replace_validated(spark, lambda staging: rows.write.mode("errorifexists").parquet(staging), path, lambda staging: None)
+
+    def validate(path: str) -> None:
+        written = spark.read.parquet(path).count()
+        if written != loaded:
+            raise ValueError(f"staged fact has {written} rows, expected {loaded}")
+
+    replace(rejected_rows(classified), quarantine_path)
+    if report_path is not None:
+        replace(load_report(lines, classified, layouts), report_path)
+    if loaded == 0:
+        raise NothingLoaded("the batch has no loadable rows; stored data is left as it is")
+    replace_validated(spark, lambda path: write_fact(accepted_rows(classified), path), fact_path, validate)
     return IngestResult(fact_path, quarantine_path, report_path, loaded + rejected + headers, loaded, rejected,
                         headers)
 
