@@ -1,153 +1,190 @@
-"""Removal of repeated runs of lines, found with a suffix array over line ids.
-
-Every line is replaced by an id, and the suffixes of all documents' line
-sequences are ranked by prefix doubling: ranks of the first ``n`` lines, paired
-with those of the next ``n``, rank the first ``2n``.  Suffixes whose common
-prefix is a whole passage form an interval; the first in document order keeps
-its lines, the later copies lose them.  Overlapping passages join into the
-maximal repeated runs.
+"""Removal of repeated runs of words, wherever in a line they begin or end.
+
+A run of ``least`` words or more that occurs twice is a union of windows of
+exactly ``least`` words that occur twice, so only those are looked for.  Word
+hashes are joined by doubling: those of ``n`` words, paired with those of the
+next ``n``, give the hashes of ``2n``.
+
+Windows are not compared one by one.  Each has an anchor, the first of the
+short runs in it with the smallest hash, and equal windows have equal anchors.
+Neighbours with the same anchor form a stretch.  Equal stretches are copies as
+a whole; only where different stretches have equal anchors, as at the ends of a
+passage, are the windows of one copy of each compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from metroflow.llm.common import document_key
+from metroflow.llm.common import document_key, word_blocks
 from metroflow.session import staged
 
-BATCH_LINES = 100_000
-LINES = pa.schema(
-    [("doc_id", pa.int64()), ("text_hash", pa.int64()), ("line", pa.int32()), ("content", pa.binary()), ("passages", pa.list_(pa.int32()))]
-)
+BATCH_ROWS = 200_000
+WORD = re.compile(r"[^ \t-\r]+")
+FACTORS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
 
-def passages(words: list[int], least: int) -> list[list[int]]:
-    """For every line, the lengths of the shortest passages of ``least`` words that begin there.
+def joined(values: np.ndarray, size: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For every place with ``size`` values from there on, these values joined; the halves may overlap."""
+    reach = 1
+    while reach < size:
+        step = min(reach, size - reach)
+        values = join(values[:-step], values[step:])
+        reach += step
+    return values
 
-    A passage is shortest when it would fall under ``least`` words without its
-    last line, or without its first.  Every longer run of lines is a union of
-    such passages.
-    """
-    after = np.cumsum(words)
-    before = after - words
-    found: list[set[int]] = [set() for _ in words]
-    ends = np.searchsorted(after, before + least)
-    for start, end in enumerate(ends.tolist()):
-        if end < len(words):
-            found[start].add(end - start + 1)
-    starts = np.searchsorted(before, after - least, side="right") - 1
-    for end, start in enumerate(starts.tolist()):
-        if start >= 0:
-            found[start].add(end - start + 1)
-    return [sorted(lengths) for lengths in found]
-
-
-def split_lines(docs: DataFrame, least: int) -> DataFrame:
-    """One row per line: its document, number, content hash, and the passages that begin with it."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple] = []
-            for doc_id, text_hash, text in zip(*batch.columns):
-                lines = text.as_py().split(b"\n")
-                begun = passages([len(line.split()) for line in lines], least)
-                ids = doc_id.as_py(), text_hash.as_py()
-                rows += [(*ids, i, xxh3_128_digest(line), p) for i, (line, p) in enumerate(zip(lines, begun))]
-                if len(rows) >= BATCH_LINES:
-                    yield _batch(rows)
-                    rows = []
-            if rows:
-                yield _batch(rows)
 
-    texts = docs.where("text is not null").select(*document_key(), F.col("text").cast("binary"))
-    return texts.mapInArrow(split, "doc_id long, text_hash long, line int, content binary, passages array<int>")
+def mixed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    a = a * FACTORS[0]
+    return (a ^ (a >> np.uint64(32))) * FACTORS[1] + b
 
 
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), LINES)], schema=LINES)
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """128 bits for each word, in two columns."""
+    return np.frombuffer(b"".join(map(xxh3_128_digest, words)), "<u8").reshape(-1, 2)
 
 
-def ranked(suffixes: DataFrame, by: list[str]) -> DataFrame:
-    """Replace the columns ``by`` with ``rank``, their place in sorted order; drop what occurs only once.
+def stretches(words: list[bytes], least: int) -> tuple[np.ndarray, ...]:
+    """First window, number of windows, anchor and hash (high, low) of every stretch."""
+    hashes, short = word_hashes(words), max(1, least // 3)
+    runs = joined(hashes[:, 0], short, mixed)
+    smallest = joined(np.arange(len(runs)), least - short + 1, lambda a, b: np.where(runs[b] < runs[a], b, a))
+    starts = np.flatnonzero(np.diff(smallest, prepend=-1))
+    n = np.diff(starts, append=len(smallest))
+    windows = joined(hashes, least, mixed)
+    # The first and the last window overlap, so they and their distance tell the whole stretch.
+    whole = mixed(mixed(windows[starts], windows[starts + n - 1]), n.astype(np.uint64)[:, None])
+    return starts, n, runs[smallest[starts]], whole[:, 0], whole[:, 1]
 
-    Ranks follow the order of a distributed sort of the distinct values, so no
-    task sees all suffixes, nor all of those that share a rank.
-    """
-    repeated = suffixes.groupBy(*by).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    order = staged(repeated.orderBy(*by).withColumn("place", F.monotonically_increasing_id()), "suffix-ranks")
-    return staged(suffixes.join(order, by).select("doc", "line", F.col("place").alias("rank"), "passages"), "ranked-suffixes")
 
+def marked_windows(words: list[bytes], least: int, first: int, marks: pa.Scalar) -> tuple[np.ndarray, ...]:
+    """Place and hash (high, low) of the windows in some stretches; ``first`` is the place of the first word."""
+    windows = joined(word_hashes(words), least, mixed)
+    starts, n = (marks.values.field(name).to_numpy() for name in ("at", "n"))
+    at = np.repeat(starts - np.cumsum(n) + n, n) + np.arange(n.sum()) - first
+    at = at[(at >= 0) & (at < len(windows))]
+    return at, windows[at, 0], windows[at, 1]
 
-def later_copies(suffixes: DataFrame, size: int) -> DataFrame:
-    """Lines (first, after the last) of repeated passages of ``size`` to ``2 * size - 1`` lines, but for the first copy.
 
-    ``suffixes`` are ranked by ``size`` lines.  A passage is the union of its
-    first and its last ``size`` lines, so two ranks tell it from all others.
-    """
-    begun = suffixes.select("doc", "line", "rank", F.explode("passages").alias("length")).where(F.col("length").between(size, 2 * size - 1))
-    ends = suffixes.select("doc", F.col("line").alias("at"), F.col("rank").alias("end_rank"))
-    whole = begun.withColumn("at", F.col("line") + F.col("length") - size).join(ends, ["doc", "at"])
-    same = ["rank", "end_rank", "length"]
-    first = whole.groupBy(*same).agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    spans = whole.join(first, same).where(F.struct("doc", "line") != F.col("first"))
+def _by_text(texts: DataFrame, names: list[str], find: Callable[..., tuple[np.ndarray, ...]], least: int) -> DataFrame:
+    """Rows that ``find`` makes of the words of every text, with the text's key; the first column is a place in the text."""
+    names = ["doc_id", "text_hash", *names]
+
+    def batch_of(keys: pa.RecordBatch, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+        rows, *columns = (np.concatenate(c) for c in zip(*found))
+        return pa.RecordBatch.from_arrays([*keys.take(pa.array(rows)).columns, *(pa.array(c.view(np.int64)) for c in columns)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, found, size = batch.select(["doc_id", "text_hash"]), [], 0
+            marks = batch.column("marks") if "marks" in batch.schema.names else None
+            for row, text in enumerate(batch.column("text")):
+                for first, words in word_blocks(text.as_py(), least - 1):
+                    if len(words) < least:
+                        continue
+                    at, *columns = find(words, least) if marks is None else find(words, least, first, marks[row])
+                    found.append((np.full(len(at), row), first + at, *columns))
+                    size += len(at)
+                    if size >= BATCH_ROWS:
+                        yield batch_of(keys, found)
+                        found, size = [], 0
+            if found:
+                yield batch_of(keys, found)
+
+    return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
+
+
+def later_copies(rows: DataFrame, same: list[str], least: int) -> DataFrame:
+    """Words (first, after the last) of the stretches that agree in ``same`` with an earlier one."""
+    first = rows.groupBy(*same).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    later = rows.join(first, same).where(F.struct("doc", "at") != F.col("first"))
     # A copy that overlaps the first one in its own document loses only what lies beyond it.
-    within = F.when(F.col("first.doc") == F.col("doc"), F.col("first.line") + F.col("length")).otherwise(0)
-    return spans.select("doc", F.greatest("line", within).alias("start"), (F.col("line") + F.col("length")).alias("end"))
+    within = F.when(F.col("first.doc") == F.col("doc"), F.col("first.at") + least).otherwise(0)
+    return later.select("doc", F.greatest("at", within).alias("start"), (F.col("at") + F.col("n") + (least - 1)).alias("end"))
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """One row per document with its spans as ``ranges`` in order that neither overlap nor touch."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            starts, ends = [], []
+            for spans in batch.column("spans"):
+                start, end = (spans.values.field(name).to_numpy() for name in ("start", "end"))
+                order = np.argsort(start)
+                start, end = start[order], np.maximum.accumulate(end[order])
+                new = np.flatnonzero(np.concatenate([[True], start[1:] > end[:-1]]))
+                starts.append(start[new])
+                ends.append(end[np.append(new[1:], len(end)) - 1])
+            lists = [pa.array(c, pa.list_(pa.int64())) for c in (starts, ends)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_hash"), *lists], ["doc_id", "text_hash", "starts", "ends"])
+
+    grouped = spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")).select("doc.*", "spans")
+    return grouped.mapInArrow(merge, "doc_id long, text_hash long, starts array<long>, ends array<long>")
 
 
 def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
-    """For every document with later copies of passages, the line ranges (start, end exclusive) to delete.
+    """For every document with later copies of passages, the ranges of words to delete.
 
-    Returns ``doc`` (id and text hash) and ``ranges``.
+    Returns ``doc`` (id and text hash), ``starts`` and ``ends`` (exclusive).
     """
-    lines = split_lines(docs, least).withColumn("doc", F.struct("doc_id", "text_hash")).drop("doc_id", "text_hash")
-    suffixes = ranked(lines.dropDuplicates(["doc", "line"]), ["content"])
-    size, found = 1, None
-    while True:
-        spans = later_copies(suffixes, size)
-        found = spans if found is None else found.unionByName(spans)
-        longest = suffixes.agg(F.max(F.array_max("passages"))).first()[0] or 0
-        if longest < 2 * size:
-            break
-        order = Window.partitionBy("doc").orderBy("line")
-        follows = F.lead("line", size).over(order) == F.col("line") + size
-        doubled = suffixes.withColumn("next_rank", F.when(follows, F.lead("rank", size).over(order)))
-        suffixes = ranked(doubled.where("next_rank is not null"), ["rank", "next_rank"])
-        size *= 2
-    return found.where("start < end").groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("ranges"))
-
-
-def without_lines(text: str, ranges: list[dict]) -> str:
-    lines = text.split("\n")
-    keep = np.ones(len(lines), dtype=bool)
-    for span in ranges:
-        keep[span["start"] : span["end"]] = False
-    return "\n".join([line for line, kept in zip(lines, keep) if kept])
+    doc = F.struct("doc_id", "text_hash").alias("doc")
+    texts = docs.where("text is not null").select(*document_key(), F.col("text").cast("binary"))
+    found = staged(_by_text(texts, ["at", "n", "anchor", "high", "low"], stretches, least), "passage-stretches")
+    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    found = staged(found.join(repeated, "anchor"), "repeated-anchors").select(doc, "at", "n", "anchor", "high", "low")
+
+    whole = ["anchor", "high", "low"]
+    differ = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
+    shared = found.groupBy("anchor").agg(differ.alias("differ")).where("differ").select("anchor")
+    one_each = found.join(shared, "anchor").groupBy(*whole).agg(F.min(F.struct("doc", "at", "n")).alias("first")).select("first.*")
+    marks = one_each.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
+    marked = texts.withColumn("doc", doc).join(marks, "doc").select("doc_id", "text_hash", "text", "marks")
+    windows = staged(_by_text(marked, ["at", "high", "low"], marked_windows, least), "passage-windows")
+    windows = windows.select(doc, "at", F.lit(1).alias("n"), "high", "low")
+
+    spans = later_copies(found, whole, least).unionByName(later_copies(windows, ["high", "low"], least))
+    return merged(spans.where("start < end")).select(doc, "starts", "ends")
+
+
+def without_words(text: str, starts: list[int], ends: list[int]) -> str:
+    """The text without some ranges of words; of the space around a gap, the side with more line breaks stays."""
+    words = [m.span() for m in WORD.finditer(text)]
+    kept, at = [], 0
+    for start, end in zip(starts, ends):
+        after = text[words[end - 1][1] : words[end][0]] if end < len(words) else ""
+        if start:
+            kept.append(text[at : words[start - 1][1]])
+            if after:
+                kept.append(max(text[words[start - 1][1] : words[start][0]], after, key=lambda space: space.count("\n")))
+        at = words[end][0] if after else len(text)
+    return "".join(kept) + text[at:]
 
 
 def drop_repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     """All documents, with later copies of passages of ``least`` words or more removed from their texts.
 
-    A passage is a run of whole lines.  Its first copy, by ``doc_id`` and then
-    line, stays; ids order nulls first.  Documents keep their other columns,
-    and stay with an empty text when nothing else was in them.  Null and empty
-    texts are returned as they are.  Rows that repeat both id and text count as
-    one document.
+    A passage is a run of words between white space, whatever that space is.
+    Its first copy, by ``doc_id`` and then place, stays; ids order nulls first.
+    Documents keep their other columns, and stay with an empty text when
+    nothing else was in them.  Null and empty texts are returned as they are.
+    Rows that repeat both id and text count as one document.
     """
 
     @F.pandas_udf("string")
-    def shortened(texts: pd.Series, ranges: pd.Series) -> pd.Series:
-        return pd.Series([None if r is None else without_lines(t, r) for t, r in zip(texts, ranges)], dtype=object)
-
-    cuts = repeated_passages(docs, least).withColumnsRenamed({"doc": "_doc", "ranges": "_ranges"})
-    joined = docs.withColumn("_key", F.struct(*document_key())).join(cuts, F.col("_key") == F.col("_doc"), "left")
-    cut = F.col("_ranges").isNotNull()
-    text = F.when(cut, shortened(F.when(cut, F.col("text")), F.col("_ranges"))).otherwise(F.col("text"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_words(t, a, b) for t, a, b in zip(texts, starts, ends)], dtype=object)
+
+    cuts = repeated_passages(docs, least).withColumnsRenamed({"doc": "_doc", "starts": "_starts", "ends": "_ends"})
+    found = docs.withColumn("_key", F.struct(*document_key())).join(cuts, F.col("_key") == F.col("_doc"), "left")
+    cut = F.col("_starts").isNotNull()
+    text = F.when(cut, shortened(F.when(cut, F.col("text")), F.col("_starts"), F.col("_ends"))).otherwise(F.col("text"))
+    return found.withColumn("text", text).select(*docs.columns)

@@ -50,22 +50,27 @@ def test_exact_copies_across_runs_and_empty_table(spark, tmp_dir):
 
 
 def without_repeats(docs: list[tuple[int, str]], least: int) -> dict[int, str]:
-    """Delete every run of lines of ``least`` words or more that an earlier place has too, trying all runs."""
-    lines = {i: t.split("\n") for i, t in docs}
+    """Delete every run of ``least`` words or more that an earlier place has too, trying all runs."""
+    words = {i: t.split() for i, t in docs}
     runs = defaultdict(list)
-    for i, own in sorted(lines.items()):
+    for i, own in sorted(words.items()):
         for a in range(len(own)):
-            for b in range(a + 1, len(own) + 1):
-                if sum(len(line.split()) for line in own[a:b]) >= least:
-                    runs[tuple(own[a:b])].append((i, a))
+            for b in range(a + least, len(own) + 1):
+                runs[tuple(own[a:b])].append((i, a))
     gone = defaultdict(set)
     for run, places in runs.items():
-        first_doc, first_line = min(places)
+        first_doc, first_word = min(places)
         for i, a in places:
-            if (i, a) != (first_doc, first_line):
-                begin = max(a, first_line + len(run)) if i == first_doc else a
+            if (i, a) != (first_doc, first_word):
+                begin = max(a, first_word + len(run)) if i == first_doc else a
                 gone[i].update(range(begin, a + len(run)))
-    return {i: "\n".join(line for n, line in enumerate(own) if n not in gone[i]) for i, own in lines.items()}
+    texts = {}
+    for i, text in docs:
+        spaces, kept = [c for c in text if c in " \n"], [n for n in range(len(words[i])) if n not in gone[i]]
+        texts[i] = words[i][kept[0]] if kept else ""
+        for before, n in zip(kept, kept[1:]):
+            texts[i] += max(spaces[before], spaces[n - 1], key="\n".__eq__) + words[i][n]
+    return texts
 
 
 def test_repeated_passages_against_all_runs(spark):
@@ -83,6 +88,14 @@ def test_repeated_passages_against_all_runs(spark):
     assert {r.doc_id: r.text for r in got.collect()} == without_repeats(docs, 8)
 
 
+def test_repeated_passages_inside_lines(spark):
+    """A passage set into running text goes with its later copy, and the words around it stay."""
+    passage = " ".join(f"p{i}" for i in range(54))
+    docs = [(1, f"one line {passage} goes on"), (2, f"title\nother words {passage}\nlast line"), (3, "x " * 120 + "end")]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_passages(support.documents(spark, docs)).collect()}
+    assert got == {1: docs[0][1], 2: "title\nother words\nlast line", 3: "x " * 50 + "end"}
+
+
 def test_repeated_passages_on_odd_rows(spark):
     docs = support.documents(spark)
     got = line_dedup.drop_repeated_passages(docs)
