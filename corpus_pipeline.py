@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.llm import decontamination, line_dedup, packing, quality, simhash
+from metroflow.llm.common import document_key
 from metroflow.llm.tokenizing import tokenizer_file
 from metroflow.session import staged
 from metroflow.sources.tables import read_table
@@ -30,13 +31,15 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates, the one with the smallest id.
+    """Keep one row of each group of near-duplicates, the one with the smallest id; null ids come last.
 
-    Rows that repeat an id count as one document.
+    Rows are told apart by id and text, so a null or reused id never takes
+    another text with it.
     """
-    found = simhash.near_duplicates(docs, shingle=3, distance=3)
-    copies = found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_copy")), "left_anti")
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), *document_key()))
+    found = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, distance=3)
+    kept = found.select(F.col("component_id").alias("_kept")).distinct()
+    return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

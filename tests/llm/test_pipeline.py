@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 from tests.llm import support
 
@@ -20,3 +22,12 @@ def test_stages_take_odd_and_empty_tables(spark, data_root):
             assert stage(spark, docs, folder).columns == docs.columns
             stage(spark, docs, folder).count()
         corpus_pipeline.STAGES[-1][1](spark, docs, folder).count()
+
+
+def test_near_copies_with_null_and_reused_ids(spark):
+    """Invented texts: each keeps one row, whatever ids its copies share with other texts."""
+    rng = random.Random(2)
+    a, b, c, d = (support.sentence(rng, 80) for _ in range(4))
+    rows = [(1, a), (None, a + " "), (None, b), (2, c), (3, c + " "), (3, d), (3, d), (None, b)]
+    kept = corpus_pipeline.drop_near_copies(spark, support.documents(spark, rows), "")
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, a), (0, b), (2, c), (3, d)])
