@@ -10,15 +10,16 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.llm.common import text_or_empty, word_blocks
+from metroflow.llm.common import document_key, text_or_empty, word_blocks
+from metroflow.session import fresh_dir
 
 WINDOW = 13
 BLOCK_BYTES = 1 << 20  # of benchmark text whose windows are held in memory at a time
@@ -98,29 +99,46 @@ def _covered(ranges: Column) -> Column:
     return F.aggregate(F.array_sort(ranges), begin, step, lambda seen: seen["words"])
 
 
+def _block_windows(items: DataFrame) -> Windows:
+    return Windows([(r["item"] or "", bytes(r["text"])) for r in items.collect()])
+
+
+def _hits_of_blocks(docs: DataFrame, scans: list[Callable[[], Column]]) -> DataFrame:
+    """``_doc`` (id and text hash) and ``_earlier``, the hits of all ``scans``, for documents with any; one pass for each scan."""
+    path = fresh_dir(docs.sparkSession, "benchmark-hits")
+    for scan in scans:
+        hits = docs.select(F.struct(*document_key()).alias("_doc"), scan().alias("hit")).where(F.size("hit.starts") > 0)
+        hits.write.mode("append").parquet(path)
+    stored = docs.sparkSession.read.schema(hits.schema).parquet(path)
+    return stored.groupBy("_doc").agg(F.collect_set("hit").alias("_earlier"))
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, name: str = "contamination") -> DataFrame:
     """Add or replace column ``name`` in every row of ``docs``: the benchmark passages its text holds.
 
     This struct has ``n_words``, ``n_hit`` (words inside a window of 13 words
     that some item has too; an item with fewer words is one window),
     ``ranges`` of hit words (start, end exclusive), the ``items`` found and
-    ``contaminated``: a twentieth of the words or more are hit.  A benchmark of
-    any size is scanned in blocks whose windows fit in memory.  Null texts have
+    ``contaminated``: a twentieth of the words or more are hit.  Null texts have
     no words; null and wordless items match nothing.
+
+    A large benchmark is cut into blocks of whole items, and only one block's
+    windows are in memory at a time: each block but the last has its own pass
+    over the documents, which writes what it finds to the shared folder.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    found = []
-    for number in range(blocks):
-        rows = items.where(block == number).collect()  # about BLOCK_BYTES of text
-        found.append(_scan_column(Windows([(r["item"] or "", bytes(r["text"])) for r in rows])))
-    names = [f"_scan_{number}" for number in range(blocks)]
-    scanned = docs.withColumns(dict(zip(names, found)))
-    both = lambda name: reduce(lambda a, b: F.concat(a, b), [F.col(n)[name] for n in names])
+    scan = lambda number: _scan_column(_block_windows(items.where(block == number)))
+    earlier = _hits_of_blocks(docs, [partial(scan, number) for number in range(blocks - 1)]) if blocks > 1 else None
+    scanned, names = docs.withColumn("_scan", scan(blocks - 1)), ["_scan"]
+    if earlier is not None:
+        scanned = scanned.withColumn("_key", F.struct(*document_key())).join(earlier, F.col("_key") == F.col("_doc"), "left")
+        names += ["_key", "_doc", "_earlier"]
+    both = lambda part: F.concat(F.col("_scan")[part], F.coalesce(F.flatten(F.col("_earlier")[part]), F.array())) if earlier is not None else F.col("_scan")[part]
     ranges = F.transform(F.arrays_zip(both("starts").alias("start"), both("ends").alias("end")), lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))
-    n_words, n_hit = F.col(names[0])["n_words"], _covered(ranges)
+    n_words, n_hit = F.col("_scan")["n_words"], _covered(ranges)
     result = F.struct(
         n_words.alias("n_words"),
         n_hit.alias("n_hit"),
