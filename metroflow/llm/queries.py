@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.llm import (
+    alignment,
     chat,
     decontamination,
+    divergence,
     exact_dedup,
     line_dedup,
     packing,
@@ -108,3 +110,14 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
     )
+
+
+def document_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's plain counts, its distance from its language, and whether it stays."""
+    return divergence.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def document_alignment(spark: SparkSession, data_dir: str, first: str | None = None, second: str | None = None) -> DataFrame:
+    """How two tokenizers' ids of every document align, and how common their links are in the corpus."""
+    first, second = first or tokenizer_file("byte_bpe_50k.json"), second or tokenizer_file("piece_bpe_32k.model")
+    return alignment.align_tokenizers(read_table(spark, data_dir, "documents"), first, second)
