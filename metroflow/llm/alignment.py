@@ -15,6 +15,7 @@ pair that a third of all links share is spread evenly.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -31,10 +32,10 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from metroflow.llm.common import text_or_empty
-from metroflow.llm.tokenizing import WORD_START, slices
+from metroflow.llm.tokenizing import UNEVEN, WORD_START, slices
 from metroflow.session import staged
 
-BATCH_LINKS = 8_000_000
+BATCH_LINKS = 4_000_000
 ROWS_OUT = 2_000
 ALIGNED = (
     "batch long, doc_id long, n_a long, n_b long, n_links long, groups_sha256 string, links binary, "
@@ -53,6 +54,13 @@ def byte_level_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
+def spaced_words(text: str) -> list[str]:
+    """Cut a text that begins with a space before every single space between two other characters, and drop these spaces."""
+    if text[1:2] == " " or text[-1:] == " " or any(space in text for space in UNEVEN):
+        return [part[1:] for part in WORD_START.split(text)]
+    return text[1:].split(" ")
+
+
 class PairEncoder:
     """Aligns both tokenizers' ids of a text, remembering the words it met.
 
@@ -79,7 +87,7 @@ class PairEncoder:
         """Groups as text, linked pairs as 64-bit integers, and both token counts; None if the bytes differ."""
         found = []
         for part in slices(" " + text):
-            words = WORD_START.split(part)
+            words = spaced_words(part)
             aligned = list(map(self.known.get, words, [()] * len(words)))
             if () in aligned:
                 learned = self._learn([word for word, known in zip(words, aligned) if known == ()])
@@ -93,24 +101,25 @@ class PairEncoder:
         return b";".join(groups), b"".join(links), sum(n_a), sum(n_b)
 
     def _learn(self, words: list[str]) -> dict[str, tuple[bytes, bytes, int, int] | None]:
-        """Alignments of new words, each of which begins with a space; the second tokenizer adds that space itself."""
+        """Alignments of new words with the space before them, which the second tokenizer adds itself."""
         words = list(dict.fromkeys(words))
-        firsts = self.first.encode_batch_fast(words, add_special_tokens=False)
-        seconds = self.second.encode([word[1:] for word in words], num_threads=1)
+        firsts = self.first.encode_batch_fast([f" {word}" for word in words], add_special_tokens=False)
+        seconds = self.second.encode(words, num_threads=1)
         return {word: self._align(word, a.ids, b) for word, a, b in zip(words, firsts, seconds)}
 
     def _align(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes, int, int] | None:
         pieces = [self.second_bytes[i] for i in b]
-        if b"".join(pieces) != word.encode():
+        if b"".join(pieces) != f" {word}".encode():
             return None
-        a_ends = {end: i for i, end in enumerate(accumulate(map(self.first_size.__getitem__, a)), 1)}
-        groups, links, a_from, b_from = [], [], 0, 0
+        a_names, b_names = list(map(str, a)), list(map(str, b))
+        a_ends = dict(zip(accumulate([self.first_size[i] for i in a]), range(1, len(a) + 1)))
+        groups, links, a_from, b_from = [], array("q"), 0, 0
         for b_to, end in enumerate(accumulate(map(len, pieces)), 1):
             if a_to := a_ends.get(end):
-                groups.append(f"{','.join(map(str, a[a_from:a_to]))}|{','.join(map(str, b[b_from:b_to]))}")
+                groups.append(",".join(a_names[a_from:a_to]) + "|" + ",".join(b_names[b_from:b_to]))
                 links.append(b[b_to - 1] << 32 | a[a_to - 1])
                 a_from, b_from = a_to, b_to
-        return ";".join(groups).encode(), np.array(links, dtype="<i8").tobytes(), len(a), len(b)
+        return ";".join(groups).encode(), links.tobytes(), len(a), len(b)
 
 
 @lru_cache(maxsize=1)
