@@ -14,14 +14,14 @@ _MICROS_PER_DAY = 86_400_000_000
 def parse_service_date(c: Column | str) -> Column:
     """First 10 characters of the trimmed text as a strict ``yyyy-MM-dd`` date, else NULL."""
     head = F.substring(trim_text(c), 1, 10)
-    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
 def parse_request_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` optionally followed by `` 00:00:00``; anything else is NULL."""
     c = _col(c)
     return F.when(
-        c.rlike(r"^\d{4}-\d{2}-\d{2}( 00:00:00)?$"), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
+        c.rlike(r"^\d{4}-\d{2}-\d{2}( 00:00:00)?\z"), F.try_to_date(F.substring(c, 1, 10), "yyyy-MM-dd")
     )
 
 

@@ -34,7 +34,7 @@ def station_key(c: Column | str) -> Column:
     A 4-character code starting with ``0`` whose second character is not
     ``0`` loses that leading zero (``0512`` -> ``512``); ``0012`` stays.
     """
-    return F.regexp_replace(_col(c), r"(?s)^0([^0].{2})$", "$1")
+    return F.regexp_replace(_col(c), r"(?s)^0([^0].{2})\z", "$1")
 
 
 def canonical_direction(c: Column | str) -> Column:

@@ -18,6 +18,7 @@ from metroflow.plans import analytics, cards, estimates, models, pipelines, qual
 from metroflow.schema import FACT_COLUMNS, SLOTS, STORED_FACT_COLUMNS
 from metroflow.session import fresh_dir, staged
 from metroflow.sinks import writes
+from metroflow.sinks.snapshots import read_published
 from metroflow.sources import raw_csv, station_feed, tables
 
 # --- standard reports ------------------------------------------------------------------------
@@ -130,7 +131,7 @@ def seasonal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create (or replace) the seasonal table and return it."""
     path = fresh_dir(spark, "seasonal")
     pipelines.publish_table(reports.seasonal_rows(tables.fact(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    return read_published(spark, path)
 
 
 def daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +139,7 @@ def daily_totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "daily_totals")
     daily = reports.daily_totals_all_dates(tables.fact(spark, data_dir))
     pipelines.publish_table(writes.gathered_by_year(daily), path, ["year"])
-    return spark.read.parquet(path).drop("year")
+    return read_published(spark, path).drop("year")
 
 
 def station_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +153,7 @@ def latest_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact cleaned of reruns and resends (replacing any earlier copy) and return it."""
     path = fresh_dir(spark, "fact_latest")
     pipelines.publish_table(dedupe.latest_delivery(tables.fact(spark, data_dir)), path)
-    return spark.read.parquet(path).select(*STORED_FACT_COLUMNS)
+    return read_published(spark, path).select(*STORED_FACT_COLUMNS)
 
 
 def report_export(spark: SparkSession, data_dir: str, first: int = 2008, last: int = 2021,
@@ -189,7 +190,7 @@ def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed batch; return the rejected lines from the quarantine folder."""
     result = pipelines.ingest_ridership(tables.raw_lines(spark, data_dir), fresh_dir(spark, "fact"),
                                        fresh_dir(spark, "quarantine"))
-    return spark.read.parquet(result.quarantine_path)
+    return read_published(spark, result.quarantine_path)
 
 
 def ingest_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +219,7 @@ def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cleaned batch as the Korean-header CSV export and return it read back."""
     path = fresh_dir(spark, "clean_csv")
     pipelines.publish_clean_csv(ingest.clean_rows(tables.raw_lines(spark, data_dir)), path)
-    return writes.read_clean_csv(spark, path)
+    return pipelines.read_published_csv(spark, path)
 
 
 def fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,7 +249,7 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = fresh_dir(spark, "warehouse")
     writes.write_fact(tables.fact(spark, data_dir).select(*FACT_COLUMNS, "source_file"), f"{warehouse}/fact")
     path = pipelines.monthly_refresh(tables.raw_lines(spark, data_dir), tables.station_pages(spark, data_dir), warehouse)
-    return spark.read.parquet(path).drop("year")
+    return read_published(spark, path).drop("year")
 
 
 def resent_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +276,7 @@ def sync_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the station table (replacing the stored one only when it has rows), with run and key reports."""
     result = pipelines.sync_stations(tables.station_pages(spark, data_dir), fresh_dir(spark, "stations"),
                                      fresh_dir(spark, "feed_runs"), fresh_dir(spark, "station_key_violations"))
-    return spark.read.parquet(result.table_path)
+    return read_published(spark, result.table_path)
 
 
 def station_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,7 +293,7 @@ def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dated versions of the station table across all fetch runs, the latest run merged into the history."""
     path = fresh_dir(spark, "station_history")
     pipelines.build_station_history(tables.station_pages(spark, data_dir), path)
-    return spark.read.parquet(path).select(*stations.HISTORY_COLUMNS)
+    return read_published(spark, path).select(*stations.HISTORY_COLUMNS)
 
 
 def repair_station_codes(spark: SparkSession, data_dir: str) -> DataFrame:

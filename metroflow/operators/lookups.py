@@ -148,7 +148,7 @@ def register_period_total(spark: SparkSession, fact: DataFrame, function: str =
         RETURNS BIGINT
         RETURN (
             SELECT max(t.total) FROM {totals_view} t
-            WHERE t.service_date = CASE WHEN d RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?$'
+            WHERE t.service_date = CASE WHEN d RLIKE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( 00:00:00)?\\\\z'
                                         THEN try_to_date(substring(d, 1, 10), 'yyyy-MM-dd') END
               AND t.rep_key = k
               AND t.period = CASE WHEN upper(p) IN ('AM', 'PM') THEN upper(p) ELSE 'ALL' END

@@ -12,7 +12,8 @@ from metroflow.operators.headers import file_layouts
 from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, readable, rejected_rows
 from metroflow.plans.reports import daily_totals_all_dates, seasonal_rows
 from metroflow.session import staged
-from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, read_clean_csv, replace_validated, write_fact
+from metroflow.sinks.snapshots import publish, read_published, snapshot_path
+from metroflow.sinks.writes import append_fact, export_clean_csv, gathered_by_year, read_clean_csv, write_fact
 
 
 class NothingLoaded(ValueError):
@@ -38,9 +39,8 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
 
     The lines are parsed once into a staging table that feeds both writes and,
     with ``report_path``, the per-file load report (skipped files and why,
-    dropped columns, counts).  The fact is written to a copy, checked against
-    the counts of the parse (and must not be empty), and only then moved to
-    ``fact_path``; an earlier table there is moved aside, not deleted.  A batch
+    dropped columns, counts).  All of them are published: the fact's new copy is
+    checked against the counts of the parse before readers see it.  A batch
     without loadable rows leaves its quarantine and report, but not the fact, changed.
     """
     spark = lines.sparkSession
@@ -50,58 +50,49 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
     counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
 
-    def replace(rows: DataFrame, path: str) -> None:
-        replace_validated(spark, lambda staging: rows.write.mode("errorifexists").parquet(staging), path, lambda staging: None)
-
     def validate(path: str) -> None:
         written = spark.read.parquet(path).count()
         if written != loaded:
             raise ValueError(f"staged fact has {written} rows, expected {loaded}")
 
-    replace(rejected_rows(classified), quarantine_path)
+    publish_table(rejected_rows(classified), quarantine_path, require_rows=False)
     if report_path is not None:
-        replace(load_report(lines, classified, layouts), report_path)
+        publish_table(load_report(lines, classified, layouts), report_path, require_rows=False)
     if loaded == 0:
         raise NothingLoaded("the batch has no loadable rows; stored data is left as it is")
-    replace_validated(spark, lambda path: write_fact(accepted_rows(classified), path), fact_path, validate)
+    publish(spark, fact_path, lambda path: write_fact(accepted_rows(classified), path), validate)
     return IngestResult(fact_path, quarantine_path, report_path, loaded + rejected + headers, loaded, rejected,
                         headers)
 
 
 def read_ingested(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact written by an ingest, in ingest column order."""
-    return spark.read.parquet(fact_path).select(*INGEST_COLUMNS)
+    return read_published(spark, fact_path).select(*INGEST_COLUMNS)
 
 
-def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None, fmt: str = "parquet",
-                  require_rows: bool = True) -> None:
-    """Create or replace the table at ``path``: write a full copy, check it, swap it in.
+def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = None, require_rows: bool = True) -> int:
+    """Create or replace the published table at ``path`` and return its new version.
 
     With ``require_rows`` an empty result never replaces a stored table.
     """
     spark = df.sparkSession
 
-    def write(staging: str) -> None:
-        w = df.write.mode("errorifexists").format(fmt)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        w.save(staging)
-
-    def validate(staging: str) -> None:
-        if spark.read.format(fmt).load(staging).limit(1).count() == 0 and require_rows:
+    def validate(copy: str) -> None:
+        if require_rows and spark.read.parquet(copy).isEmpty():
             raise ValueError(f"refusing to replace {path} with an empty table")
 
-    replace_validated(spark, write, path, validate)
+    return publish(spark, path, lambda copy: df.write.partitionBy(*partition_by or []).parquet(copy), validate)
 
 
 def publish_clean_csv(rows: DataFrame, path: str) -> None:
-    """Write cleaned rows as the Korean-header CSV export, replacing (moving aside) earlier output."""
+    """Publish cleaned rows as the CSV export with Korean headers, in place of earlier output."""
     spark = rows.sparkSession
+    publish(spark, path, lambda copy: export_clean_csv(rows, copy), lambda copy: read_clean_csv(spark, copy).isEmpty())
 
-    def validate(staging: str) -> None:
-        read_clean_csv(spark, staging).limit(1).count()
 
-    replace_validated(spark, lambda staging: export_clean_csv(rows, staging), path, validate)
+def read_published_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The CSV export in force at ``path``, read back into the fact columns."""
+    return read_clean_csv(spark, snapshot_path(spark, path))
 
 
 @dataclass
@@ -132,13 +123,8 @@ def sync_stations(pages: DataFrame, table_path: str, runs_path: str | None = Non
     if runs_path is not None:
         publish_table(run_report(pages), runs_path, require_rows=False)
     if violations_path is not None:
-        replace_validated(
-            spark,
-            lambda path: station_key_violations(pages).write.mode("errorifexists").parquet(path),
-            violations_path,
-            lambda path: None,
-        )
-    return StationSyncResult(table_path, runs_path, violations_path, spark.read.parquet(table_path).count())
+        publish_table(station_key_violations(pages), violations_path, require_rows=False)
+    return StationSyncResult(table_path, runs_path, violations_path, read_published(spark, table_path).count())
 
 
 def build_station_history(pages: DataFrame, history_path: str) -> None:
@@ -178,7 +164,7 @@ def monthly_refresh(lines: DataFrame, pages: DataFrame, warehouse: str) -> str:
         pass  # the run's quarantine and report say why
     if not station_table(pages).isEmpty():
         sync_stations(pages, f"{warehouse}/stations", f"{run}/feed_runs", f"{run}/station_key_violations")
-    fact, stations = spark.read.parquet(f"{warehouse}/fact"), spark.read.parquet(f"{warehouse}/stations")
+    fact, stations = spark.read.parquet(f"{warehouse}/fact"), read_published(spark, f"{warehouse}/stations")
     publish_table(seasonal_rows(fact), f"{warehouse}/seasonal")
     totals = with_station_lines(daily_totals_all_dates(fact), stations)
     publish_table(gathered_by_year(totals), f"{warehouse}/daily_totals", ["year"])

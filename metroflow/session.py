@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,25 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # one store per partition: reserve no disk ahead
+}
+
+
+@contextmanager
+def disk_backed_state(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state on disk rather than in memory; the session's settings return afterwards."""
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value) if value is not None else spark.conf.unset(name)
+
+
 def configure_for_scale(spark: SparkSession, input_bytes: int, partition_bytes: int = 256 * 1024 * 1024) -> dict:
     """Size shuffles and scans for an input of ``input_bytes`` and let AQE refine at run time.
 

@@ -50,18 +50,19 @@ def split_csv_line(line: Column | str) -> Column:
     is the empty string.
     """
     c = F.col(line) if isinstance(line, str) else line
-    # Spaces that begin the line follow no comma: a mark keeps them and is taken off below.
-    kept = F.when(c.startswith(" "), F.lit(_LINE_START)).otherwise("")
+    # Spaces that begin the line follow no comma: a mark keeps them and is taken off the first field below.
+    marked = c.startswith(" ")
+    kept = F.when(marked, F.lit(_LINE_START)).otherwise("")
     raw = F.regexp_extract_all(F.concat(F.lit(","), kept, c), F.lit(_FIELD), 1)
     return F.transform(
         raw,
-        lambda f: F.when(
+        lambda f, i: F.when(
             f.startswith('"') & f.rlike(_QUOTED),
             F.concat(
                 F.regexp_replace(F.regexp_extract(f, _QUOTED, 1), '""', '"'),
                 F.regexp_extract(f, _QUOTED, 2),
             ),
-        ).otherwise(F.ltrim(f, F.lit(_LINE_START))),
+        ).when(marked & (i == 0), F.substr(f, F.lit(2))).otherwise(f),
     )
 
 

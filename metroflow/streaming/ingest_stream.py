@@ -2,47 +2,80 @@
 
 The landing folder holds raw lines as Parquet files (one row per text line,
 ``metro_raw_lines`` layout).  A raw file may be spread over any number of
-landed files: headers are remembered, and lines that arrive before their
-file's header wait, stored beside the checkpoint, until it comes.
-Spark's file source remembers in the checkpoint which landed files were
-processed; each micro-batch is cleaned with exactly the batch ingest's
-rules.  Writes are idempotent per micro-batch: rows go to partitions
-``year=Y/ingest_batch=N`` with dynamic partition overwrite, so a batch that
-is re-run after a failure replaces its own output instead of doubling it.
+landed files.  Keyed state remembers each file's header and holds the lines
+that land before it; they leave the state when the header comes.  A
+micro-batch touches the state of its own files only, so it costs the same
+however many came before.
+
+The checkpoint holds the state and which landed files were processed; each
+micro-batch is cleaned with exactly the batch ingest's rules.  Writes are
+idempotent per micro-batch: rows go to partitions ``year=Y/ingest_batch=N``
+with dynamic partition overwrite, so a batch that is re-run after a failure
+replaces its own output instead of doubling it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
 from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, readable_layouts, rejected_rows
 from metroflow.schema import RAW_LINES_SCHEMA
+from metroflow.session import disk_backed_state
+
+LINE = "line_no int, line string"
+SHARES = 16  # parts in which the lines of one file are dealt, so that a huge file is not left to one task
+
+
+class LinesWithHeader(StatefulProcessor):
+    """Gives out the lines of a file's share with its header, holding those that come before it."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.header = handle.getValueState("header", "line string")
+        self.waiting = handle.getListState("waiting", LINE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: object) -> Iterator[pd.DataFrame]:
+        header = self.header.get()[0] if self.header.exists() else None
+        early: list[pd.DataFrame] = []
+        for frame in rows:
+            first = frame["line_no"] == 1
+            if header is None and first.any():
+                header = frame.loc[first, "line"].min()
+                self.header.update((header,))
+                if self.waiting.exists():
+                    early.append(pd.DataFrame(list(self.waiting.get()), columns=["line_no", "line"]))
+                    self.waiting.clear()
+                for held in early:
+                    yield self._with_header(key[0], header, held)
+                early = []
+            lines = frame.loc[~first, ["line_no", "line"]]
+            if header is None:
+                early.append(lines)
+            else:
+                yield self._with_header(key[0], header, lines)
+        if any(len(held) for held in early):
+            self.waiting.appendList([(int(n), line) for held in early for n, line in held.itertuples(index=False)])
+
+    @staticmethod
+    def _with_header(source_file: str, header: str, lines: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"source_file": source_file, "header": header, "line_no": lines["line_no"], "line": lines["line"]})
+
+    def close(self) -> None:
+        pass
 
 
-def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-
-
-def _memory_paths(checkpoint_dir: str) -> tuple[str, str]:
-    return f"{checkpoint_dir}-headers", f"{checkpoint_dir}-waiting"
-
-
-def _read_memory(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(StructType([*RAW_LINES_SCHEMA.fields, StructField("ingest_batch", LongType())])).parquet(path)
+def lines_without_header(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
+    """Landed lines still waiting for the header of their file: source_file, line_no, line."""
+    state = spark.read.format("statestore").option("stateVarName", "waiting").load(checkpoint_dir)
+    return state.select("key.source_file", "list_element.*")
 
 
-def lines_without_header(spark: SparkSession, checkpoint_dir: str) -> DataFrame:
-    """Landed lines still waiting for the header of their file."""
-    headers, waiting = (_read_memory(spark, path) for path in _memory_paths(checkpoint_dir))
-    return waiting.join(headers, "source_file", "left_anti").drop("ingest_batch")
+def _write_batch(df: DataFrame, path: str, partition_by: list[str]) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def start_incremental_ingest(
@@ -59,33 +92,29 @@ def start_incremental_ingest(
     if files_per_batch:
         stream = stream.option("maxFilesPerTrigger", files_per_batch)
 
-    headers_path, waiting_path = _memory_paths(checkpoint_dir)
+    # Every share of a file needs its header.
+    own = F.array(F.pmod(F.hash("line_no"), F.lit(SHARES)))
+    shares = F.when(F.col("line_no") == 1, F.sequence(F.lit(0), F.lit(SHARES - 1))).otherwise(own)
+    lines = stream.parquet(landing_dir).select("source_file", F.explode(shares).alias("share"), "line_no", "line")
+    complete = lines.groupBy("source_file", "share").transformWithStateInPandas(
+        LinesWithHeader(), f"source_file string, header string, {LINE}", "Append", "None")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumn("ingest_batch", F.lit(batch_id))
-        _write_batch(arrived.where("line_no = 1"), headers_path, ["ingest_batch"])
-        headers = _read_memory(spark, headers_path).where(F.col("ingest_batch") <= batch_id)
-        known = headers.groupBy("source_file").agg(F.min("ingest_batch").alias("header_batch"))
-        _write_batch(arrived.join(known, "source_file", "left_anti"), waiting_path, ["ingest_batch"])
-        released = (
-            _read_memory(spark, waiting_path)
-            .where(F.col("ingest_batch") < batch_id)
-            .join(known.where(F.col("header_batch") == batch_id), "source_file", "left_semi")
-        )
-        lines = batch.join(known, "source_file", "left_semi").select(*batch.columns).unionByName(released.select(*batch.columns))
-        classified = classify_lines(lines, readable_layouts(headers.drop("ingest_batch"))).withColumn("ingest_batch", F.lit(batch_id))
+        batch.persist()
+        headers = batch.select("source_file", F.lit(1).alias("line_no"), F.col("header").alias("line")).distinct()
+        classified = classify_lines(batch.drop("header"), readable_layouts(headers)).withColumn("ingest_batch", F.lit(batch_id))
         classified.persist()
         try:
-            _write_batch(accepted_rows(classified).withColumn("ingest_batch", F.lit(batch_id)), fact_path,
-                         ["year", "ingest_batch"])
-            _write_batch(rejected_rows(classified).withColumn("ingest_batch", F.lit(batch_id)), quarantine_path,
-                         ["ingest_batch"])
+            _write_batch(accepted_rows(classified).withColumn("ingest_batch", F.lit(batch_id)), fact_path, ["year", "ingest_batch"])
+            _write_batch(rejected_rows(classified).withColumn("ingest_batch", F.lit(batch_id)), quarantine_path, ["ingest_batch"])
         finally:
             classified.unpersist()
+            batch.unpersist()
 
-    writer = stream.parquet(landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
+    writer = complete.writeStream.foreachBatch(process).outputMode("append").option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with disk_backed_state(spark):
+        return writer.start()
 
 
 def run_incremental_ingest(spark: SparkSession, landing_dir: str, fact_path: str, quarantine_path: str,

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import pytest
 
+from metroflow.functions.dates import parse_request_date
+from metroflow.functions.text import station_key
 from metroflow.operators.ingest import classify_lines
+from metroflow.operators.lookups import lookup_period_total, sql_period_total
 from metroflow.operators.stations import with_station_lines
 from metroflow.plans.pipelines import ingest_ridership
 from metroflow.plans.reports import avg_null_as_zero
-from metroflow.sinks import writes
+from metroflow.sinks.snapshots import read_published
 from metroflow.sources.raw_csv import split_csv_line, typed_records
 from tests.test_headers import lines_df
 from tests.test_search_and_dedupe import fact_df, r
@@ -21,6 +24,25 @@ def test_only_the_spaces_after_a_comma_are_skipped(spark):
     assert [x[0] for x in df.select(split_csv_line("line")).collect()] == [["  a", "b ", "c,d"], ["x", "y"], [""]]
 
 
+def test_a_mark_that_a_field_begins_with_is_kept(spark):
+    # Made-up lines with control characters.
+    df = spark.createDataFrame([("\x01a,\x01b",), (" \x01a, \x01b",), ("  ",)], "line string")
+    assert [x[0] for x in df.select(split_csv_line("line")).collect()] == [["\x01a", "\x01b"], [" \x01a", "\x01b"], ["  "]]
+
+
+def test_a_line_break_after_a_date_or_code_is_not_ignored(spark):
+    # Made-up values with a stray line break.
+    df = spark.createDataFrame([("2008-01-01\n", "0512\n"), ("2008-01-01 00:00:00\n", "512"), ("2008-01-01", "0512")], "d string, code string")
+    assert [tuple(x) for x in df.select(parse_request_date("d").isNull(), station_key("code")).collect()] == [
+        (True, "0512\n"), (True, "512"), (False, "512")]
+    fact = fact_df(spark, [r("1", "A", "승차", [1] * 20)])
+    date = fact.first()["service_date"].isoformat()
+    rows = [(i, d, "1", "A", "승차", "ALL") for i, d in enumerate([date, f"{date}\n", f"{date} 00:00:00", f"{date} 00:00:00\n"])]
+    requests = spark.createDataFrame(rows, "request_id long, service_date string, station_id string, station_name string, direction string, period string")
+    for answers in (lookup_period_total(requests, fact), sql_period_total(spark, requests, fact)):
+        assert sorted(map(tuple, answers.collect())) == [(0, 20), (1, None), (2, 20), (3, None)]
+
+
 def test_a_cell_of_commas_is_empty(spark):
     # Made-up line with a deliberately odd count.
     row = classify_lines(lines_df(spark, {"a.csv": [HEADER, '2020-01-01,1,A,승차,","']})).first()
@@ -42,17 +64,8 @@ def test_rejected_batch_leaves_its_quarantine_and_the_stored_fact(spark, tmp_dir
     ingest_ridership(lines_df(spark, {"a.csv": [HEADER, "2020-01-01,1,A,승차,5"]}), fact, bad)
     with pytest.raises(ValueError):
         ingest_ridership(lines_df(spark, {"b.csv": [HEADER, "never,1,A,승차,5"]}), fact, bad)
-    assert spark.read.parquet(fact).count() == 1
-    assert [x["reason"] for x in spark.read.parquet(bad).collect()] == ["bad_date"]
-
-
-def test_failed_replacement_puts_the_old_table_back(spark, tmp_dir):
-    """The new copy is made to vanish before the last step, so that its move fails."""
-    target = f"{tmp_dir}/table"
-    spark.range(3).write.parquet(target)
-    with pytest.raises(Exception):
-        writes.replace_validated(spark, lambda path: None, target, lambda path: None)
-    assert spark.read.parquet(target).count() == 3
+    assert read_published(spark, fact).count() == 1
+    assert [x["reason"] for x in read_published(spark, bad).collect()] == ["bad_date"]
 
 
 def test_inferred_types_are_found_per_header(spark, tmp_dir):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metroflow.operators.ingest import boarding_line_counts, classify_lines, clean_rows, load_report
 from metroflow.plans.pipelines import ingest_ridership, read_ingested
+from metroflow.sinks.snapshots import read_published
 from metroflow.schema import SLOTS
 from tests.support import same_multiset
 from tests.test_headers import lines_df
@@ -103,14 +104,14 @@ def test_boarding_line_counts(batch):
 def test_ingest_pipeline_writes_validated_year_partitions(spark, batch, tmp_dir):
     fact, quarantine, report = f"{tmp_dir}/fact", f"{tmp_dir}/quarantine", f"{tmp_dir}/report"
     result = ingest_ridership(batch, fact, quarantine, report)
-    written_report = {r["source_file"]: r["file_error"] for r in spark.read.parquet(report).collect()}
+    written_report = {r["source_file"]: r["file_error"] for r in read_published(spark, report).collect()}
     assert written_report["/in/notes.txt"] == "not_csv" and written_report["/in/a_2010.csv"] is None
     assert (result.loaded, result.rejected, result.header_lines) == (7, 2, 1)
     written = read_ingested(spark, fact)
     assert written.count() == 7
     assert sorted(r["year"] for r in written.select("year").distinct().collect()) == [2010, 2011, 2012]
-    assert spark.read.parquet(quarantine).count() == 2
-    # A second run replaces the table; the earlier copy is moved aside, not deleted.
+    assert read_published(spark, quarantine).count() == 2
+    # A second run replaces the table.
     again = ingest_ridership(batch, fact, quarantine)
     assert again.loaded == 7 and read_ingested(spark, fact).count() == 7
 

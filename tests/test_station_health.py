@@ -13,6 +13,7 @@ from metroflow.plans.models import forecast_backtest
 from metroflow.plans.pipelines import monthly_refresh
 from metroflow.plans.quality import reload_impact
 from metroflow.plans.station_health import repair_station_codes, station_data_gaps, station_level_shifts
+from metroflow.sinks.snapshots import read_published
 from metroflow.sinks.writes import write_fact
 from metroflow.sources import tables
 from tests.support import same_multiset
@@ -102,12 +103,12 @@ def test_refresh_adds_a_batch_and_repeats_without_effect(spark, data_root, tmp_d
     folder = str(data_root / "sf0.001")
     fact, lines, pages = tables.fact(spark, folder), tables.raw_lines(spark, folder), tables.station_pages(spark, folder)
     write_fact(fact.select(*clean_rows(lines).drop("year").columns), f"{tmp_dir}/fact")
-    first = rows(spark.read.parquet(monthly_refresh(lines, pages, tmp_dir)).drop("year"))
+    first = rows(read_published(spark, monthly_refresh(lines, pages, tmp_dir)).drop("year"))
     everything = fact.select(*clean_rows(lines).drop("year").columns).unionByName(clean_rows(lines).drop("year")).where("service_date is not null")
     ok, why = same_multiset([x[:-1] for x in first], rows(daily_totals(everything)))
     assert ok, why
-    assert rows(spark.read.parquet(monthly_refresh(lines, pages, tmp_dir)).drop("year")) == first
+    assert rows(read_published(spark, monthly_refresh(lines, pages, tmp_dir)).drop("year")) == first
     bad = lines_df(spark, {"b.csv": [HEADER, "never,1,A,승차,5"]})
     stored = spark.read.parquet(f"{tmp_dir}/fact").count()
-    assert rows(spark.read.parquet(monthly_refresh(bad, pages.limit(0), tmp_dir)).drop("year")) == first
+    assert rows(read_published(spark, monthly_refresh(bad, pages.limit(0), tmp_dir)).drop("year")) == first
     assert spark.read.parquet(f"{tmp_dir}/fact").count() == stored

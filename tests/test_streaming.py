@@ -57,7 +57,7 @@ def test_incremental_ingest_of_files_split_over_landings(spark, tmp_dir):
     run_incremental_ingest(spark, landing, fact, quarantine, ckpt)
     ok, why = same_multiset([tuple(x) for x in read_streamed_fact(spark, fact).collect()], [tuple(x) for x in clean_rows(lines).collect()])
     assert ok, why
-    assert lines_without_header(spark, ckpt).count() == 0
+    assert lines_without_header(spark, ckpt).count() == 0  # released lines have left the state
 
 
 def test_daily_traffic_stream_applies_resends_and_late_rows(spark, tmp_dir):

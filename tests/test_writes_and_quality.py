@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.plans import quality, reports
-from metroflow.plans.pipelines import publish_clean_csv, publish_table
+from metroflow.plans.pipelines import publish_clean_csv, publish_table, read_published_csv
 from metroflow.schema import FACT_COLUMNS, SLOTS
 from metroflow.sinks import writes
+from metroflow.sinks.snapshots import read_published, snapshot_path
 from tests.support import same_multiset
 from tests.test_headers import lines_df
 from tests.test_search_and_dedupe import fact_df, r
@@ -73,14 +74,14 @@ def test_clean_csv_round_trip_and_replacement(spark, tmp_dir, shared_fact):
     path = f"{tmp_dir}/export"
     publish_clean_csv(rows, path)
     publish_clean_csv(rows.limit(10), path)
-    back = writes.read_clean_csv(spark, path)
+    back = read_published_csv(spark, path)
     assert back.count() == 10
     publish_clean_csv(rows, path)
-    ok, why = same_multiset([tuple(x) for x in writes.read_clean_csv(spark, path).collect()],
+    ok, why = same_multiset([tuple(x) for x in read_published_csv(spark, path).collect()],
                             [tuple(x) for x in rows.collect()])
     assert ok, why
-    assert sorted(f.name for f in Path(path).glob("[!._]*"))[0] == "header.csv"
-    (header,) = [x["value"] for x in spark.read.text(path).where(F.col("value").startswith("날짜")).collect()]
+    assert sorted(f.name for f in Path(snapshot_path(spark, path)).glob("[!._]*"))[0] == "header.csv"
+    (header,) = [x["value"] for x in spark.read.text(snapshot_path(spark, path)).where(F.col("value").startswith("날짜")).collect()]
     assert header.startswith("날짜,요일,역번호,역명,구분,05~06") and header.endswith("23~24,24~")
 
 
@@ -97,7 +98,7 @@ def test_publish_never_replaces_with_an_empty_table(spark, tmp_dir, shared_fact)
     publish_table(shared_fact.limit(5), path)
     with pytest.raises(ValueError):
         publish_table(shared_fact.limit(0), path)
-    assert spark.read.parquet(path).count() == 5
+    assert read_published(spark, path).count() == 5
 
 
 def test_resent_groups_are_exact(spark):
