@@ -2,8 +2,8 @@
 
 ``data_dir`` holds the stored tables as ``<name>.parquet``: ``metro_hourly``
 (the hourly fact), ``metro_raw_lines`` (landed raw CSV files, one row per
-line), ``station_pages`` (landed station-feed pages), ``total_requests``
-and ``search_terms``.  Every job reads whole tables and returns a DataFrame;
+line), ``station_pages`` (landed station-feed pages), ``total_requests``,
+``search_terms``, ``line_changes`` and ``station_mentions``.  Every job reads whole tables and returns a DataFrame;
 jobs that write tables write them to fresh folders under the session's
 ``spark.checkpoint.dir`` and return what they wrote, read back.
 """
@@ -13,8 +13,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.operators import dedupe, headers, ingest, lookups, search, stations
-from metroflow.plans import analytics, cards, estimates, models, pipelines, quality, reports, station_health
+from metroflow.operators import dedupe, headers, ingest, line_service, lookups, search, spelling, stations
+from metroflow.plans import (
+    analytics,
+    calendar_effects as effects,
+    cards,
+    estimates,
+    fact_history,
+    missing_hours,
+    models,
+    pipelines,
+    quality,
+    reports,
+    station_health,
+    traffic_summaries,
+)
 from metroflow.schema import FACT_COLUMNS, SLOTS, STORED_FACT_COLUMNS
 from metroflow.session import fresh_dir, staged
 from metroflow.sinks import writes
@@ -156,6 +169,18 @@ def latest_delivery_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_published(spark, path).select(*STORED_FACT_COLUMNS)
 
 
+def trusted_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return one row per station, day and direction, free of reruns, resends and missing codes."""
+    path = fresh_dir(spark, "trusted_fact")
+    pipelines.build_trusted_fact(tables.fact(spark, data_dir), _stations(spark, data_dir), path, fresh_dir(spark, "unusable_rows"))
+    return read_published(spark, path)
+
+
+def traffic_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's traffic as the stored fact showed it after every load that changed it."""
+    return fact_history.traffic_as_known(tables.fact(spark, data_dir))
+
+
 def report_export(spark: SparkSession, data_dir: str, first: int = 2008, last: int = 2021,
                   line: str = "all") -> DataFrame:
     """Write the fact rows of a year range and a line as a CSV report; return the report read back."""
@@ -350,6 +375,21 @@ def station_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.station_search(tables.search_terms(spark, data_dir), tables.fact(spark, data_dir))
 
 
+def station_spelling_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that hand-typed names probably mean, in spite of slips."""
+    return spelling.station_spelling_matches(tables.station_mentions(spark, data_dir), tables.fact(spark, data_dir))
+
+
+def line_traffic_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly traffic per line, by the lines that served each station on the day of travel."""
+    return line_service.line_traffic_as_of(tables.fact(spark, data_dir), tables.line_changes(spark, data_dir))
+
+
+def line_opening_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders a station gained when a line began to serve it, beside the change at all other stations."""
+    return line_service.line_opening_effect(tables.fact(spark, data_dir), tables.line_changes(spark, data_dir))
+
+
 # --- dashboard analyses -----------------------------------------------------------------------
 
 
@@ -516,6 +556,33 @@ def forecast_backtest(spark: SparkSession, data_dir: str, horizon: int = 28) ->
     return models.forecast_backtest(tables.fact(spark, data_dir), horizon)
 
 
+def missing_hour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Riders of the hours that files left empty, estimated from the station's other days and the rest of the day."""
+    return missing_hours.missing_hour_estimates(dedupe.latest_delivery(tables.fact(spark, data_dir)))
+
+
+def hidden_hour_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far these estimates, and plain means, are from known cells hidden from them."""
+    return missing_hours.hidden_hour_errors(dedupe.latest_delivery(tables.fact(spark, data_dir)))
+
+
+def calendar_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the effects of weekday, season and trend on its daily traffic, with standard errors."""
+    return effects.calendar_effects(tables.fact(spark, data_dir))
+
+
+def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic by year, season and weekday with every subtotal."""
+    return traffic_summaries.traffic_cube(tables.fact(spark, data_dir))
+
+
+def traffic_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write monthly sketches; answer from them how many stations and what traffic every range of years had."""
+    path = fresh_dir(spark, "monthly_sketches")
+    pipelines.publish_table(traffic_summaries.monthly_sketches(tables.fact(spark, data_dir)), path)
+    return traffic_summaries.traffic_of_year_ranges(read_published(spark, path))
+
+
 # --- further views ----------------------------------------------------------------------------
 
 

@@ -142,6 +142,15 @@ def build_station_history(pages: DataFrame, history_path: str) -> None:
     publish_table(merge_station_run(history_from_runs(earlier), newest), history_path)
 
 
+def build_trusted_fact(fact: DataFrame, stations: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Publish one row per station, day and direction, and the rows that cannot be used with the reason."""
+    from metroflow.plans.fact_history import trusted_rows, usable_rows
+
+    rows = staged(usable_rows(fact, stations), "usable-rows")
+    publish_table(rows.where("reason is not null"), quarantine_path, require_rows=False)
+    publish_table(trusted_rows(rows.where("reason is null")), table_path)
+
+
 def monthly_refresh(lines: DataFrame, pages: DataFrame, warehouse: str) -> str:
     """Take in newly landed files and station pages, then rewrite every derived table of a warehouse folder.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,16 +71,17 @@ def station_level_shifts(fact: DataFrame) -> DataFrame:
     )
 
 
-def repair_station_codes(fact: DataFrame, stations: DataFrame) -> DataFrame:
+def repair_station_codes(fact: DataFrame, stations: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Every fact row with a station code, taken from its name where the row has none and the name has only one.
 
     Names are compared trimmed, ignoring case and accents, with those of coded
-    fact rows and of the station table.  ``code_from`` tells where the code
+    fact rows and of the station table; ``known`` adds further fact rows to
+    learn names from.  ``code_from`` tells where the code
     comes from: ``row``, ``name``, or nowhere since the name has several codes
     (``ambiguous``) or none (``unknown``).  Rows that have a code are not shuffled.
     """
     code, name = station_key(empty_to_null("station_id")), empty_to_null(trim_text("station_name"))
-    pairs = fact.select(code.alias("code"), name.alias("name")).unionByName(stations.select(code.alias("code"), name.alias("name")))
+    pairs = reduce(DataFrame.unionByName, [rows.select(code.alias("code"), name.alias("name")) for rows in (fact, stations, known) if rows is not None])
     spelled = pairs.where("name is not null").distinct()
     known = (
         spelled.where("code is not null").select("code", collated("name").alias("name")).distinct()

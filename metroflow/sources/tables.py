@@ -32,3 +32,13 @@ def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "search_terms")
+
+
+def line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The operator's log of lines that began or ceased to serve a station."""
+    return read_table(spark, data_dir, "line_changes")
+
+
+def station_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station names typed by hand."""
+    return read_table(spark, data_dir, "station_mentions")

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["metro_hourly", "metro_raw_lines", "station_pages", "total_requests", "search_terms"]
+TABLES = ["metro_hourly", "metro_raw_lines", "station_pages", "total_requests", "search_terms", "line_changes", "station_mentions"]
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

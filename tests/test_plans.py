@@ -19,7 +19,8 @@ FACT_JOBS = [
     "station_feed_changes", "station_history", "late_delivery_report", "resent_file_groups",
     "approx_distinct_station_days", "approx_traffic_quantiles", "anomalous_station_days", "ridership_forecast",
     "station_hourly_share", "delivery_revision_diff", "daily_station_traffic", "station_hourly_profiles",
-    "boarding_preview", "feed_run_report", "approx_top_stations",
+    "boarding_preview", "feed_run_report", "approx_top_stations", "traffic_as_known", "line_traffic_as_of",
+    "line_opening_effect", "station_spelling_matches", "missing_hour_estimates", "traffic_cube", "traffic_sketches",
 ]
 
 

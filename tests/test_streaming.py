@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from metroflow.operators.dedupe import latest_delivery
 from metroflow.operators.ingest import clean_rows
 from metroflow.plans.analytics import daily_station_traffic
+from metroflow.schema import RAW_LINES_SCHEMA
 from metroflow.streaming.daily_traffic_stream import read_daily_traffic, run_daily_traffic_stream
+from metroflow.streaming.delivery_bursts import read_bursts, read_late_files, start_burst_stream
 from metroflow.streaming.ingest_stream import lines_without_header, read_streamed_fact, run_incremental_ingest
 from tests.support import same_multiset
 from tests.test_ingest import BATCH
@@ -93,3 +95,30 @@ def test_repeated_rows_of_a_delivery_split_over_batches_count_once(spark, tmp_di
         land(fact_df(spark, rows), landing)
         run_daily_traffic_stream(spark, landing, state, out, ckpt)
     assert [tuple(x)[2:] for x in read_daily_traffic(spark, out).collect()] == [(20, 40, 60)]
+
+
+def bursts_and_late(spark, tmp_dir, batches, gap="6 hours"):
+    """Invented files (name, hour of arrival, lines), landed batch by batch."""
+    landing, state, ckpt = (f"{tmp_dir}/{n}" for n in ("landing", "state", "ckpt"))
+    start = dt.datetime(2020, 1, 1)
+    for files in batches:
+        rows = [(0, name, n, "", start + dt.timedelta(hours=hour)) for name, hour, lines in files for n in range(1, lines + 1)]
+        land(spark.createDataFrame(rows, RAW_LINES_SCHEMA), landing)
+        start_burst_stream(spark, landing, state, ckpt, gap).awaitTermination()
+    hours = lambda t: (t - start).total_seconds() / 3600
+    found = sorted((hours(x["burst_start"]), hours(x["burst_end"]), x["source_files"], x["lines"]) for x in read_bursts(spark, state, gap).collect())
+    return found, sorted(x["source_file"] for x in read_late_files(spark, state).collect())
+
+
+def test_bursts_in_any_order_of_reading(spark, tmp_path):
+    files = [("a", 0, 2), ("b", 5.9, 1), ("c", 11.9, 1), ("d", 30, 1), ("e", 30, 3), ("f", 17.8, 1)]
+    want = [(0, 5.9, ["a", "b"], 3), (11.9, 17.8, ["c", "f"], 2), (30, 30, ["d", "e"], 4)]
+    assert bursts_and_late(spark, tmp_path / "1", [files[:3], files[3:]]) == (want, [])
+    assert bursts_and_late(spark, tmp_path / "2", [files[3:], files[:3]]) == (want, ["a", "b", "c"])
+    assert bursts_and_late(spark, tmp_path / "3", [files]) == (want, [])
+
+
+def test_a_late_file_joins_two_bursts(spark, tmp_path):
+    """The first burst is closed when its neighbour arrives; a file of the burst still open is not late."""
+    got = bursts_and_late(spark, tmp_path, [[("a", 0, 1), ("b", 10, 1)], [("z", 30, 1)], [("m", 5, 1), ("y", 26, 1)]])
+    assert got == ([(0, 10, ["a", "b", "m"], 3), (26, 30, ["y", "z"], 2)], ["m"])
