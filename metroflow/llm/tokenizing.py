@@ -15,6 +15,7 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
+from unicodedata import normalize
 
 from tokenizers import Tokenizer
 
@@ -45,10 +46,23 @@ def word_keys(text: str) -> list[str]:
     return keys
 
 
-def stem_and_marks(key: str) -> tuple[str, ...]:
-    """A word and the marks that end it, which the vocabularies encode apart from letters and digits."""
+def ends_in_letter(stem: str) -> bool:
+    """Whether a word still ends in a letter or digit after a tokenizer has normalised it and made it lower case.
+
+    Some letters become a letter and a combining mark, which belongs to what follows.
+    """
+    last = stem[-1:]
+    return last.isalnum() and (last.isascii() or normalize("NFC", last).lower()[-1].isalnum())
+
+
+def stem_and_marks(key: str, whole: tuple[str, ...] = ()) -> tuple[str, ...]:
+    """A word and the marks that end it, which the vocabularies encode apart from letters and digits.
+
+    Words that hold one of the strings in ``whole`` stay in one piece.
+    """
     stem = key.rstrip(string.punctuation)
-    return (stem, AS_WRITTEN + key[len(stem) :]) if stem != key and stem[-1:].isalnum() else (key,)
+    apart = stem != key and ends_in_letter(stem) and not any(text in key for text in whole)
+    return (stem, AS_WRITTEN + key[len(stem) :]) if apart else (key,)
 
 
 def slices(text: str) -> Iterator[str]:
@@ -60,12 +74,16 @@ def slices(text: str) -> Iterator[str]:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remember`` words."""
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remember`` words.
+
+    The ids are those that the tokenizer gives for the whole text: strings of its
+    special tokens in a text become these tokens.
+    """
 
     def __init__(self, definition: str, remember: int = 750_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.remember = remember
         self.known: dict[str, bytes] = {}
 
@@ -83,7 +101,7 @@ class WordEncoder:
         return b"".join(found)
 
     def _learn(self, keys: set[str]) -> dict[str, bytes]:
-        parts = {key: stem_and_marks(key) for key in keys}
+        parts = {key: stem_and_marks(key, self.special) for key in keys}
         new = [part for part in {p for each in parts.values() for p in each} if part not in self.known]
         written = [part[1:] if part[:1] == AS_WRITTEN else f" {part}" for part in new]
         coded = self.tokenizer.encode_batch_fast(written, add_special_tokens=False)
