@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +44,26 @@ def staged(df: DataFrame, name: str, **options: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession, name: str) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives ``stage(df, table)``, which stores a result for later steps; all of them are removed at the end.
+
+    Whatever is to outlive them has to be computed from them and stored
+    elsewhere before.  They lie in one new shared folder.
+    """
+    root = fresh_dir(spark, name)
+
+    def stage(df: DataFrame, table: str) -> DataFrame:
+        df.write.parquet(f"{root}/{table}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{table}")
+
+    try:
+        yield stage
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
