@@ -10,6 +10,8 @@ short runs in it with the smallest hash, and equal windows have equal anchors.
 Neighbours with the same anchor form a stretch.  Equal stretches are copies as
 a whole; only where different stretches have equal anchors, as at the ends of a
 passage, are the windows of one copy of each compared.
+
+Everything but the ranges to delete is removed before the texts are cut.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from metroflow.llm.common import document_key, word_blocks
-from metroflow.session import staged
+from metroflow.session import scratch_tables, staged
 
 BATCH_ROWS = 200_000
 WORD = re.compile(r"[^ \t-\r]+")
@@ -53,16 +55,16 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def stretches(words: list[bytes], least: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor and hash (high, low) of every stretch."""
+    """First window, number of windows, anchor and hash of every stretch; a stretch is told by the last two together."""
     hashes, short = word_hashes(words), max(1, least // 3)
     runs = joined(hashes[:, 0], short, mixed)
     smallest = joined(np.arange(len(runs)), least - short + 1, lambda a, b: np.where(runs[b] < runs[a], b, a))
     starts = np.flatnonzero(np.diff(smallest, prepend=-1))
     n = np.diff(starts, append=len(smallest))
-    windows = joined(hashes, least, mixed)
+    windows = joined(hashes[:, 1], least, mixed)
     # The first and the last window overlap, so they and their distance tell the whole stretch.
-    whole = mixed(mixed(windows[starts], windows[starts + n - 1]), n.astype(np.uint64)[:, None])
-    return starts, n, runs[smallest[starts]], whole[:, 0], whole[:, 1]
+    whole = mixed(mixed(windows[starts], windows[starts + n - 1]), n.astype(np.uint64))
+    return starts, n, runs[smallest[starts]], whole
 
 
 def marked_windows(words: list[bytes], least: int, first: int, marks: pa.Scalar) -> tuple[np.ndarray, ...]:
@@ -102,15 +104,22 @@ def _by_text(texts: DataFrame, names: list[str], find: Callable[..., tuple[np.nd
     return texts.mapInArrow(run, ", ".join(f"{name} long" for name in names))
 
 
-def later_copies(rows: DataFrame, same: list[str], least: int) -> DataFrame:
-    """Words (first, after the last) of the stretches that agree in ``same`` with an earlier one."""
-    first = rows.groupBy(*same).agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("copies")).where("copies > 1")
-    later = rows.join(first, same).where(F.struct("doc", "at") != F.col("first"))
+def later_copies(rows: DataFrame, groups: DataFrame, same: list[str], least: int) -> DataFrame:
+    """Words (first, after the last) of the stretches that agree in ``same`` with an earlier one.
+
+    ``groups`` is stored, so that adaptive execution can split the join where one passage has very many copies.
+    """
+    later = rows.join(groups.where("copies > 1"), same).where(F.struct("doc", "at") != F.struct("first.doc", "first.at"))
     # A copy that overlaps the first one in its own document loses only what lies beyond it.
     within = F.when(F.col("first.doc") == F.col("doc"), F.col("first.at") + least).otherwise(0)
     return later.select("doc", F.greatest("at", within).alias("start"), (F.col("at") + F.col("n") + (least - 1)).alias("end"))
 
 
+def grouped(rows: DataFrame, same: list[str]) -> DataFrame:
+    """The first of the stretches that agree in ``same``, and how many there are; copies are combined before they move."""
+    return rows.groupBy(*same).agg(F.min(F.struct("doc", "at", "n")).alias("first"), F.count("*").alias("copies"))
+
+
 def merged(spans: DataFrame) -> DataFrame:
     """One row per document with its spans as ``ranges`` in order that neither overlap nor touch."""
 
@@ -136,23 +145,24 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
 
     Returns ``doc`` (id and text hash), ``starts`` and ``ends`` (exclusive).
     """
-    doc = F.struct("doc_id", "text_hash").alias("doc")
+    doc, whole = F.struct("doc_id", "text_hash").alias("doc"), ["anchor", "whole"]
     texts = docs.where("text is not null").select(*document_key(), F.col("text").cast("binary"))
-    found = staged(_by_text(texts, ["at", "n", "anchor", "high", "low"], stretches, least), "passage-stretches")
-    repeated = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
-    found = staged(found.join(repeated, "anchor"), "repeated-anchors").select(doc, "at", "n", "anchor", "high", "low")
-
-    whole = ["anchor", "high", "low"]
-    differ = (F.min("high") != F.max("high")) | (F.min("low") != F.max("low"))
-    shared = found.groupBy("anchor").agg(differ.alias("differ")).where("differ").select("anchor")
-    one_each = found.join(shared, "anchor").groupBy(*whole).agg(F.min(F.struct("doc", "at", "n")).alias("first")).select("first.*")
-    marks = one_each.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
-    marked = texts.withColumn("doc", doc).join(marks, "doc").select("doc_id", "text_hash", "text", "marks")
-    windows = staged(_by_text(marked, ["at", "high", "low"], marked_windows, least), "passage-windows")
-    windows = windows.select(doc, "at", F.lit(1).alias("n"), "high", "low")
-
-    spans = later_copies(found, whole, least).unionByName(later_copies(windows, ["high", "low"], least))
-    return merged(spans.where("start < end")).select(doc, "starts", "ends")
+    with scratch_tables(docs.sparkSession, "passages") as stage:
+        found = stage(_by_text(texts, ["at", "n", *whole], stretches, least), "stretches")
+        repeated = stage(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "repeated-anchors")
+        found = stage(found.join(repeated, "anchor").select(doc, "at", "n", *whole), "repeated-stretches")
+        groups = stage(grouped(found, whole), "different-stretches")
+
+        # Only where different stretches have the same anchor are single windows compared, those of one copy of each.
+        shared = stage(groups.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"), "shared-anchors")
+        marks = groups.join(shared, "anchor").select("first.*").groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
+        marked = texts.withColumn("doc", doc).join(stage(marks, "marks"), "doc").select("doc_id", "text_hash", "text", "marks")
+        windows = stage(_by_text(marked, ["at", "high", "low"], marked_windows, least), "windows")
+        windows = windows.select(doc, "at", F.lit(1).cast("long").alias("n"), "high", "low")
+        same_windows = stage(grouped(windows, ["high", "low"]).where("copies > 1"), "repeated-windows")
+
+        spans = later_copies(found, groups, whole, least).unionByName(later_copies(windows, same_windows, ["high", "low"], least))
+        return staged(merged(spans.where("start < end")).select(doc, "starts", "ends"), "repeated-passages")
 
 
 def without_words(text: str, starts: list[int], ends: list[int]) -> str:
