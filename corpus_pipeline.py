@@ -30,15 +30,32 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return line_dedup.drop_repeated_passages(docs)
 
 
+def _stored_fingerprints(spark: SparkSession, prints: DataFrame, sf_dir: str) -> DataFrame:
+    """Fingerprints of texts as they are stored, for those cut since: they are shorter than ``n_chars`` says."""
+    stored = read_table(spark, sf_dir, "documents").select("doc_id", "n_chars", simhash.fingerprint_column().alias("whole"))
+    whole = stored.groupBy("doc_id", "n_chars").agg(F.min("whole").alias("whole"))
+    text = F.when(F.col("chars") < F.col("n_chars"), F.col("whole"))
+    return prints.join(whole, ["doc_id", "n_chars"], "left").withColumn("whole", F.coalesce(text, F.col("print")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near-duplicates, the one with the smallest id; null ids come last.
 
+    A near copy that lost its repeated passages no longer looks like one, so
+    texts are compared as they are stored first, and then as they are now.
     Rows are told apart by id and text, so a null or reused id never takes
     another text with it.
     """
-    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("no_id"), *document_key()))
-    found = simhash.near_duplicates(keyed.select(F.col("_key").alias("doc_id"), "text"), shingle=3, distance=3)
-    kept = found.select(F.col("component_id").alias("_kept")).distinct()
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), *document_key())
+    sizes = ["doc_id", "n_chars"] if "n_chars" in docs.columns else []
+    prints = staged(docs.select(key.alias("key"), *sizes, F.length("text").alias("chars"), simhash.fingerprint_column().alias("print")), "fingerprints-now")
+    kept = prints.select("key").distinct()
+    if sizes:
+        whole = _stored_fingerprints(spark, prints, sf_dir).select(F.col("key").alias("doc_id"), F.col("whole").alias("print"))
+        kept = staged(simhash.group_fingerprints(whole).select(F.col("component_id").alias("key")).distinct(), "kept-whole-texts")
+    now = prints.join(kept, "key", "left_semi").select(F.col("key").alias("doc_id"), "print")
+    kept = simhash.group_fingerprints(now).select(F.col("component_id").alias("_kept")).distinct()
+    keyed = docs.withColumn("_key", key)
     return keyed.join(kept, F.col("_key") == F.col("_kept"), "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
