@@ -137,7 +137,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> Dat
     any other.  Null ids take part in linking but name no component unless all
     of its ids are null.  An empty table gives an empty result.
     """
-    rows = staged(docs.select("doc_id", fingerprint_column(shingle=shingle).alias("print")), "fingerprints")
+    return group_fingerprints(docs.select("doc_id", fingerprint_column(shingle=shingle).alias("print")), distance)
+
+
+def group_fingerprints(rows: DataFrame, distance: int = 3) -> DataFrame:
+    """Add ``component_id`` to rows of ``doc_id`` and ``print``, as ``near_duplicates`` does."""
+    rows = staged(rows, "fingerprints")
     prints = staged(rows.groupBy("print").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     linked = connected_components(linked_fingerprints(prints.select("print"), distance))
     roots = prints.join(linked.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
