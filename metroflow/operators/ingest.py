@@ -38,6 +38,12 @@ def readable(layouts: DataFrame) -> DataFrame:
     return layouts.where(F.col("service_date_pos").isNotNull() & F.col("direction_pos").isNotNull())
 
 
+def file_heads(lines: DataFrame) -> DataFrame:
+    """One row per landed file with its header line (NULL if it has none): source_file, line_no, line."""
+    header = F.min(F.when(F.col("line_no") == 1, F.col("line")))
+    return lines.groupBy("source_file").agg(F.lit(1).alias("line_no"), header.alias("line"))
+
+
 def readable_layouts(lines: DataFrame) -> DataFrame:
     return readable(file_layouts(lines))
 
@@ -146,15 +152,16 @@ def clean_rows(lines: DataFrame) -> DataFrame:
     return accepted_rows(classify_lines(lines))
 
 
-def load_report(lines: DataFrame, classified: DataFrame | None = None, layouts: DataFrame | None = None) -> DataFrame:
+def load_report(lines: DataFrame, classified: DataFrame | None = None, heads: DataFrame | None = None) -> DataFrame:
     """Per landed file: lines read, loaded, rejected, header lines, NULL-key rows, dropped columns, file error.
 
-    ``classified`` and ``layouts`` may pass the already parsed lines and file
-    layouts of the same batch, so that an ingest run reports without parsing
-    twice.
+    The lines are read once for the files and their headers, and once to be
+    parsed.  ``classified`` and ``heads`` may pass what an ingest run has already
+    parsed and stored of the same batch.
     """
-    if layouts is None:
-        layouts = staged(file_layouts(lines), "file-layouts")
+    if heads is None:
+        heads = staged(file_heads(lines), "file-heads")
+    layouts = file_layouts(heads)
     if classified is None:
         classified = classify_lines(lines, readable(layouts))
     counts = (
@@ -171,7 +178,6 @@ def load_report(lines: DataFrame, classified: DataFrame | None = None, layouts:
             ).alias("null_key_rows"),
         )
     )
-    files = lines.select("source_file").distinct()
     error = (
         F.when(~is_csv_file("source_file"), F.lit("not_csv"))
         .when(is_clean_output("source_file"), F.lit("clean_output"))
@@ -180,7 +186,7 @@ def load_report(lines: DataFrame, classified: DataFrame | None = None, layouts:
     )
     zero = F.lit(0).cast("bigint")
     report = (
-        files.join(layouts, "source_file", "left")
+        heads.select("source_file").join(layouts, "source_file", "left")
         .join(counts, "source_file", "left")
         .withColumn("file_error", error)
     )

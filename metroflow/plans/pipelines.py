@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metroflow.operators.headers import file_layouts
-from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, load_report, readable, rejected_rows
+from metroflow.operators.ingest import INGEST_COLUMNS, accepted_rows, classify_lines, file_heads, load_report, readable, rejected_rows
 from metroflow.plans.reports import daily_totals_all_dates, seasonal_rows
 from metroflow.session import staged
 from metroflow.sinks.snapshots import publish, read_published, snapshot_path
@@ -44,8 +44,8 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
     without loadable rows leaves its quarantine and report, but not the fact, changed.
     """
     spark = lines.sparkSession
-    layouts = staged(file_layouts(lines), "file-layouts")
-    parsed = classify_lines(lines, readable(layouts))
+    heads = staged(file_heads(lines), "file-heads")
+    parsed = classify_lines(lines, readable(file_layouts(heads)))
     classified = staged(parsed.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))), "parsed-lines")
     counts = {r["status"]: r["n"] for r in classified.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     loaded, rejected, headers = (counts.get(k, 0) for k in ("loaded", "rejected", "header"))
@@ -57,7 +57,7 @@ def ingest_ridership(lines: DataFrame, fact_path: str, quarantine_path: str,
 
     publish_table(rejected_rows(classified), quarantine_path, require_rows=False)
     if report_path is not None:
-        publish_table(load_report(lines, classified, layouts), report_path, require_rows=False)
+        publish_table(load_report(lines, classified, heads), report_path, require_rows=False)
     if loaded == 0:
         raise NothingLoaded("the batch has no loadable rows; stored data is left as it is")
     publish(spark, fact_path, lambda path: write_fact(accepted_rows(classified), path), validate)

@@ -57,3 +57,9 @@ def test_aggregates_combine_map_side(spark, data_dir):
 def test_weekday_names_join_is_broadcast(spark, data_dir):
     p = plan(jobs.join_weekday_names(spark, data_dir))
     assert "BroadcastHashJoin" in p
+
+
+def test_load_report_parses_the_lines_in_one_scan(spark, data_dir):
+    """The files and their headers are stored before, by one more scan."""
+    p = plan(jobs.load_report(spark, data_dir))
+    assert p.count("metro_raw_lines.parquet") == 1
