@@ -46,23 +46,19 @@ def word_keys(text: str) -> list[str]:
     return keys
 
 
-def ends_in_letter(stem: str) -> bool:
-    """Whether a word still ends in a letter or digit after a tokenizer has normalised it and made it lower case.
-
-    Some letters become a letter and a combining mark, which belongs to what follows.
-    """
-    last = stem[-1:]
-    return last.isalnum() and (last.isascii() or normalize("NFC", last).lower()[-1].isalnum())
-
-
-def stem_and_marks(key: str, whole: tuple[str, ...] = ()) -> tuple[str, ...]:
+def stem_and_marks(key: str) -> tuple[str, ...]:
     """A word and the marks that end it, which the vocabularies encode apart from letters and digits.
 
-    Words that hold one of the strings in ``whole`` stay in one piece.
+    The word has to end in a letter or digit also after a tokenizer has normalised
+    it and made it lower case: some letters become a letter and a combining mark,
+    which belongs to the marks that follow.
     """
     stem = key.rstrip(string.punctuation)
-    apart = stem != key and ends_in_letter(stem) and not any(text in key for text in whole)
-    return (stem, AS_WRITTEN + key[len(stem) :]) if apart else (key,)
+    if stem == key or not (last := stem[-1:]).isalnum():
+        return (key,)
+    if not last.isascii() and not normalize("NFC", last).lower()[-1].isalnum():
+        return (key,)
+    return stem, AS_WRITTEN + key[len(stem) :]
 
 
 def slices(text: str) -> Iterator[str]:
@@ -94,14 +90,17 @@ class WordEncoder:
         keys = word_keys(text)
         found = list(map(self.known.get, keys))
         if None in found:
-            learned = self._learn({key for key, ids in zip(keys, found) if ids is None})
+            special = [string for string in self.special if string in text]
+            learned = self._learn({key for key, ids in zip(keys, found) if ids is None}, special)
             found = [learned[key] if ids is None else ids for key, ids in zip(keys, found)]
             if len(self.known) < self.remember:
                 self.known.update(learned)
         return b"".join(found)
 
-    def _learn(self, keys: set[str]) -> dict[str, bytes]:
-        parts = {key: stem_and_marks(key, self.special) for key in keys}
+    def _learn(self, keys: set[str], special: list[str]) -> dict[str, bytes]:
+        parts = {key: stem_and_marks(key) for key in keys}
+        if special:
+            parts |= {key: (key,) for key in keys if any(string in key for string in special)}
         new = [part for part in {p for each in parts.values() for p in each} if part not in self.known]
         written = [part[1:] if part[:1] == AS_WRITTEN else f" {part}" for part in new]
         coded = self.tokenizer.encode_batch_fast(written, add_special_tokens=False)
