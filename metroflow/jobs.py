@@ -11,7 +11,6 @@ jobs that write tables write them to fresh folders under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metroflow.operators import dedupe, headers, ingest, line_service, lookups, search, spelling, stations
 from metroflow.plans import (
@@ -28,7 +27,7 @@ from metroflow.plans import (
     station_health,
     traffic_summaries,
 )
-from metroflow.schema import FACT_COLUMNS, SLOTS, STORED_FACT_COLUMNS
+from metroflow.schema import FACT_COLUMNS, STORED_FACT_COLUMNS
 from metroflow.session import fresh_dir, staged
 from metroflow.sinks import writes
 from metroflow.sinks.snapshots import read_published
