@@ -9,7 +9,6 @@ groups.  Pairs that meet are verified on the fingerprints themselves.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
 
