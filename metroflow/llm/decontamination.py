@@ -1,8 +1,10 @@
 """Removal of benchmark passages from training documents.
 
-Normalised runs of words of every benchmark item form a hash set that each
-task holds; documents are scanned word by word against it.  The set keeps the
-words themselves, so a hit is verified by the lookup.
+Every run of 13 words of a benchmark item is a window.  One pass over the
+documents tests all their word windows against a hash set of bounded size that
+each task holds.  The few that may be benchmark text are then compared with
+the windows themselves in a join, so the size of the benchmark changes neither
+the number of passes nor the result.
 """
 
 from __future__ import annotations
@@ -10,23 +12,28 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from metroflow.llm.common import document_key, text_or_empty, word_blocks
-from metroflow.session import fresh_dir
+from metroflow.session import staged
 
 WINDOW = 13
-BLOCK_BYTES = 1 << 20  # of benchmark text whose windows are held in memory at a time
+BLOCK_BYTES = 4 << 20  # of one text whose words are held in memory at a time
+SLOTS_PER_WINDOW = 64
+MOST_SLOTS = 1 << 29  # one bit each: 64 MiB in every task
+FACTOR = np.uint64(0x9E3779B97F4A7C15)  # odd, with its bits well spread
+PROBES = [np.uint64(pow(int(FACTOR), n, 1 << 64)) for n in range(2, 6)]
 SEPARATORS = bytes(range(0x30)) + bytes(range(0x3A, 0x41)) + bytes(range(0x5B, 0x61)) + bytes(range(0x7B, 0x80))
 NORMAL = bytes(0x20 if b in SEPARATORS else b for b in bytes(range(256)).lower())
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
-HITS = "n_words long, starts array<long>, ends array<long>, items array<string>"
+LIST_OF_WINDOWS = pa.list_(pa.struct([("words", pa.binary()), ("length", pa.int32()), ("starts", pa.list_(pa.int64()))]))
 
 
 def normalised(text: bytes) -> bytes:
@@ -34,59 +41,107 @@ def normalised(text: bytes) -> bytes:
     return text.translate(NORMAL)
 
 
-class Windows:
-    """The word windows of some benchmark items, each with the items it comes from."""
-
-    def __init__(self, items: list[tuple[str, bytes]]):
-        self.full: dict[bytes, list[str]] = defaultdict(list)
-        self.short: dict[bytes, dict[int, dict[bytes, list[str]]]] = {}
-        for item, text in items:
-            words = normalised(text).split()
-            if len(words) >= WINDOW:
-                for at in range(len(words) - WINDOW + 1):
-                    self.full[b" ".join(words[at : at + WINDOW])].append(item)
-            elif words:
-                by_length = self.short.setdefault(words[0], {})
-                by_length.setdefault(len(words), defaultdict(list))[b" ".join(words)].append(item)
-
-    def hits(self, words: list[bytes]) -> Iterator[tuple[int, int, list[str]]]:
-        """First word, word after the last, and items of every window that occurs."""
-        if len(words) >= WINDOW and self.full:
-            joined, full = b" ".join(words), self.full
-            lengths = np.fromiter(map(len, words), np.int64, len(words))
-            ends = np.cumsum(lengths + 1) - 1
-            spans = zip((ends - lengths).tolist(), ends[WINDOW - 1 :].tolist())
-            for at in [i for i, (a, b) in enumerate(spans) if joined[a:b] in full]:
-                yield at, at + WINDOW, full[b" ".join(words[at : at + WINDOW])]
-        if self.short:
-            for at in [i for i, word in enumerate(words) if word in self.short]:
-                for length, texts in self.short[words[at]].items():
-                    if items := texts.get(b" ".join(words[at : at + length])):
-                        yield at, at + length, items
-
-    def scan(self, text: bytes) -> tuple[int, list[int], list[int], list[str]]:
-        """Number of words, merged ranges of words inside windows, and the items found."""
-        ranges, items, n_words = [], set(), 0
-        for first, words in word_blocks(normalised(text), WINDOW - 1):
+def window_hashes(words: list[bytes]) -> Iterator[tuple[int, np.ndarray]]:
+    """For every length up to that of a window, the hashes of all runs of so many words."""
+    single = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+    runs = np.zeros(len(words) + 1, np.uint64)
+    for length in range(1, min(WINDOW, len(words)) + 1):
+        runs = runs[:-1] * FACTOR + single[length - 1 :]
+        yield length, runs
+
+
+def item_windows(text: bytes) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
+    """Length, words and hashes of the windows of one benchmark item; an item of fewer words is one window."""
+    total = 0
+    for first, words in word_blocks(normalised(text), WINDOW - 1, BLOCK_BYTES):
+        total = first + len(words)
+        if len(words) >= WINDOW:
+            *_, (_, hashes) = window_hashes(words)
+            yield WINDOW, [b" ".join(words[at : at + WINDOW]) for at in range(len(hashes))], hashes
+    if 0 < total < WINDOW:
+        *_, (length, hashes) = window_hashes(words)
+        yield length, [b" ".join(words)], hashes
+
+
+class WindowSet:
+    """A hash set of windows: true for all of them and for very few other runs of words."""
+
+    def __init__(self, bits: np.ndarray, lengths: set[int]):
+        self.bits, self.lengths = bits, lengths
+
+    @staticmethod
+    def slots(hashes: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Where each hash is noted among ``count`` bits (a power of two): index of the 64-bit number, and bit in it."""
+        for probe in PROBES:
+            slot = (hashes * probe) >> np.uint64(65 - count.bit_length())
+            yield slot >> np.uint64(6), slot & np.uint64(63)
+
+    def may_hold(self, hashes: np.ndarray) -> list[int]:
+        """Indexes of the hashes that are in the set."""
+        found = np.ones(len(hashes), bool)
+        for number, bit in self.slots(hashes, 64 * len(self.bits)):
+            found &= (self.bits[number] >> bit & np.uint64(1)).astype(bool)
+        return np.flatnonzero(found).tolist()
+
+    def scan(self, text: bytes) -> tuple[int, list[dict]]:
+        """Number of words, and each run of words that may be a window with the places where it begins."""
+        places: dict[tuple[int, bytes], list[int]] = defaultdict(list)
+        n_words = 0
+        for first, words in word_blocks(normalised(text), WINDOW - 1, BLOCK_BYTES):
             n_words = first + len(words)
-            for start, end, found in self.hits(words):
-                ranges.append((first + start, first + end))
-                items.update(found)
-        merged: list[list[int]] = []
-        for start, end in sorted(ranges):
-            if merged and start <= merged[-1][1]:
-                merged[-1][1] = max(merged[-1][1], end)
-            else:
-                merged.append([start, end])
-        return n_words, [m[0] for m in merged], [m[1] for m in merged], sorted(items)
+            for length, hashes in window_hashes(words):
+                if length in self.lengths:
+                    for at in self.may_hold(hashes):
+                        places[length, b" ".join(words[at : at + length])].append(first + at)
+        return n_words, [{"words": words, "length": length, "starts": starts} for (length, words), starts in places.items()]
 
 
-def _scan_column(windows: Windows) -> Column:
-    @F.pandas_udf(HITS)
-    def scan(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([windows.scan(text) for text in texts], columns=["n_words", "starts", "ends", "items"])
+def _benchmark_windows(benchmark: DataFrame) -> DataFrame:
+    """Every distinct window with its hash and the items it comes from."""
 
-    return scan(text_or_empty().cast("binary"))
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for item, text in zip(*batch.columns):
+                for length, words, hashes in item_windows(text.as_py()):
+                    columns = [[item.as_py()] * len(words), words, np.full(len(words), length, np.int32), hashes.view(np.int64)]
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["item", "words", "length", "hash"])
+
+    items = benchmark.where("text is not null").select(
+        F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.col("text").cast("binary").alias("text")
+    )
+    found = items.mapInArrow(windows, "item string, words binary, length int, hash long")
+    return staged(found.groupBy("words", "length", "hash").agg(F.collect_set("item").alias("items")), "benchmark-windows")
+
+
+def _window_set(windows: DataFrame) -> WindowSet:
+    """The hash set of all ``windows``, of at most ``MOST_SLOTS`` bits; a fuller set only leaves more to compare."""
+    lengths = {length: n for length, n in windows.groupBy("length").count().collect()}  # at most one row per length
+    count = min(MOST_SLOTS, max(64, 1 << (SLOTS_PER_WINDOW * sum(lengths.values())).bit_length()))
+
+    def noted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, bit in WindowSet.slots(batch.column(0).to_numpy().view(np.uint64), count):
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (number, np.uint64(1) << bit)], ["number", "bits"])
+
+    numbers = windows.select("hash").mapInArrow(noted, "number long, bits long").groupBy("number").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bits = np.zeros(count // 64, np.uint64)
+    bits[numbers["number"].to_numpy()] = numbers["bits"].to_numpy().view(np.uint64)
+    return WindowSet(bits, set(lengths))
+
+
+def _scanned(docs: DataFrame, windows: DataFrame) -> DataFrame:
+    """For every row of ``docs`` its key, number of words, and runs of words that may be benchmark windows."""
+    known = docs.sparkSession.sparkContext.broadcast(_window_set(windows))
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [known.value.scan(text.as_py()) for text in batch.column(2)]
+            columns = [pa.array([n for n, _ in found], pa.int64()), pa.array([runs for _, runs in found], LIST_OF_WINDOWS)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["doc_id", "text_hash", "n_words", "windows"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    columns = f"doc_id {doc_id}, text_hash long, n_words long, windows array<struct<words: binary, length: int, starts: array<long>>>"
+    return staged(docs.select(*document_key(), text_or_empty().cast("binary")).mapInArrow(scan, columns), "benchmark-scan")
 
 
 def _covered(ranges: Column) -> Column:
@@ -96,62 +151,57 @@ def _covered(ranges: Column) -> Column:
         (seen["words"] + F.greatest(F.lit(0), r["end"] - F.greatest(seen["upto"], r["start"]))).alias("words"),
     )
     begin = F.struct(F.lit(0).cast("long").alias("upto"), F.lit(0).cast("long").alias("words"))
-    return F.aggregate(F.array_sort(ranges), begin, step, lambda seen: seen["words"])
-
-
-def _block_windows(items: DataFrame) -> Windows:
-    return Windows([(r["item"] or "", bytes(r["text"])) for r in items.collect()])
-
-
-def _hits_of_blocks(docs: DataFrame, scans: list[Callable[[], Column]]) -> DataFrame:
-    """``_doc`` (id and text hash) and ``_earlier``, the hits of all ``scans``, for documents with any; one pass for each scan."""
-    path = fresh_dir(docs.sparkSession, "benchmark-hits")
-    for scan in scans:
-        hits = docs.select(F.struct(*document_key()).alias("_doc"), scan().alias("hit")).where(F.size("hit.starts") > 0)
-        hits.write.mode("append").parquet(path)
-    stored = docs.sparkSession.read.schema(hits.schema).parquet(path)
-    return stored.groupBy("_doc").agg(F.collect_set("hit").alias("_earlier"))
+    return F.aggregate(ranges, begin, step, lambda seen: seen["words"])
+
+
+def _verified(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """One row for each document key with benchmark text: ``_hit_key``, ``ranges`` and ``items``."""
+    runs = scanned.select(F.struct("doc_id", "text_hash").alias("_hit_key"), F.explode("windows").alias("run")).select("_hit_key", "run.*")
+    ranges = F.transform("starts", lambda start: F.struct(start.alias("start"), (start + F.col("length")).alias("end")))
+    hits = runs.join(windows.select("words", "items"), "words").select("_hit_key", ranges.alias("ranges"), "items")
+    together = hits.groupBy("_hit_key").agg(F.collect_set("ranges").alias("ranges"), F.collect_set("items").alias("items"))
+    return staged(
+        together.select(
+            "_hit_key",
+            F.array_sort(F.array_distinct(F.flatten("ranges"))).alias("ranges"),
+            F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
+        ),
+        "benchmark-hits",
+    )
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, name: str = "contamination") -> DataFrame:
-    """Add or replace column ``name`` in every row of ``docs``: the benchmark passages its text holds.
+def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """For every row of ``docs``, the benchmark passages its text holds.
 
-    This struct has ``n_words``, ``n_hit`` (words inside a window of 13 words
-    that some item has too; an item with fewer words is one window),
-    ``ranges`` of hit words (start, end exclusive), the ``items`` found and
+    Returns ``doc_id``, ``text_hash`` and the struct ``contamination``:
+    ``n_words``, ``n_hit`` (words inside a window of 13 words that some item has
+    too; an item with fewer words is one window), ``ranges`` (start and end,
+    exclusive, of every window found, in words), the ``items`` found and
     ``contaminated``: a twentieth of the words or more are hit.  Null texts have
-    no words; null and wordless items match nothing.
-
-    A large benchmark is cut into blocks of whole items, and only one block's
-    windows are in memory at a time: each block but the last has its own pass
-    over the documents, which writes what it finds to the shared folder.
+    no words; null and wordless items match nothing; repeated rows each have
+    their row; an empty table gives an empty result.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("string").alias("item"), F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // BLOCK_BYTES))
-    block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    scan = lambda number: _scan_column(_block_windows(items.where(block == number)))
-    earlier = _hits_of_blocks(docs, [partial(scan, number) for number in range(blocks - 1)]) if blocks > 1 else None
-    scanned, names = docs.withColumn("_scan", scan(blocks - 1)), ["_scan"]
-    if earlier is not None:
-        scanned = scanned.withColumn("_key", F.struct(*document_key())).join(earlier, F.col("_key") == F.col("_doc"), "left")
-        names += ["_key", "_doc", "_earlier"]
-    both = lambda part: F.concat(F.col("_scan")[part], F.coalesce(F.flatten(F.col("_earlier")[part]), F.array())) if earlier is not None else F.col("_scan")[part]
-    ranges = F.transform(F.arrays_zip(both("starts").alias("start"), both("ends").alias("end")), lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end")))
-    n_words, n_hit = F.col("_scan")["n_words"], _covered(ranges)
+    windows = _benchmark_windows(benchmark)
+    scanned = _scanned(docs, windows)
+    hits = _verified(scanned, windows)
+    found = scanned.join(hits, F.struct("doc_id", "text_hash") == F.col("_hit_key"), "left")
+    or_empty = lambda name: F.coalesce(name, F.array().cast(hits.schema[name].dataType))
+    n_hit = F.coalesce(_covered(F.col("ranges")), F.lit(0).cast("long"))
     result = F.struct(
-        n_words.alias("n_words"),
+        "n_words",
         n_hit.alias("n_hit"),
-        ranges.alias("ranges"),
-        F.array_sort(F.array_distinct(both("items"))).alias("items"),
-        ((n_hit > 0) & (20 * n_hit >= n_words)).alias("contaminated"),
+        or_empty("ranges").alias("ranges"),
+        or_empty("items").alias("items"),
+        ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
     )
-    return scanned.withColumn(name, result).drop(*names)
+    return found.select("doc_id", "text_hash", result.alias("contamination"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Only the documents that are not contaminated, with their own columns."""
-    return find_contamination(docs, benchmark, "_found").where(~F.col("_found.contaminated")).select(*docs.columns)
+    found = find_contamination(docs, benchmark).where("contamination.contaminated")
+    gone = staged(found.select(F.struct("doc_id", "text_hash").alias("_gone")), "contaminated")
+    return docs.join(gone, F.struct(*document_key()) == F.col("_gone"), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -161,10 +211,11 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
         return pd.Series([_without(text, spans) for text, spans in zip(texts, ranges)], dtype=object)
 
-    found = find_contamination(docs, benchmark, "_found")
-    hit = F.col("_found.n_hit") > 0
-    shorter = cut(F.when(hit, F.col("text")), F.when(hit, F.to_json("_found.ranges")))
-    return found.withColumn("text", F.when(hit, shorter).otherwise(F.col("text"))).select(*docs.columns)
+    windows = _benchmark_windows(benchmark)
+    hits = _verified(_scanned(docs, windows), windows).select("_hit_key", F.to_json("ranges").alias("_hit_ranges"))
+    found = docs.withColumn("_hit_in", F.struct(*document_key())).join(hits, F.col("_hit_in") == F.col("_hit_key"), "left")
+    shorter = cut(F.when(F.col("_hit_ranges").isNotNull(), F.col("text")), F.col("_hit_ranges"))
+    return found.withColumn("text", F.when(F.col("_hit_ranges").isNotNull(), shorter).otherwise(F.col("text"))).select(*docs.columns)
 
 
 def _without(text: str | None, ranges: str | None) -> str | None:
@@ -172,7 +223,7 @@ def _without(text: str | None, ranges: str | None) -> str | None:
         return text
     words = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
-    for span in sorted(json.loads(ranges), key=lambda r: r["start"]):
+    for span in json.loads(ranges):  # in order of their starts
         kept.append(text[at : max(at, words[span["start"]][0])])
-        at = words[span["end"] - 1][1]
+        at = max(at, words[span["end"] - 1][1])
     return "".join(kept) + text[at:]
