@@ -81,7 +81,7 @@ def mark_duplicates(spark: SparkSession, path: str, state_path: str | None = Non
     rows = _located(spark.read.parquet(path), digest)
     alone = F.col("copies") == 1
     seen = staged(
-        rows.join(read_state(spark, state_path).hint("shuffle_hash"), "digest").withColumn("text", F.when(~alone, F.col("text"))),
+        rows.join(read_state(spark, state_path), "digest").withColumn("text", F.when(~alone, F.col("text"))),
         "exact-dedup-seen",
     )
     stays = F.col("place") == F.col("kept")
