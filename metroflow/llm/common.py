@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACE = re.compile(rb"[ \t-\r]")
@@ -31,6 +31,13 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64(text_or_empty(), F.col("text").isNull()).alias("text_hash")]
 
 
+def in_ranges(rows: DataFrame, rows_per_task: int, *columns: str) -> DataFrame:
+    """Rows in ordered partitions: as many as the session sets, or more where a task would get over ``rows_per_task`` rows."""
+    tasks = -(-rows.count() // rows_per_task)
+    more = [tasks] if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    return rows.repartitionByRange(*more, *columns)
+
+
 def word_blocks(data: bytes, overlap: int, size: int = 16 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """The white-space separated words of a text in blocks, so a very long text never becomes one list.
 

@@ -13,10 +13,11 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metroflow.llm.common import text_or_empty
+from metroflow.llm.common import in_ranges, text_or_empty
 from metroflow.session import staged
 
 ROW_OVERHEAD = 16
+ROWS_PER_TASK = 5_000_000  # without their texts
 ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -87,7 +88,7 @@ def assign_shards(docs: DataFrame, shards: int = 40, atoms: int = 65536, carry:
     )
     # The order (atom, doc_id) also splits an atom that holds a large share of the rows.
     ordered = staged(
-        rows.repartitionByRange("atom", "doc_id", "text_crc32")
+        in_ranges(rows, ROWS_PER_TASK, "atom", "doc_id", "text_crc32")
         .sortWithinPartitions("atom", "doc_id", "text_crc32")
         .withColumn("position", F.monotonically_increasing_id()),
         "shard-order",

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metroflow.llm.common import text_or_empty
+from metroflow.llm.common import in_ranges, text_or_empty
 from metroflow.llm.tokenizing import word_encoder
 
 LAYOUT = {
@@ -28,6 +28,7 @@ LAYOUT = {
     "parquet.page.row.count.limit": "1000",
 }
 BATCH_BYTES = 8 << 20
+DOCUMENTS_PER_TASK = 50_000
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
@@ -75,11 +76,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
         if rows:
             yield flushed()
 
-    ordered = (
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
-    )
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_or_empty().alias("text"))
+    ordered = in_ranges(texts, DOCUMENTS_PER_TASK, "doc_id").sortWithinPartitions("doc_id", "text")
     types = "doc_id long, part int, part_start long, n_tokens long, tokens array<int>"
     ordered.mapInArrow(encode, types).write.options(**LAYOUT).parquet(path)
 
