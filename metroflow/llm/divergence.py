@@ -7,16 +7,17 @@ inverse square root of its words, and texts below a minimum length are judged
 by the plain counts only.
 
 The languages' references come from the documents themselves.  A word is common
-when it makes up at least ``COMMON`` of its language's words, and only languages
-with at least ``LANGUAGE`` of all words have a reference, which bounds what is
-sent to every task at any size of the corpus.
+when it makes up at least ``COMMON`` of its language's words; all others are
+counted together.  Every language has a reference.  Those of languages with at
+least ``LANGUAGE`` of all words are few and go to every task; documents in rarer
+languages are joined with theirs, so any number of languages will do.
 """
 
 from __future__ import annotations
 
 import string
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -60,6 +61,7 @@ def _classes_of_bytes() -> np.ndarray:
 
 CLASS_OF = _classes_of_bytes()
 
+REFERENCE = ["word_times", "word_shares", "class_shares"]
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURED = f"doc_id long, lang string, {', '.join(f'{c} long' for c in COUNTS)}, classes array<int>, common array<int>, copy long"
 
@@ -102,8 +104,10 @@ def plain_counts(text: bytes) -> tuple[int, ...]:
     )
 
 
-def _frequent_words(docs: DataFrame) -> dict[str | None, list[bytes]]:
-    """Per language, all of its common words and perhaps a few that just miss the share.
+def _frequent_words(docs: DataFrame) -> DataFrame:
+    """For every language, all of its common words and perhaps a few that just miss the share.
+
+    Columns: lang, vocabulary, and whether the language is ``large``.
 
     Every block of words reports those with a tenth of the share, so a word's
     sum lacks less than that tenth, and no language gets more than
@@ -139,26 +143,35 @@ def _frequent_words(docs: DataFrame) -> dict[str | None, list[bytes]]:
     texts = docs.select(F.col("lang").cast("string").alias("lang"), text_or_empty().alias("text"))
     counted = texts.mapInArrow(count, "lang string, word binary, times long").groupBy("lang", "word").agg(F.sum("times").alias("times"))
     counted = staged(counted, "frequent-words")
-    sizes = counted.where("word is null").select("lang", F.col("times").alias("size"))
-    large = sizes.where(F.col("size") >= LANGUAGE * sizes.agg(F.sum("size")).scalar())
-    words = counted.where("word is not null").join(large, counted["lang"].eqNullSafe(large["lang"])).drop(large["lang"])
-    kept = words.where(F.col("times") >= (1 - SLACK) * COMMON * F.col("size")).select("lang", "word").collect()
-    common: dict[str | None, list[bytes]] = {row["lang"]: [] for row in large.select("lang").collect()}
-    for lang, word in sorted(kept, key=lambda row: row["word"]):
-        common[lang].append(bytes(word))
-    return common
+    sizes = counted.where("word is null").select(F.col("lang").alias("_lang"), F.col("times").alias("size"))
+    # A language's own size passes the filter too, so one without common words stays, with an empty list.
+    kept = counted.join(sizes, F.col("lang").eqNullSafe(F.col("_lang"))).where(F.col("times") >= (1 - SLACK) * COMMON * F.col("size"))
+    large = F.max("size") >= LANGUAGE * sizes.agg(F.sum("size")).scalar()
+    return staged(kept.groupBy("lang").agg(F.sort_array(F.collect_list("word")).alias("vocabulary"), large.alias("large")), "common-words")
+
 
+def _with_rare(rows: DataFrame, large: Iterable[str | None], table: DataFrame) -> DataFrame:
+    """Rows with the columns that ``table`` has for their language, null for the large languages."""
+    named = [lang for lang in large if lang is not None]
+    is_large = F.when(F.col("lang").isNull(), F.lit(None in large)).otherwise(F.col("lang").isin(named))
+    rare = table.where(~is_large).withColumnRenamed("lang", "_lang")
+    if rare.isEmpty():
+        return rows.withColumns({c: F.lit(None).cast(t) for c, t in table.dtypes if c != "lang"})
+    joined = rows.where(~is_large).join(rare, F.col("lang").eqNullSafe(F.col("_lang")), "left").drop("_lang")
+    return rows.where(is_large).unionByName(joined, allowMissingColumns=True)
 
-def _measure(docs: DataFrame, common: dict[str | None, list[bytes]]) -> DataFrame:
+
+def _measure(docs: DataFrame, common: DataFrame, large: dict[str | None, list[bytes]]) -> DataFrame:
     """Plain counts and histograms of every document; the last place of ``common`` counts all other words."""
-    place = {lang: {word: i for i, word in enumerate(words)} for lang, words in common.items()}
+    numbered = lambda words: {word: i for i, word in enumerate(words)}
+    place = {lang: numbered(words) for lang, words in large.items()}
     names = [c.split()[0] for c in MEASURED.split(", ")]
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, lang, text, copy in zip(*(c.to_pylist() for c in batch.columns)):
-                data, places = text.encode(), place.get(lang, {})
+            for doc_id, lang, text, copy, vocabulary in zip(*(c.to_pylist() for c in batch.columns)):
+                data, places = text.encode(), place.get(lang, {}) if vocabulary is None else numbered(vocabulary)
                 classes = np.bincount(CLASS_OF[np.frombuffer(data, np.uint8)], minlength=len(CHARACTER_CLASSES) + 2)[:-1]
                 words = data.translate(PLAIN_WORDS).split()
                 bins = [places[word] for word in words if word in places]
@@ -175,7 +188,7 @@ def _measure(docs: DataFrame, common: dict[str | None, list[bytes]]) -> DataFram
         text_or_empty().alias("text"),
         F.xxhash64(text_or_empty()).alias("copy"),
     )
-    return texts.mapInArrow(measured, MEASURED)
+    return _with_rare(texts, large, common.select("lang", "vocabulary")).mapInArrow(measured, MEASURED)
 
 
 def base_failed() -> Column:
@@ -183,7 +196,7 @@ def base_failed() -> Column:
     return (F.col("n_words") < MINIMUM_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def _sums(rows: DataFrame, counts: str, share: bool) -> dict[str | None, np.ndarray]:
+def _sums(rows: DataFrame, counts: str, share: bool, name: str) -> DataFrame:
     """Per language, the sum of a histogram over all rows; with ``share``, of its parts in whole millionths.
 
     Whole numbers add up to the same sum in any order.
@@ -191,10 +204,19 @@ def _sums(rows: DataFrame, counts: str, share: bool) -> dict[str | None, np.ndar
     total = F.greatest(F.aggregate(counts, F.lit(0).cast("long"), lambda a, x: a + x), F.lit(1).cast("long"))
     value = (F.floor(F.col("value").cast("double") * 1_000_000 / F.col("total")) if share else F.col("value")).cast("long")
     long = rows.select("lang", total.alias("total"), F.posexplode(counts).alias("place", "value"))
-    sums: dict[str | None, dict[int, int]] = defaultdict(dict)
-    for lang, place, number in long.groupBy("lang", "place").agg(F.sum(value)).collect():  # a row per language and place
-        sums[lang][place] = number
-    return {lang: np.array([places[i] for i in range(len(places))], dtype=float) for lang, places in sums.items()}
+    sums = long.groupBy("lang", "place").agg(F.sum(value).cast("double").alias("number"))
+    in_order = F.array_sort(F.collect_list(F.struct("place", "number")))["number"]
+    return sums.groupBy("lang").agg(in_order.alias("sums")).withColumn("name", F.lit(name))
+
+
+def _references(measured: DataFrame) -> DataFrame:
+    """For every language with sound documents: how often its words occur, and the mean shares of words and character classes."""
+    sound = measured.where(~base_failed()).dropDuplicates(["lang", "copy"]).drop("copy")
+    sums = _sums(measured, "common", False, REFERENCE[0])
+    for counts, name in zip(("common", "classes"), REFERENCE[1:]):
+        sums = sums.unionByName(_sums(sound, counts, True, name))
+    found = sums.groupBy("lang").agg(*[F.max(F.when(F.col("name") == name, F.col("sums"))).alias(name) for name in REFERENCE])
+    return staged(found.where(F.col(REFERENCE[1]).isNotNull()), "language-references")
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:
@@ -217,34 +239,34 @@ def judge_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
 
     Null texts count as empty and fail the plain rules; so does any text with
     fewer than ``MINIMUM_WORDS`` words.  Null languages form a language of their
-    own.  Languages without a reference are judged by the plain rules only, with
-    null distances.  Repeated rows and ids stay separate rows with equal results;
+    own.  Distances are null where no document of a language passes the plain
+    rules.  Repeated rows and ids stay separate rows with equal results;
     other columns than ``doc_id``, ``lang`` and ``text`` are not used.
     """
     common = _frequent_words(docs)
-    measured = staged(_measure(docs, common), "text-measures")
-    counted = _sums(measured, "common", share=False)
-    sound = measured.where(~base_failed()).dropDuplicates(["lang", "copy"]).drop("copy")
-    words, classes = _sums(sound, "common", share=True), _sums(sound, "classes", share=True)
-    references = {}
-    for lang in words.keys() & common.keys():
-        bins = counted[lang][:-1] >= COMMON * counted[lang].sum()
-        references[lang] = (bins, folded(words[lang], bins), classes[lang])
+    large = {row["lang"]: [bytes(word) for word in row["vocabulary"]] for row in common.where("large").collect()}
+    measured = staged(_measure(docs, common, large), "text-measures")
+    found = _references(measured)
+    is_large = found.join(common.where("large").select(F.col("lang").alias("_lang")), F.col("lang").eqNullSafe(F.col("_lang")), "left_semi")
+    references = {row["lang"]: [np.array(row[name]) for name in REFERENCE] for row in is_large.collect()}
 
     def judged(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             frame["word_distance"], frame["class_distance"] = np.nan, np.nan
-            for lang, (bins, word_reference, class_reference) in references.items():
-                mine = (frame["lang"].isna() if lang is None else frame["lang"] == lang).to_numpy()
-                if mine.any():
-                    rows = frame[mine]
-                    histograms = folded(np.stack(rows["common"]).astype(float), bins)
-                    frame.loc[mine, "word_distance"] = jensen_shannon(histograms, word_reference)
-                    frame.loc[mine, "class_distance"] = jensen_shannon(np.stack(rows["classes"]).astype(float), class_reference)
-            yield frame.drop(columns=["lang", "common", "classes", "copy"])
+            for lang, rows in frame.groupby("lang", dropna=False):
+                own = rows.iloc[0][REFERENCE]
+                reference = references.get(None if pd.isna(lang) else lang) if own.iloc[0] is None else own
+                if reference is None:
+                    continue
+                times, words, classes = reference
+                bins = times[:-1] >= COMMON * times.sum()
+                histograms = folded(np.stack(rows["common"]).astype(float), bins)
+                frame.loc[rows.index, "word_distance"] = jensen_shannon(histograms, folded(words, bins))
+                frame.loc[rows.index, "class_distance"] = jensen_shannon(np.stack(rows["classes"]).astype(float), classes)
+            yield frame.drop(columns=["lang", "common", "classes", "copy", *REFERENCE])
 
     schema = f"doc_id long, {', '.join(f'{c} long' for c in COUNTS)}, word_distance double, class_distance double"
-    distances = measured.mapInPandas(judged, schema).withColumns(
+    distances = _with_rare(measured, large, found).mapInPandas(judged, schema).withColumns(
         {c: F.nanvl(c, F.lit(None).cast("double")) for c in ("word_distance", "class_distance")}
     )
     chance = 1 / F.sqrt(F.greatest("n_words", F.lit(1)))

@@ -58,6 +58,19 @@ def test_texts_unlike_their_language_go_and_the_others_stay(spark):
     assert split == judged
 
 
+def test_rare_languages_are_judged_as_if_alone(spark):
+    # Invented texts: two languages with under a hundredth of all words, one of them with a shouted text.
+    rare = [(1000 + i, " ".join(f"sana{i + j}" for j in range(60)), "fi") for i in range(4)]
+    rare += [(1010, " ".join(f"HUUTO{j}!" for j in range(60)), "fi"), (1020, " ".join(f"slovo{j}" for j in range(60)), "cs")]
+    schema = "doc_id long, text string, lang string"
+    judged = {row["doc_id"]: row for row in judge_documents(spark.createDataFrame(_corpus() + rare, schema)).collect()}
+    assert {i: judged[i]["kept"] for i in judged if i >= 1000} == {1000: True, 1001: True, 1002: True, 1003: True, 1010: False, 1020: True}
+    for lang in ("fi", "cs"):
+        alone = judge_documents(spark.createDataFrame([row for row in rare if row[2] == lang], schema)).collect()
+        for row in alone:
+            assert judged[row["doc_id"]].asDict() == pytest.approx(row.asDict(), rel=1e-12)
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = documents(spark).selectExpr("*", "if(doc_id % 3 = 0, null, 'xx') as lang", "1 as n_words", "'a' as common")
     rows = judge_documents(docs).collect()
