@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from metroflow import jobs
+from metroflow.plans.missing_hours import hidden_hour_errors
+from tests.test_search_and_dedupe import fact_df, r
 
 FACT_JOBS = [
     "daily_station_totals", "avg_overall", "avg_grouped", "avg_rounded", "hourly_long", "yearly_trend",
@@ -63,3 +65,13 @@ def test_load_report_parses_the_lines_in_one_scan(spark, data_dir):
     """The files and their headers are stored before, by one more scan."""
     p = plan(jobs.load_report(spark, data_dir))
     assert p.count("metro_raw_lines.parquet") == 1
+
+
+@pytest.fixture(scope="module")
+def few_rows(spark):
+    return fact_df(spark, [r(code, "A", "승차", list(range(20))) for code in "1234"])
+
+
+def test_hidden_hours_move_rows_by_the_keys_of_their_means_only(few_rows):
+    p = plan(hidden_hour_errors(few_rows))
+    assert "hashpartitioning(station_key" in p and "hashpartitioning(source_file" not in p
