@@ -11,6 +11,7 @@ from metroflow.operators.dedupe import latest_delivery
 from metroflow.plans.common import counted_rows
 from metroflow.plans.station_health import repair_station_codes
 from metroflow.schema import DIRECTIONS, SLOTS
+from metroflow.session import staged
 
 TRUSTED_KEY = ["station_id", "service_date", "direction"]
 
@@ -19,9 +20,10 @@ def usable_rows(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Each file's latest delivery with repaired station codes, and why a row cannot be used (``reason``, NULL if it can).
 
     Names are looked up among all stored rows, so that a code known from a
-    superseded delivery still helps.
+    superseded delivery still helps.  The repair reads the latest deliveries
+    several times, so they are stored first.
     """
-    repaired = repair_station_codes(latest_delivery(fact), stations, known=fact)
+    repaired = repair_station_codes(staged(latest_delivery(fact), "latest-rows"), stations, known=fact)
     reason = (
         F.when(F.col("service_date").isNull(), "no_date")
         .when(F.col("station_id").isNull(), F.concat(F.lit("station_"), "code_from"))
@@ -36,8 +38,8 @@ def trusted_rows(usable: DataFrame) -> DataFrame:
     A slot is NULL only where all of them are; ``files`` counts the files they came from.
     """
     name = F.min(empty_to_null(trim_text("station_name"))).alias("station_name")
-    # Per file first, so that counting the files needs no list of them.
-    per_file = usable.groupBy(*TRUSTED_KEY, "source_file").agg(name, *[F.sum(F.col(s).cast("bigint")).alias(s) for s in SLOTS])
+    # Per file first, so that counting the files needs no list of them; dealt by the wider key, rows move once for both.
+    per_file = usable.repartition(*TRUSTED_KEY).groupBy(*TRUSTED_KEY, "source_file").agg(name, *[F.sum(F.col(s).cast("bigint")).alias(s) for s in SLOTS])
     merged = per_file.groupBy(*TRUSTED_KEY).agg(
         F.min("station_name").alias("station_name"), *[F.sum(s).alias(s) for s in SLOTS], F.count("*").alias("files"))
     return merged.select(*TRUSTED_KEY, "station_name", weekday_of("service_date").alias("weekday"), *SLOTS, "files")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from metroflow.functions.text import collated, empty_to_null, station_key, trim_text
 from metroflow.plans.common import counted_rows
+from metroflow.session import staged
 
 
 def station_data_gaps(fact: DataFrame) -> DataFrame:
@@ -81,8 +82,9 @@ def repair_station_codes(fact: DataFrame, stations: DataFrame, known: DataFrame
     (``ambiguous``) or none (``unknown``).  Rows that have a code are not shuffled.
     """
     code, name = station_key(empty_to_null("station_id")), empty_to_null(trim_text("station_name"))
-    pairs = reduce(DataFrame.unionByName, [rows.select(code.alias("code"), name.alias("name")) for rows in (fact, stations, known) if rows is not None])
-    spelled = pairs.where("name is not null").distinct()
+    pairs = reduce(DataFrame.unionByName, [rows.select("station_id", "station_name") for rows in (fact, stations, known) if rows is not None])
+    # Few pairs differ, so they are stored and cleaned after repeats are gone.
+    spelled = staged(pairs.distinct(), "station-spellings").select(code.alias("code"), name.alias("name")).where("name is not null").distinct()
     known = (
         spelled.where("code is not null").select("code", collated("name").alias("name")).distinct()
         .groupBy("name").agg(F.count("*").alias("codes"), F.min("code").alias("code"))
@@ -91,8 +93,9 @@ def repair_station_codes(fact: DataFrame, stations: DataFrame, known: DataFrame
     dictionary = lacking.join(known, "name").select("spelling", "codes", F.col("code").alias("known_code"))
 
     others = [c for c in fact.columns if c != "station_id"]
-    coded = fact.withColumn("station_id", code).where("station_id is not null").select(*fact.columns, F.lit("row").alias("code_from"))
-    uncoded = fact.where(code.isNull()).select(*others, name.alias("spelling")).join(dictionary, "spelling", "left")
+    has_code = empty_to_null("station_id").isNotNull()
+    coded = fact.where(has_code).withColumn("station_id", code).select(*fact.columns, F.lit("row").alias("code_from"))
+    uncoded = fact.where(~has_code).select(*others, name.alias("spelling")).join(dictionary, "spelling", "left")
     found = uncoded.select(
         *others,
         F.when(F.col("codes") == 1, F.col("known_code")).alias("station_id"),

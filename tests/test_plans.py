@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from metroflow import jobs
+from metroflow.plans.fact_history import trusted_rows
 from metroflow.plans.missing_hours import hidden_hour_errors
 from tests.test_search_and_dedupe import fact_df, r
 
@@ -75,3 +76,7 @@ def few_rows(spark):
 def test_hidden_hours_move_rows_by_the_keys_of_their_means_only(few_rows):
     p = plan(hidden_hour_errors(few_rows))
     assert "hashpartitioning(station_key" in p and "hashpartitioning(source_file" not in p
+
+
+def test_trusted_rows_move_once(few_rows):
+    assert plan(trusted_rows(few_rows)).count("Exchange hashpartitioning") == 1
