@@ -80,6 +80,15 @@ def daily_totals(fact: DataFrame) -> DataFrame:
     return grouped.select("service_date", "station_id", "station_name", *cols)
 
 
+def distinct_rows(fact: DataFrame) -> DataFrame:
+    """Each distinct row once.
+
+    Rows move before they are compared: few of them repeat, so a task that
+    compared them first would hold nearly all rows of its input in memory.
+    """
+    return fact.repartition("source_file", "loaded_at", "station_id", "service_date").distinct()
+
+
 def latest_delivery(fact: DataFrame) -> DataFrame:
     """Keep only each source_file's latest delivery (greatest loaded_at), each distinct row once."""
     latest = fact.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))

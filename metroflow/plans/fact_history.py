@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metroflow.functions.dates import weekday_of
 from metroflow.functions.text import empty_to_null, trim_text
-from metroflow.operators.dedupe import latest_delivery
+from metroflow.operators.dedupe import distinct_rows, latest_delivery
 from metroflow.plans.common import counted_rows
 from metroflow.plans.station_health import repair_station_codes
 from metroflow.schema import DIRECTIONS, SLOTS
@@ -53,7 +53,7 @@ def traffic_as_known(fact: DataFrame) -> DataFrame:
     """
     loads = fact.select("source_file", "loaded_at").distinct()
     replaced = F.lead("loaded_at").over(Window.partitionBy("source_file").orderBy("loaded_at"))
-    rows = counted_rows(fact.distinct(), need_station=False)
+    rows = counted_rows(distinct_rows(fact), need_station=False)
     delivered = rows.groupBy("source_file", "loaded_at", F.trunc("service_date", "month").alias("month")).agg(F.sum("total").alias("traffic"))
     added = F.struct("loaded_at", "traffic")
     withdrawn = F.struct(F.col("replaced_at").alias("loaded_at"), (-F.col("traffic")).alias("traffic"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from metroflow import jobs
-from metroflow.plans.fact_history import trusted_rows
+from metroflow.plans.fact_history import traffic_as_known, trusted_rows
 from metroflow.plans.missing_hours import hidden_hour_errors
 from tests.test_search_and_dedupe import fact_df, r
 
@@ -80,3 +80,10 @@ def test_hidden_hours_move_rows_by_the_keys_of_their_means_only(few_rows):
 
 def test_trusted_rows_move_once(few_rows):
     assert plan(trusted_rows(few_rows)).count("Exchange hashpartitioning") == 1
+
+
+def test_traffic_as_known_compares_rows_after_they_moved(few_rows):
+    """A task that compares rows as it reads them holds nearly all of them, since few repeat."""
+    lines = plan(traffic_as_known(few_rows)).splitlines()
+    first = max(i for i, line in enumerate(lines) if "HashAggregate(keys=" in line and "h05" in line)
+    assert "Exchange hashpartitioning(source_file" in lines[first + 1]
