@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from metroflow.llm.common import document_key, word_blocks
+from metroflow.llm.common import document_key, split_by_key, word_blocks
 from metroflow.session import scratch_tables, staged
 
 BATCH_ROWS = 200_000
@@ -146,9 +146,9 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     Returns ``doc`` (id and text hash), ``starts`` and ``ends`` (exclusive).
     """
     doc, whole = F.struct("doc_id", "text_hash").alias("doc"), ["anchor", "whole"]
-    texts = docs.where("text is not null").select(*document_key(), F.col("text").cast("binary"))
+    binary = lambda docs: docs.where("text is not null").select(*document_key(), F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession, "passages") as stage:
-        found = stage(_by_text(texts, ["at", "n", *whole], stretches, least), "stretches")
+        found = stage(_by_text(binary(docs), ["at", "n", *whole], stretches, least), "stretches")
         repeated = stage(found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor"), "repeated-anchors")
         found = stage(found.join(repeated, "anchor").select(doc, "at", "n", *whole), "repeated-stretches")
         groups = stage(grouped(found, whole), "different-stretches")
@@ -156,7 +156,9 @@ def repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
         # Only where different stretches have the same anchor are single windows compared, those of one copy of each.
         shared = stage(groups.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor"), "shared-anchors")
         marks = groups.join(shared, "anchor").select("first.*").groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("marks"))
-        marked = texts.withColumn("doc", doc).join(stage(marks, "marks"), "doc").select("doc_id", "text_hash", "text", "marks")
+        marks = stage(marks, "marks")
+        texts = binary(split_by_key(docs, marks)[0])
+        marked = texts.withColumn("doc", doc).join(marks, "doc").select("doc_id", "text_hash", "text", "marks")
         windows = stage(_by_text(marked, ["at", "high", "low"], marked_windows, least), "windows")
         windows = windows.select(doc, "at", F.lit(1).cast("long").alias("n"), "high", "low")
         same_windows = stage(grouped(windows, ["high", "low"]).where("copies > 1"), "repeated-windows")
@@ -193,8 +195,10 @@ def drop_repeated_passages(docs: DataFrame, least: int = 50) -> DataFrame:
     def shortened(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
         return pd.Series([None if t is None else without_words(t, a, b) for t, a, b in zip(texts, starts, ends)], dtype=object)
 
-    cuts = repeated_passages(docs, least).withColumnsRenamed({"doc": "_doc", "starts": "_starts", "ends": "_ends"})
-    found = docs.withColumn("_key", F.struct(*document_key())).join(cuts, F.col("_key") == F.col("_doc"), "left")
+    cuts = repeated_passages(docs, least)
+    touched, whole = split_by_key(docs, cuts)
+    cuts = cuts.withColumnsRenamed({"doc": "_doc", "starts": "_starts", "ends": "_ends"})
+    found = touched.withColumn("_key", F.struct(*document_key())).join(cuts, F.col("_key") == F.col("_doc"), "left")
     cut = F.col("_starts").isNotNull()
     text = F.when(cut, shortened(F.when(cut, F.col("text")), F.col("_starts"), F.col("_ends"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).select(*docs.columns)
+    return whole.unionByName(found.withColumn("text", text).select(*docs.columns))

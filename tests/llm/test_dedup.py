@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from metroflow.llm import exact_dedup, line_dedup, simhash
+from metroflow.llm import common, exact_dedup, line_dedup, simhash
 from metroflow.llm.common import word_blocks
 from metroflow.llm.components import connected_components
 from tests.llm import support
@@ -96,6 +96,15 @@ def test_repeated_passages_inside_lines(spark):
     assert got == {1: docs[0][1], 2: "title\nother words\nlast line", 3: "x " * 50 + "end"}
 
 
+def test_only_documents_with_keys_have_to_move(spark):
+    docs = support.documents(spark, [(n, f"text {n}") for n in range(2000)] + [(None, "no id"), (5, "text 5"), (7, None)])
+    keyed = docs.where("doc_id is null or doc_id % 100 = 5")
+    touched, others = common.split_by_key(docs, keyed.select(F.struct(*common.document_key()).alias("doc")))
+    assert touched.unionByName(others).exceptAll(docs).isEmpty() and docs.exceptAll(touched.unionByName(others)).isEmpty()
+    assert keyed.exceptAll(touched).isEmpty()
+    assert touched.count() < 300
+
+
 def test_repeated_passages_on_odd_rows(spark):
     docs = support.documents(spark)
     got = line_dedup.drop_repeated_passages(docs)
