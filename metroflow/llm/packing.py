@@ -43,8 +43,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, k
         encoder = word_encoder(definition.value)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(*batch.columns):
-                ids = encoder.encode(text.as_py()) + end
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0), encoder.encode_all(texts)):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
                     rows.append((doc_id.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part), part)[: len(names)])

@@ -67,8 +67,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
             return pa.RecordBatch.from_arrays(columns, schema=schema)
 
         for batch in batches:
-            for doc_id, text in zip(*batch.columns):
-                rows.append((doc_id.as_py(), encoder.encode(text.as_py()) + end))
+            texts = (text.as_py() for text in batch.column(1))
+            for doc_id, ids in zip(batch.column(0), encoder.encode_all(texts)):
+                rows.append((doc_id.as_py(), ids + end))
                 size += len(rows[-1][1])
                 if size >= BATCH_BYTES:
                     yield flushed()

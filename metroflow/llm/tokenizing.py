@@ -2,8 +2,9 @@
 
 The vocabularies used here never join text across the space before a word, so
 a text's ids are those of its words, each taken with its leading space, one
-after the other.  Most words of a corpus recur; each Python worker remembers
-the ids of those it met and asks the tokenizer only about new ones.
+after the other.  Most words of a corpus recur: texts are taken in groups whose
+different words are looked up once, and each Python worker remembers the ids of
+those it met and asks the tokenizer only about new ones.
 """
 
 from __future__ import annotations
@@ -12,11 +13,15 @@ import os
 import re
 import string
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 from pathlib import Path
 from unicodedata import normalize
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 WORD_START = re.compile(r"(?<=\S)(?= \S)")
@@ -24,6 +29,7 @@ AS_WRITTEN = "\0"  # begins the keys of strings that have no space before them
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 UNEVEN = ["  ", " \n", "\n ", AS_WRITTEN, *OTHER_SPACES]
 SLICE = 1 << 20  # characters of a very long text handled at a time
+TOGETHER = 2 << 20  # characters of all texts whose words are looked up at once
 
 
 def tokenizer_file(name: str) -> str:
@@ -31,19 +37,31 @@ def tokenizer_file(name: str) -> str:
     return str(Path(os.environ["TOKENIZER_DIR"]) / name)
 
 
-def word_keys(text: str) -> list[str]:
-    """Cut a text before every single space between two other characters.
+def even_text(text: str) -> str | None:
+    """The text with its first word marked and a space before every line break, if its keys then lie between single spaces."""
+    if text[:1] == " " or text[-1:] == " " or any(space in text for space in UNEVEN):
+        return None
+    return AS_WRITTEN + (text if "\n\n" in text else text.replace("\n", " \n"))
+
+
+def uneven_keys(text: str) -> list[str]:
+    """Cut any text before every single space between two other characters."""
+    parts = WORD_START.split(text)
+    spaced = [part[:1] == " " and not part[1:2].isspace() and part[1:2] not in ("", AS_WRITTEN) for part in parts]
+    return [part[1:] if after else AS_WRITTEN + part for part, after in zip(parts, spaced)]
+
 
-    A word that had such a space is its own key; everything else is kept as
-    written, after a mark.
+def word_keys(texts: list[str]) -> tuple[list[int], pa.ListArray]:
+    """The words of some texts as keys, and which text each list belongs to.
+
+    A word that had a space before it is its own key, and so is one that begins
+    with its line break; everything else is kept as written, after a mark.
     """
-    if text[:1] == " " or text[-1:] == " " or any(space in text for space in UNEVEN):
-        parts = WORD_START.split(text)
-        spaced = [part[:1] == " " and not part[1:2].isspace() and part[1:2] not in ("", AS_WRITTEN) for part in parts]
-        return [part[1:] if after else AS_WRITTEN + part for part, after in zip(parts, spaced)]
-    keys = text.split(" ")
-    keys[0] = AS_WRITTEN + keys[0]
-    return keys
+    even = [even_text(text) for text in texts]
+    order = sorted(range(len(texts)), key=lambda at: even[at] is None)
+    keys = pc.split_pattern(pa.array([text for text in even if text is not None], pa.string()), " ")
+    rest = pa.array([uneven_keys(text) for text, found in zip(texts, even) if found is None], keys.type)
+    return order, pa.concat_arrays([keys, rest])
 
 
 def stem_and_marks(key: str) -> tuple[str, ...]:
@@ -84,25 +102,59 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self._encode(part) for part in slices(text)])
-
-    def _encode(self, text: str) -> bytes:
-        keys = word_keys(text)
-        found = list(map(self.known.get, keys))
-        if None in found:
-            special = [string for string in self.special if string in text]
-            learned = self._learn({key for key, ids in zip(keys, found) if ids is None}, special)
-            found = [learned[key] if ids is None else ids for key, ids in zip(keys, found)]
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of every text in turn; texts are taken in groups, and each different word of a group is looked up once."""
+        done, parts, size = [], [], 0  # ``done``: for every text read to its end, the number of parts up to there
+        begun: list[bytes] = []
+        for text in texts:
+            for part in slices(text):
+                if size >= TOGETHER:
+                    ids = self._encode(parts)
+                    yield from self._whole(begun, ids, done)
+                    done, parts, size = [], [], 0
+                parts.append(part)
+                size += len(part)
+            done.append(len(parts))
+        yield from self._whole(begun, self._encode(parts), done)
+
+    @staticmethod
+    def _whole(begun: list[bytes], ids: list[bytes], done: list[int]) -> Iterator[bytes]:
+        """Join the parts of the texts that are done; those of one that goes on stay in ``begun``."""
+        start = 0
+        for end in done:
+            yield b"".join([*begun, *ids[start:end]])
+            begun.clear()
+            start = end
+        begun += ids[start:]
+
+    def _encode(self, parts: list[str]) -> list[bytes]:
+        order, lists = word_keys(parts)
+        words = lists.flatten().dictionary_encode()
+        keys = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(self.known.get, keys))
+        if None in ids:
+            learned = self._learn([key for key, known in zip(keys, ids) if known is None])
+            ids = [learned[key] if known is None else known for key, known in zip(keys, ids)]
             if len(self.known) < self.remember:
-                self.known.update(learned)
-        return b"".join(found)
-
-    def _learn(self, keys: set[str], special: list[str]) -> dict[str, bytes]:
+                self.known.update(islice(learned.items(), self.remember - len(self.known)))
+        coded = pa.array(ids, pa.binary()).take(words.indices)
+        _, borders, data = coded.buffers()
+        ends = np.frombuffer(borders, np.int32, len(coded) + 1)[lists.offsets.to_numpy()].tolist() if len(coded) else [0]
+        found = [b""] * len(parts)
+        for at, start, end in zip(order, ends, ends[1:]):
+            found[at] = data[start:end].to_pybytes()
+        return found
+
+    def _learn(self, keys: list[str]) -> dict[str, bytes]:
+        together = " ".join(keys)
+        special = [string for string in self.special if string in together]
         parts = {key: stem_and_marks(key) for key in keys}
         if special:
             parts |= {key: (key,) for key in keys if any(string in key for string in special)}
         new = [part for part in {p for each in parts.values() for p in each} if part not in self.known]
-        written = [part[1:] if part[:1] == AS_WRITTEN else f" {part}" for part in new]
+        written = [part[1:] if part[:1] == AS_WRITTEN else part if part[:1] == "\n" else f" {part}" for part in new]
         coded = self.tokenizer.encode_batch_fast(written, add_special_tokens=False)
         ids = {part: array("I", code.ids).tobytes() for part, code in zip(new, coded)}
         whole = {key: b"".join([ids.get(p) or self.known.get(p, b"") for p in each]) for key, each in parts.items()}
