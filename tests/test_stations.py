@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metroflow.operators import stations
+from metroflow.sinks.snapshots import read_published
 from metroflow.sources.station_feed import feed_rows, run_report
 
 
@@ -188,8 +189,8 @@ def test_sync_pipeline_keeps_the_table_when_a_fetch_fails(spark, pages, tmp_dir)
 
     result = sync_stations(pages, f"{tmp_dir}/stations", f"{tmp_dir}/runs", f"{tmp_dir}/violations")
     assert result.stations == 5
-    assert spark.read.parquet(f"{tmp_dir}/runs").count() == 4
+    assert read_published(spark, f"{tmp_dir}/runs").count() == 4
     only_failed = pages.where(F.col("feed") == "b")
     with pytest.raises(ValueError):
         sync_stations(only_failed, f"{tmp_dir}/stations")
-    assert spark.read.parquet(f"{tmp_dir}/stations").count() == 5
+    assert read_published(spark, f"{tmp_dir}/stations").count() == 5
