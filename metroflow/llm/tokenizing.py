@@ -11,13 +11,10 @@ from __future__ import annotations
 
 import os
 import re
-import string
-from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 from pathlib import Path
-from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -64,21 +61,6 @@ def word_keys(texts: list[str]) -> tuple[list[int], pa.ListArray]:
     return order, pa.concat_arrays([keys, rest])
 
 
-def stem_and_marks(key: str) -> tuple[str, ...]:
-    """A word and the marks that end it, which the vocabularies encode apart from letters and digits.
-
-    The word has to end in a letter or digit also after a tokenizer has normalised
-    it and made it lower case: some letters become a letter and a combining mark,
-    which belongs to the marks that follow.
-    """
-    stem = key.rstrip(string.punctuation)
-    if stem == key or not (last := stem[-1:]).isalnum():
-        return (key,)
-    if not last.isascii() and not normalize("NFC", last).lower()[-1].isalnum():
-        return (key,)
-    return stem, AS_WRITTEN + key[len(stem) :]
-
-
 def slices(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > SLICE and (cut := WORD_START.search(text, start + SLICE)):
@@ -87,19 +69,27 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def id_lists(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The ids from each start to the next, as binary values of little-endian unsigned 32-bit integers."""
+    ends = np.append(starts, len(ids)).astype(np.int32) * 4
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4", copy=False))])
+
+
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, remembering about ``remember`` words.
+    """Encodes texts to little-endian unsigned 32-bit ids, remembering up to ``remember`` words.
 
     The ids are those that the tokenizer gives for the whole text: strings of its
-    special tokens in a text become these tokens.
+    special tokens in a text become these tokens.  Words are remembered in Arrow
+    arrays and found by their hashes, which takes a third of the memory that a
+    dictionary of Python strings does.
     """
 
     def __init__(self, definition: str, remember: int = 750_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
         self.remember = remember
-        self.known: dict[str, bytes] = {}
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self.hashes, self.places = np.empty(0, np.int64), np.empty(0, np.int64)  # in order of the words' hashes
 
     def encode(self, text: str) -> bytes:
         return next(self.encode_all([text]))
@@ -132,14 +122,17 @@ class WordEncoder:
     def _encode(self, parts: list[str]) -> list[bytes]:
         order, lists = word_keys(parts)
         words = lists.flatten().dictionary_encode()
-        keys = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids = list(map(self.known.get, keys))
-        if None in ids:
-            learned = self._learn([key for key, known in zip(keys, ids) if known is None])
-            ids = [learned[key] if known is None else known for key, known in zip(keys, ids)]
-            if len(self.known) < self.remember:
-                self.known.update(islice(learned.items(), self.remember - len(self.known)))
-        coded = pa.array(ids, pa.binary()).take(words.indices)
+        keys, ids = words.dictionary, self.ids
+        hashes = np.fromiter(map(hash, keys.to_numpy(zero_copy_only=False)), np.int64, len(keys))
+        places = self._find(keys, hashes)
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new] = len(ids) + np.arange(len(new))
+            unknown = keys.take(pa.array(new))
+            ids = pa.concat_arrays([ids, self._learn(unknown)])
+            if (room := self.remember - len(self.words)) > 0:
+                self._remember(unknown[:room], hashes[new[:room]], ids)
+        coded = ids.take(pa.array(places[words.indices.to_numpy()]))
         _, borders, data = coded.buffers()
         ends = np.frombuffer(borders, np.int32, len(coded) + 1)[lists.offsets.to_numpy()].tolist() if len(coded) else [0]
         found = [b""] * len(parts)
@@ -147,18 +140,32 @@ class WordEncoder:
             found[at] = data[start:end].to_pybytes()
         return found
 
-    def _learn(self, keys: list[str]) -> dict[str, bytes]:
-        together = " ".join(keys)
-        special = [string for string in self.special if string in together]
-        parts = {key: stem_and_marks(key) for key in keys}
-        if special:
-            parts |= {key: (key,) for key in keys if any(string in key for string in special)}
-        new = [part for part in {p for each in parts.values() for p in each} if part not in self.known]
-        written = [part[1:] if part[:1] == AS_WRITTEN else part if part[:1] == "\n" else f" {part}" for part in new]
-        coded = self.tokenizer.encode_batch_fast(written, add_special_tokens=False)
-        ids = {part: array("I", code.ids).tobytes() for part, code in zip(new, coded)}
-        whole = {key: b"".join([ids.get(p) or self.known.get(p, b"") for p in each]) for key, each in parts.items()}
-        return ids | whole
+    def _find(self, keys: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """Where each key is among the remembered words; -1 for those that are not."""
+        if not len(self.words):
+            return np.full(len(keys), -1)
+        places = self.places[np.searchsorted(self.hashes, hashes).clip(max=len(self.hashes) - 1)]
+        same = pc.equal(self.words.take(pa.array(places)), keys).to_numpy(zero_copy_only=False)
+        return np.where(same, places, -1)
+
+    def _remember(self, keys: pa.Array, hashes: np.ndarray, ids: pa.Array) -> None:
+        places = np.append(self.places, len(self.words) + np.arange(len(keys)))
+        hashes = np.append(self.hashes, hashes)
+        order = np.argsort(hashes, kind="stable")
+        self.hashes, self.places = hashes[order], places[order]
+        self.words = pa.concat_arrays([self.words, keys])
+        self.ids = ids[: len(self.words)]
+
+    def _learn(self, keys: pa.Array) -> pa.Array:
+        """The ids of every key."""
+        written = [key[1:] if key[:1] == AS_WRITTEN else key if key[:1] == "\n" else f" {key}" for key in keys.to_pylist()]
+        return id_lists(*self._ids(written))
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text start."""
+        lists = [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        counts = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), np.cumsum(counts) - counts
 
 
 @lru_cache(maxsize=2)
