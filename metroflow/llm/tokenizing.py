@@ -25,6 +25,9 @@ WORD_START = re.compile(r"(?<=\S)(?= \S)")
 AS_WRITTEN = "\0"  # begins the keys of strings that have no space before them
 OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 UNEVEN = ["  ", " \n", "\n ", AS_WRITTEN, *OTHER_SPACES]
+SPACE_OR_BREAK = ("Ġ", "Ċ")  # as byte-level vocabularies write them
+PLAIN = r"^\n?[!-~\pL\pN]+$"  # keys without white space but for a line break before the word
+RUN = 1000  # plain words given to a tokenizer as one text
 SLICE = 1 << 20  # characters of a very long text handled at a time
 TOGETHER = 2 << 20  # characters of all texts whose words are looked up at once
 
@@ -90,6 +93,11 @@ class WordEncoder:
         self.remember = remember
         self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
         self.hashes, self.places = np.empty(0, np.int64), np.empty(0, np.int64)  # in order of the words' hashes
+        vocabulary = self.tokenizer.get_vocab()
+        self.begins = np.zeros(max(vocabulary.values(), default=0) + 1, dtype=bool)
+        self.begins[[number for token, number in vocabulary.items() if token[:1] in SPACE_OR_BREAK]] = True
+        sample = self.tokenizer.encode(" a\nb c", add_special_tokens=False).ids
+        self.keeps_spaces = int(self.begins[sample].sum()) == 3
 
     def encode(self, text: str) -> bytes:
         return next(self.encode_all([text]))
@@ -157,9 +165,18 @@ class WordEncoder:
         self.ids = ids[: len(self.words)]
 
     def _learn(self, keys: pa.Array) -> pa.Array:
-        """The ids of every key."""
-        written = [key[1:] if key[:1] == AS_WRITTEN else key if key[:1] == "\n" else f" {key}" for key in keys.to_pylist()]
-        return id_lists(*self._ids(written))
+        """The ids of every key.
+
+        Where tokens keep the space or line break before a word, these show where
+        its ids begin, so that many plain words are encoded as one text.
+        """
+        plain = pc.match_substring_regex(keys, PLAIN).to_numpy(zero_copy_only=False) & self.keeps_spaces
+        words, others = (keys.filter(pa.array(part)).to_pylist() for part in (plain, ~plain))
+        runs = [" " + " ".join(words[at : at + RUN]) for at in range(0, len(words), RUN)]
+        ids, _ = self._ids([run.replace(" \n", "\n") for run in runs])
+        written = [key[1:] if key[:1] == AS_WRITTEN else key if key[:1] == "\n" else f" {key}" for key in others]
+        found = pa.concat_arrays([id_lists(ids, np.flatnonzero(self.begins[ids])), id_lists(*self._ids(written))])
+        return found.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))
 
     def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each text start."""
