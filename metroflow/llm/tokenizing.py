@@ -27,7 +27,7 @@ OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in "
 UNEVEN = ["  ", " \n", "\n ", AS_WRITTEN, *OTHER_SPACES]
 SPACE_OR_BREAK = ("Ġ", "Ċ")  # as byte-level vocabularies write them
 PLAIN = r"^\n?[!-~\pL\pN]+$"  # keys without white space but for a line break before the word
-RUN = 1000  # plain words given to a tokenizer as one text
+RUN = 1000  # words that are Python strings, or given to a tokenizer, at a time
 SLICE = 1 << 20  # characters of a very long text handled at a time
 TOGETHER = 2 << 20  # characters of all texts whose words are looked up at once
 
@@ -60,8 +60,8 @@ def word_keys(texts: list[str]) -> tuple[list[int], pa.ListArray]:
     even = [even_text(text) for text in texts]
     order = sorted(range(len(texts)), key=lambda at: even[at] is None)
     keys = pc.split_pattern(pa.array([text for text in even if text is not None], pa.string()), " ")
-    rest = pa.array([uneven_keys(text) for text, found in zip(texts, even) if found is None], keys.type)
-    return order, pa.concat_arrays([keys, rest])
+    rest = (pa.array([uneven_keys(text)], keys.type) for text, found in zip(texts, even) if found is None)
+    return order, pa.concat_arrays([keys, *rest])
 
 
 def slices(text: str) -> Iterator[str]:
@@ -72,6 +72,11 @@ def slices(text: str) -> Iterator[str]:
     yield text[start:]
 
 
+def runs(keys: pa.Array) -> Iterator[list[str]]:
+    """The keys in short lists, as Python strings and a tokenizer's results take many times the memory of an array."""
+    return (keys[at : at + RUN].to_numpy(zero_copy_only=False).tolist() for at in range(0, len(keys), RUN))
+
+
 def id_lists(ids: np.ndarray, starts: np.ndarray) -> pa.Array:
     """The ids from each start to the next, as binary values of little-endian unsigned 32-bit integers."""
     ends = np.append(starts, len(ids)).astype(np.int32) * 4
@@ -131,7 +136,7 @@ class WordEncoder:
         order, lists = word_keys(parts)
         words = lists.flatten().dictionary_encode()
         keys, ids = words.dictionary, self.ids
-        hashes = np.fromiter(map(hash, keys.to_numpy(zero_copy_only=False)), np.int64, len(keys))
+        hashes = np.fromiter(map(hash, chain.from_iterable(runs(keys))), np.int64, len(keys))
         places = self._find(keys, hashes)
         new = np.flatnonzero(places < 0)
         if len(new):
@@ -146,6 +151,8 @@ class WordEncoder:
         found = [b""] * len(parts)
         for at, start, end in zip(order, ends, ends[1:]):
             found[at] = data[start:end].to_pybytes()
+        del lists, words, keys, ids, coded, borders, data
+        pa.default_memory_pool().release_unused()  # else a worker keeps its largest need for good
         return found
 
     def _find(self, keys: pa.Array, hashes: np.ndarray) -> np.ndarray:
@@ -171,18 +178,21 @@ class WordEncoder:
         its ids begin, so that many plain words are encoded as one text.
         """
         plain = pc.match_substring_regex(keys, PLAIN).to_numpy(zero_copy_only=False) & self.keeps_spaces
-        words, others = (keys.filter(pa.array(part)).to_pylist() for part in (plain, ~plain))
-        runs = [" " + " ".join(words[at : at + RUN]) for at in range(0, len(words), RUN)]
-        ids, _ = self._ids([run.replace(" \n", "\n") for run in runs])
-        written = [key[1:] if key[:1] == AS_WRITTEN else key if key[:1] == "\n" else f" {key}" for key in others]
-        found = pa.concat_arrays([id_lists(ids, np.flatnonzero(self.begins[ids])), id_lists(*self._ids(written))])
+        words, others = (runs(keys.filter(pa.array(part))) for part in (plain, ~plain))
+        found = pa.concat_arrays([*map(self._ids_of_words, words), *map(self._ids_as_written, others)])
         return found.take(pa.array(np.argsort(np.argsort(~plain, kind="stable"))))
 
-    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and where those of each text start."""
+    def _ids_of_words(self, words: list[str]) -> pa.Array:
+        text = (" " + " ".join(words)).replace(" \n", "\n")
+        [code] = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        ids = np.array(code.ids, np.uint32)
+        return id_lists(ids, np.flatnonzero(self.begins[ids]))
+
+    def _ids_as_written(self, keys: list[str]) -> pa.Array:
+        texts = [key[1:] if key[:1] == AS_WRITTEN else key if key[:1] == "\n" else f" {key}" for key in keys]
         lists = [code.ids for code in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         counts = np.fromiter(map(len, lists), np.int64, len(lists))
-        return np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), np.cumsum(counts) - counts
+        return id_lists(np.fromiter(chain.from_iterable(lists), np.uint32, counts.sum()), np.cumsum(counts) - counts)
 
 
 @lru_cache(maxsize=2)
