trusted_fact: look up missing station codes in one pass

Symptom: trusted_fact read the latest deliveries three times and stored all their rows twice.
Evidence: over 2.5 million rows it read 21.6 million rows; rows with and without a station code were scanned apart, names were collected from the latest deliveries as well as from the whole fact that holds them, and the repaired rows were stored again.
Fix: the table of codes found by name is stored first, so that its size decides the join, and every row passes it once; names are collected from the whole fact only, and the repaired rows are no longer stored. repair_station_codes gains the single pass too (not measured by itself).
Effect: at 1 GB of input CPU 1324 -> 1362 s, shuffle 5.15 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.10 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 505 -> 505 MB; at 6 GB of input CPU 6321 -> 6113 s, shuffle 31.18 -> 31.00 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 18.96 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1246 -> 1283 s, shuffle 5.19 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 4.75 -> 3.08 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 505 -> 505 MB.

@@ -20,8 +20,8 @@ def usable_rows(fact: DataFrame, stations: DataFrame) -> DataFrame:
     """Each file's latest delivery with repaired station codes, and why a row cannot be used (``reason``, NULL if it can).
 
     Names are looked up among all stored rows, so that a code known from a
-    superseded delivery still helps.  The repair reads the latest deliveries
-    several times, so they are stored first.
+    superseded delivery still helps.  The latest deliveries are stored, so that
+    each use of the result reads them once and only looks up codes.
     """
     repaired = repair_station_codes(staged(latest_delivery(fact), "latest-rows"), stations, known=fact)
     reason = (

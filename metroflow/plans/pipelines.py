@@ -146,7 +146,7 @@ def build_trusted_fact(fact: DataFrame, stations: DataFrame, table_path: str, qu
     """Publish one row per station, day and direction, and the rows that cannot be used with the reason."""
     from metroflow.plans.fact_history import trusted_rows, usable_rows
 
-    rows = staged(usable_rows(fact, stations), "usable-rows")
+    rows = usable_rows(fact, stations)
     publish_table(rows.where("reason is not null"), quarantine_path, require_rows=False)
     publish_table(trusted_rows(rows.where("reason is null")), table_path)
 

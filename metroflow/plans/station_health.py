@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -76,29 +74,29 @@ def repair_station_codes(fact: DataFrame, stations: DataFrame, known: DataFrame
     """Every fact row with a station code, taken from its name where the row has none and the name has only one.
 
     Names are compared trimmed, ignoring case and accents, with those of coded
-    fact rows and of the station table; ``known`` adds further fact rows to
-    learn names from.  ``code_from`` tells where the code
-    comes from: ``row``, ``name``, or nowhere since the name has several codes
-    (``ambiguous``) or none (``unknown``).  Rows that have a code are not shuffled.
+    fact rows and of the station table.  ``known`` gives the fact rows to learn
+    names from where ``fact`` is only a part of them; it has to hold that part too.
+    ``code_from`` tells where the code comes from: ``row``, ``name``, or nowhere
+    since the name has several codes (``ambiguous``) or none (``unknown``).
+    ``fact`` itself is read once if ``known`` is given, and otherwise twice.
     """
     code, name = station_key(empty_to_null("station_id")), empty_to_null(trim_text("station_name"))
-    pairs = reduce(DataFrame.unionByName, [rows.select("station_id", "station_name") for rows in (fact, stations, known) if rows is not None])
+    pairs = (fact if known is None else known).select("station_id", "station_name").union(stations.select("station_id", "station_name"))
     # Few pairs differ, so they are stored and cleaned after repeats are gone.
     spelled = staged(pairs.distinct(), "station-spellings").select(code.alias("code"), name.alias("name")).where("name is not null").distinct()
-    known = (
+    codes = (
         spelled.where("code is not null").select("code", collated("name").alias("name")).distinct()
         .groupBy("name").agg(F.count("*").alias("codes"), F.min("code").alias("code"))
     )
     lacking = spelled.where("code is null").select(F.col("name").alias("spelling"), collated("name").alias("name"))
-    dictionary = lacking.join(known, "name").select("spelling", "codes", F.col("code").alias("known_code"))
+    # Stored, so that its true size decides how it is joined: as a rule it is small, and the fact rows stay where they are.
+    dictionary = staged(lacking.join(codes, "name").select("spelling", "codes", F.col("code").alias("known_code")), "station-codes")
 
-    others = [c for c in fact.columns if c != "station_id"]
     has_code = empty_to_null("station_id").isNotNull()
-    coded = fact.where(has_code).withColumn("station_id", code).select(*fact.columns, F.lit("row").alias("code_from"))
-    uncoded = fact.where(~has_code).select(*others, name.alias("spelling")).join(dictionary, "spelling", "left")
-    found = uncoded.select(
-        *others,
-        F.when(F.col("codes") == 1, F.col("known_code")).alias("station_id"),
-        F.when(F.col("codes") == 1, "name").when(F.col("codes") > 1, "ambiguous").otherwise("unknown").alias("code_from"),
-    )
-    return coded.unionByName(found)
+    # Rows with a code need no match; their own name as the key spreads them evenly should the join have to move rows.
+    spelling = F.when(has_code, F.col("station_name")).otherwise(name)
+    by_name = F.col("codes") == 1
+    repaired = {"station_id": F.when(has_code, code).when(by_name, F.col("known_code"))}
+    code_from = F.when(has_code, "row").when(by_name, "name").when(F.col("codes") > 1, "ambiguous").otherwise("unknown")
+    return fact.withColumn("spelling", spelling).join(dictionary, "spelling", "left").select(
+        *[repaired.get(c, F.col(c)).alias(c) for c in fact.columns], code_from.alias("code_from"))

@@ -7,6 +7,7 @@ import pytest
 from metroflow import jobs
 from metroflow.plans.fact_history import traffic_as_known, trusted_rows
 from metroflow.plans.missing_hours import hidden_hour_errors
+from metroflow.plans.station_health import repair_station_codes
 from tests.test_search_and_dedupe import fact_df, r
 
 FACT_JOBS = [
@@ -78,6 +79,13 @@ def test_hidden_hours_move_rows_by_the_keys_of_their_means_only(few_rows):
     assert "hashpartitioning(station_key" in p and "hashpartitioning(source_file" not in p
 
 
+def test_code_repair_reads_each_row_once_and_leaves_it_in_place(few_rows):
+    stations = few_rows.select("station_id", "station_name")
+    p = plan(repair_station_codes(few_rows, stations, known=few_rows))
+    assert sum("Scan" in line and "h24" in line for line in p.splitlines()) == 1
+    assert "BroadcastHashJoin" in p and "Exchange hashpartitioning" not in p
+
+
 def test_trusted_rows_move_once(few_rows):
     assert plan(trusted_rows(few_rows)).count("Exchange hashpartitioning") == 1
 

@@ -9,6 +9,7 @@ import pytest
 from metroflow.operators.dedupe import daily_totals
 from metroflow.operators.ingest import clean_rows
 from metroflow.plans.cards import dashboard_cards
+from metroflow.plans.fact_history import usable_rows
 from metroflow.plans.models import forecast_backtest
 from metroflow.plans.pipelines import monthly_refresh
 from metroflow.plans.quality import reload_impact
@@ -66,6 +67,17 @@ def test_missing_codes_come_from_unambiguous_names(spark):
     assert sorted(x["station_id"] for x in repaired.where("code_from = 'row'").collect()) == ["512", "512", "7", "8"]
 
 
+def test_latest_deliveries_learn_codes_from_superseded_ones(spark):
+    resent = [on("2020-01-01", 2, None, "old"), on("2020-01-01", 3, None, "B"), on("2020-01-01", 4, "", None), on(None, 5),
+              on("2020-01-01", 6, "0512", direction=None), on("2020-01-01", 7, "0512"), on("2020-01-01", 7, "0512")]
+    fact = fact_df(spark, [on("2020-01-01", 1, "7", "old", loaded=dt.datetime(2020, 2, 1)), *resent])
+    stations = spark.createDataFrame([], "station_id string, station_name string")
+    usable = usable_rows(fact, stations)
+    assert sorted(tuple(x) for x in usable.select("h05", "station_id", "reason").collect()) == [
+        (2, "7", None), (3, None, "station_unknown"), (4, None, "station_unknown"), (5, "1", "no_date"), (6, "512", "no_direction"),
+        (7, "512", None)]
+
+
 def test_cards_for_every_year_and_line(spark):
     fact = fact_df(spark, [
         on("2019-05-01", 100, sid="0512"), on("2020-05-01", 150, sid="512"), on("2020-05-01", 50, sid="512", direction="하차"),
