@@ -21,7 +21,7 @@ or month, so re-running a batch after a failure leaves the same result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -86,17 +86,15 @@ def start_daily_traffic_stream(
             .agg(boardings.alias("boardings"), alightings.alias("alightings"))
             .withColumn("traffic", F.col("boardings") + F.col("alightings"))
         )
-        recomputed = recomputed.persist()
-        try:
-            _overwrite_partitions(recomputed, output_path, ["month"])
-            # A month whose rows were all withdrawn produces no partition to
-            # overwrite; empty it explicitly (only partitions this job wrote).
-            filled = {r["month"] for r in recomputed.select("month").distinct().collect()}
-            empty = spark.createDataFrame([], recomputed.drop("month").schema)
-            for m in sorted(set(months) - filled):
-                empty.write.mode("overwrite").parquet(f"{output_path}/month={m.isoformat()}")
-        finally:
-            recomputed.unpersist()
+        # Gathered by month, so that a month is one file or a few large ones.
+        written = Observation("written months")
+        gathered = recomputed.hint("rebalance", "month").observe(written, F.collect_set("month").alias("months"))
+        _overwrite_partitions(gathered, output_path, ["month"])
+        # A month whose rows were all withdrawn produces no partition to
+        # overwrite; empty it explicitly (only partitions this job wrote).
+        empty = spark.createDataFrame([], recomputed.drop("month").schema)
+        for m in sorted(set(months) - set(written.get["months"])):
+            empty.write.mode("overwrite").parquet(f"{output_path}/month={m.isoformat()}")
 
     writer = stream.parquet(landing_dir).writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

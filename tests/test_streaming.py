@@ -97,6 +97,19 @@ def test_repeated_rows_of_a_delivery_split_over_batches_count_once(spark, tmp_di
     assert [tuple(x)[2:] for x in read_daily_traffic(spark, out).collect()] == [(20, 40, 60)]
 
 
+def test_each_month_of_daily_traffic_is_one_file(spark, tmp_path):
+    """However many tasks add up its stations; a resend without usable rows leaves the month empty."""
+    landing, state, out, ckpt = (f"{tmp_path}/{n}" for n in ("landing", "state", "out", "ckpt"))
+    dates = [dt.date(2020, 4, 30), dt.date(2020, 5, 4)]
+    land(fact_df(spark, [r(str(station), "A", "승차", [1] * 20, date=date) for station in range(40) for date in dates]), landing)
+    run_daily_traffic_stream(spark, landing, state, out, ckpt)
+    assert read_daily_traffic(spark, out).count() == 80
+    assert sorted(path.parent.name for path in tmp_path.glob("out/month=*/*.parquet")) == ["month=2020-04-01", "month=2020-05-01"]
+    land(fact_df(spark, [r("1", "A", None, [1] * 20, loaded=dt.datetime(2021, 1, 1)), r(None, None, "승차", [None] * 20, loaded=dt.datetime(2021, 1, 1), date=None)]), landing)
+    run_daily_traffic_stream(spark, landing, state, out, ckpt)
+    assert read_daily_traffic(spark, out).count() == 0
+
+
 def bursts_and_late(spark, tmp_dir, batches, gap="6 hours"):
     """Invented files (name, hour of arrival, lines), landed batch by batch."""
     landing, state, ckpt = (f"{tmp_dir}/{n}" for n in ("landing", "state", "ckpt"))
